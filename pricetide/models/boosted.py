@@ -1,11 +1,11 @@
 """A gradient-boosted demand model per product: tuning, fitting, scoring and explaining.
 
-Spark assigns the folds, fans the grid out, picks the winners and keeps the fitted models as
-rows of a table. A task only ever holds one product's model rows, which are at most one per day.
+A product has at most one model row per day, so Spark packs them into one row of arrays. It then
+fans those rows out into fits, one per depth and fold, picks the winners, and keeps the fitted
+models as rows of a table. Only the growing and walking of trees is left to numpy.
 """
 
-import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,22 +13,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.models.trees import Boosting, Ensemble, boost
+from pricetide.models.trees import Boosting, Ensemble, Sample, boost
 from pricetide.operators.features import NOT_FEATURES, TARGET, choose_features, is_training
 from pricetide.runtime import spread
 from pricetide.schemas import DAY_KEY
 
 MIN_TRAINING_ROWS = 10
 SEED = 5
+FITS_GROWN_TOGETHER = 20
 
-TREE_PARTS = ("feature", "threshold", "gain", "leaf")
+MODEL_SIZE = ["n_estimators", "max_depth"]
+TREE_PARTS = ["feature", "threshold", "gain", "leaf"]
 MODEL_SCHEMA = (
-    "prod_id string, features array<string>, n_estimators int, max_depth int, base double, "
-    "feature array<int>, threshold array<double>, gain array<double>, leaf array<double>, "
-    "feature_gains array<double>"
+    "prod_id string, n_estimators int, max_depth int, features array<string>, "
+    "feature_gains array<double>, base double, "
+    "feature array<int>, threshold array<double>, gain array<double>, leaf array<double>"
 )
-FOLD_SCHEMA = "prod_id string, depth int, reachable_depth int, n_estimators int, r2 double"
-CURVE_SCHEMA = "prod_id string, round_no int, train_mse double, test_mse double"
+FOLD_SCHEMA = "prod_id string, depths array<int>, r2 array<double>"
+CURVE_SCHEMA = "prod_id string, train_mse array<double>, test_mse array<double>"
 
 
 @dataclass(frozen=True)
@@ -47,59 +49,56 @@ class Grid:
             raise ValueError(f"the number of folds must be from 2 to {MIN_TRAINING_ROWS}")
 
 
-def with_enough_history(rows: DataFrame) -> DataFrame:
-    """The split rows of the products that get a model of their own."""
-    return rows.where(F.col("n_train") >= MIN_TRAINING_ROWS)
-
-
 def tune(rows: DataFrame, grid: Grid = Grid(), seed: int = SEED) -> DataFrame:
     """Cross-validate every setting of the grid on each product's training rows.
 
-    Returns the mean and standard deviation of the folds' R-squared. ``is_best`` marks each
-    product's winner; ties go to the smaller depth, then to fewer trees.
+    Folds are consecutive runs in the order of the split. Returns the mean and standard deviation
+    of their R-squared. ``is_best`` marks each product's winner; ties go to the smaller depth,
+    then to fewer trees.
 
-    Two shortcuts leave every score unchanged. Smaller tree counts are read off the largest
-    model as it grows, and depths that the leaf minimum puts out of reach share one fit.
+    Two shortcuts spare most of the work without approximating anything. Smaller tree counts are
+    read off the largest model, and depths that the leaf minimum puts out of reach share one fit.
     """
-    features, tree_counts = _feature_columns(rows), sorted(set(grid.n_estimators))
-
-    def score_folds(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        product, depth, _ = key
-        days = days.sort_values("split_rank")
-        x, y = _matrix(days, _present(days, features)), _target(days)
-        held_out = days["fold"].to_numpy() == np.arange(1, grid.folds + 1)[:, None]
-        settings = replace(grid.shared, n_estimators=tree_counts[-1], max_depth=int(depth))
-        models = boost(x, y, ~held_out, settings, _generator(product, seed))
-        scores = [
-            _r_squared(y[fold], model.predict_in_stages(x[fold])[tree_counts])
-            for model, fold in zip(models, held_out)
-        ]
-        return pd.DataFrame([(*key, *score) for fold in scores for score in zip(tree_counts, fold)])
-
-    def fitted_depth(max_depth: Column) -> Column:
-        return F.least(max_depth, "reachable_depth")
+    tree_counts, depths = sorted(set(grid.n_estimators)), F.lit(sorted(set(grid.max_depths)))
 
-    product = Window.partitionBy("prod_id")
-    depths = F.lit(sorted(set(grid.max_depths)))
+    def fitted_depth(depth: Column) -> Column:
+        return F.least(depth, _reachable_depth(grid))
+
+    def fold_start(fold: Column) -> Column:
+        n_train = F.col("n_train")
+        return fold * F.floor(n_train / grid.folds) + F.least(fold, n_train % grid.folds)
+
+    def score(row, fitted: _Fit) -> tuple:
+        actual = fitted.y[~fitted.is_training]
+        if np.ptp(actual) == 0:
+            return row.prod_id, row.depths, np.zeros(len(tree_counts))
+        unexplained = fitted.staged_mse(~fitted.is_training)[tree_counts] / actual.var()
+        return row.prod_id, row.depths, 1 - unexplained
+
+    features = _feature_columns(rows)
+    by_depth = (
+        _pack(rows.where(is_training()), features, seed)
+        .withColumn("n_estimators", F.lit(tree_counts[-1]))
+        .withColumn("max_depth", F.explode(F.array_distinct(F.transform(depths, fitted_depth))))
+        .withColumn("depths", F.filter(depths, lambda d: fitted_depth(d) == F.col("max_depth")))
+    )
     fits = (
-        with_enough_history(rows)
-        .where(is_training())
-        .withColumn("fold", F.ntile(grid.folds).over(product.orderBy("split_rank")))
-        .withColumn("reachable_depth", _reachable_depth(grid))
-        .withColumn("depth", F.explode(F.array_distinct(F.transform(depths, fitted_depth))))
-        .select("prod_id", "depth", "reachable_depth", "fold", "split_rank", TARGET, *features)
+        spread(by_depth, "prod_id", "max_depth")
+        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(grid.folds - 1))))
+        .withColumn("held_from", fold_start(F.col("fold")))
+        .withColumn("held_to", fold_start(F.col("fold") + 1))
+    )
+    per_tree_count = F.inline(F.arrays_zip(F.lit(tree_counts), "r2")).alias("n_estimators", "r2")
+    best_first = Window.partitionBy("prod_id").orderBy(
+        F.desc("mean_r2"), "max_depth", "n_estimators"
     )
-    best_first = product.orderBy(F.desc("mean_r2"), "max_depth", "n_estimators")
     return (
-        spread(fits, "prod_id", "depth")
-        .groupBy("prod_id", "depth", "reachable_depth")
-        .applyInPandas(score_folds, FOLD_SCHEMA)
-        .groupBy("prod_id", "depth", "reachable_depth", "n_estimators")
+        _run_fits(fits, features, grid.shared, score, FOLD_SCHEMA)
+        .select("prod_id", F.explode("depths").alias("max_depth"), "r2")
+        .select("prod_id", "max_depth", per_tree_count)
+        .groupBy("prod_id", *MODEL_SIZE)
         .agg(F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2"))
-        .withColumn("max_depth", F.explode(depths))
-        .where(fitted_depth(F.col("max_depth")) == F.col("depth"))
         .withColumn("is_best", F.row_number().over(best_first) == 1)
-        .select("prod_id", "n_estimators", "max_depth", "mean_r2", "std_r2", "is_best")
     )
 
 
@@ -111,53 +110,53 @@ def fit(
 ) -> DataFrame:
     """Fit each product's model on its training rows, and return one row per model.
 
-    Given ``grid_scores``, a product's tree count and depth are those of its best setting. A
-    feature that is null throughout a product is left out of its model.
+    Given ``grid_scores``, a product's tree count and depth are those of its best setting.
+    ``features`` lists the columns that the model uses: those without a null for that product.
     """
-    features = _feature_columns(rows)
 
-    def fit_product(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        product, n_estimators, max_depth = key
-        chosen = replace(settings, n_estimators=int(n_estimators), max_depth=int(max_depth))
-        used = _present(days, features)
-        model = _fit_days(days, used, chosen, _generator(product, seed))
-        parts = [getattr(model, part).ravel() for part in TREE_PARTS]
-        gains = np.bincount(model.feature.ravel(), model.gain.ravel(), len(used))
-        return pd.DataFrame([(product, used, n_estimators, max_depth, model.base, *parts, gains)])
-
-    size = ["n_estimators", "max_depth"]
-    training = with_enough_history(rows).where(is_training())
+    def to_model_row(row, fitted: _Fit) -> tuple:
+        parts = {part: getattr(fitted.model, part).ravel() for part in TREE_PARTS}
+        gains = np.bincount(parts["feature"], parts["gain"], len(fitted.features))
+        size = row.n_estimators, row.max_depth
+        return row.prod_id, *size, fitted.features, gains, fitted.model.base, *parts.values()
+
+    features = _feature_columns(rows)
+    products = _pack(rows.where(is_training()), features, seed)
     if grid_scores is None:
-        training = training.withColumns({name: F.lit(getattr(settings, name)) for name in size})
+        fits = _with_size(products, settings)
     else:
-        training = training.join(grid_scores.where("is_best"), "prod_id")
-    return (
-        spread(training.select("prod_id", *size, "split_rank", TARGET, *features), "prod_id")
-        .groupBy("prod_id", *size)
-        .applyInPandas(fit_product, MODEL_SCHEMA)
-    )
+        fits = products.join(grid_scores.where("is_best").select("prod_id", *MODEL_SIZE), "prod_id")
+    return _run_fits(spread(fits, "prod_id"), features, settings, to_model_row, MODEL_SCHEMA)
 
 
 def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``y_pred`` to the rows of the products that have a model.
 
-    Rows and models are grouped together, so a model is sent once and not once per row.
+    A product's rows, a few per day at most, are packed before the join, so that its model is
+    sent once and not once per row.
     """
+    features = _feature_columns(rows)
 
-    def predict_product(days: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        if days.empty or stored.empty:
-            return pd.DataFrame()
-        row = stored.iloc[0]
-        parts = [np.reshape(row[part], (row["n_estimators"], -1)) for part in TREE_PARTS]
-        x = _matrix(days, list(row["features"]))
-        return days.assign(y_pred=Ensemble(row["base"], *parts).predict_in_stages(x)[-1])
-
-    scored = rows.withColumn("y_pred", F.lit(None).cast("double"))
+    @F.pandas_udf("array<double>")
+    def predict_days(stored: pd.DataFrame, matrices: pd.Series) -> pd.Series:
+        predictions = []
+        for row, matrix in zip(stored.itertuples(), matrices):
+            parts = [getattr(row, part).reshape(row.n_estimators, -1) for part in TREE_PARTS]
+            x = matrix.reshape(-1, len(features))[:, list(map(features.index, row.features))]
+            predictions.append(Ensemble(row.base, *parts).predict_in_stages(x)[-1].copy())
+        return pd.Series(predictions)
+
+    day = F.struct(F.struct(*rows.columns).alias("row"), _feature_values(features).alias("x"))
+    model = F.struct("n_estimators", "features", "base", *TREE_PARTS)
+    # Spark takes array columns for small, so it must not be left to broadcast either side.
     return (
         spread(rows, "prod_id")
         .groupBy("prod_id")
-        .cogroup(spread(models, "prod_id").groupBy("prod_id"))
-        .applyInPandas(predict_product, scored.schema)
+        .agg(F.collect_list(day).alias("days"))
+        .join(models.hint("merge"), "prod_id")
+        .select(F.col("days.row"), predict_days(model, F.flatten("days.x")).alias("y_pred"))
+        .select(F.inline(F.arrays_zip("row", "y_pred")))
+        .select("row.*", "y_pred")
     )
 
 
@@ -197,66 +196,104 @@ def learning_curves(
     rows: DataFrame, settings: Boosting = Boosting(), seed: int = SEED
 ) -> DataFrame:
     """Each product's training and test error after every tree, from 0 trees: the training mean."""
+
+    def to_curves(row, fitted: _Fit) -> tuple:
+        return row.prod_id, *map(fitted.staged_mse, (fitted.is_training, ~fitted.is_training))
+
     features = _feature_columns(rows)
+    fits = _with_size(_pack(spread(rows, "prod_id"), features, seed), settings)
+    per_stage = F.posexplode(F.arrays_zip("train_mse", "test_mse")).alias("round_no", "errors")
+    return (
+        _run_fits(fits, features, settings, to_curves, CURVE_SCHEMA)
+        .select("prod_id", per_stage)
+        .select("prod_id", "round_no", "errors.*")
+    )
 
-    def follow_product(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        (product,) = key
-        days, used = days.sort_values("split_rank"), _present(days, features)
-        training = (days["split_set"] == "train").to_numpy()
-        model = _fit_days(days[training], used, settings, _generator(product, seed))
-        squared = (model.predict_in_stages(_matrix(days, used)) - days[TARGET].to_numpy()) ** 2
-        return pd.DataFrame(
-            {
-                "prod_id": product,
-                "round_no": np.arange(len(squared)),
-                "train_mse": squared[:, training].mean(axis=1),
-                "test_mse": squared[:, ~training].mean(axis=1),
-            }
-        )
 
-    days = with_enough_history(rows).select("prod_id", "split_set", "split_rank", TARGET, *features)
-    return spread(days, "prod_id").groupBy("prod_id").applyInPandas(follow_product, CURVE_SCHEMA)
+@dataclass
+class _Fit:
+    """One model, with the product's days that it was fitted on or that were held out."""
 
+    features: list[str]
+    x: np.ndarray
+    y: np.ndarray
+    is_training: np.ndarray
+    model: Ensemble | None = None
 
-def _feature_columns(rows: DataFrame) -> list[str]:
-    return choose_features(rows, drop=[name for name in NOT_FEATURES if name in rows.columns])
+    @classmethod
+    def unpack(cls, row, features: list[str]) -> "_Fit":
+        x = row.x.reshape(-1, len(features))
+        usable = np.flatnonzero(~np.isnan(x).any(axis=0))
+        is_training = np.ones(len(x), dtype=bool)
+        is_training[row.held_from : row.held_to] = False
+        return cls([features[place] for place in usable], x[:, usable], row.y, is_training)
 
+    def sample(self, seed: int) -> Sample:
+        return Sample(self.x[self.is_training], self.y[self.is_training], seed)
 
-def _reachable_depth(grid: Grid) -> Column:
-    """A tree of depth d has more than d leaves, so the largest bag of any fold bounds its depth."""
-    fitted_rows = F.col("n_train") - F.floor(F.col("n_train") / grid.folds)
-    leaves = F.floor(F.floor(fitted_rows * grid.shared.subsample) / grid.shared.min_leaf)
-    return F.greatest(leaves - 1, F.lit(0)).cast("int")
+    def staged_mse(self, days: np.ndarray) -> np.ndarray:
+        return ((self.model.predict_in_stages(self.x[days]) - self.y[days]) ** 2).mean(axis=1)
 
 
-def _fit_days(
-    days: pd.DataFrame, features: list[str], settings: Boosting, rng: np.random.Generator
-) -> Ensemble:
-    days = days.sort_values("split_rank")
-    every_day = np.ones((1, len(days)), dtype=bool)
-    return boost(_matrix(days, features), _target(days), every_day, settings, rng)[0]
+def _run_fits(
+    fits: DataFrame, features: list[str], settings: Boosting, to_row: Callable, schema: str
+) -> DataFrame:
+    """Fit a model for each packed row, and make an output row of it with ``to_row``."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (n_estimators, max_depth), alike in batch.groupby(MODEL_SIZE):
+                sized = replace(settings, n_estimators=int(n_estimators), max_depth=int(max_depth))
+                for start in range(0, len(alike), FITS_GROWN_TOGETHER):
+                    rows = list(alike.iloc[start : start + FITS_GROWN_TOGETHER].itertuples())
+                    unpacked = [_Fit.unpack(row, features) for row in rows]
+                    models = boost([u.sample(row.seed) for u, row in zip(unpacked, rows)], sized)
+                    fitted = [replace(u, model=model) for u, model in zip(unpacked, models)]
+                    yield pd.DataFrame(map(to_row, rows, fitted))
 
-def _present(days: pd.DataFrame, features: list[str]) -> list[str]:
-    return [name for name in features if days[name].notna().any()]
+    # Fits of similar size are neighbours, so that little padding is needed to grow them together.
+    order = [*MODEL_SIZE, "n_train", "prod_id", "held_from"]
+    return fits.sortWithinPartitions(order).mapInPandas(run, schema)
 
 
-def _matrix(days: pd.DataFrame, features: list[str]) -> np.ndarray:
-    """Features at single precision: the last bits of a sum vary by run and must not move a split."""
-    return days[features].to_numpy(np.float32).astype(float)
+def _pack(rows: DataFrame, features: list[str], seed: int) -> DataFrame:
+    """One row per product with enough history, with its days as arrays in the order of the split.
+
+    Days from ``held_from`` up to ``held_to`` are not to be fitted on: at first, the test rows.
+    The seed depends on the product alone, so that retried tasks and later runs agree.
+    """
+    day = F.struct("split_rank", _feature_values(features).alias("x"), F.round(TARGET, 9).alias("y"))
+    return (
+        rows.where(F.col("n_train") >= MIN_TRAINING_ROWS)
+        .groupBy("prod_id", "n_train")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .select(
+            "prod_id",
+            "n_train",
+            F.flatten("days.x").alias("x"),
+            F.col("days.y"),
+            F.col("n_train").alias("held_from"),
+            F.size("days").alias("held_to"),
+            F.crc32(F.concat_ws("|", "prod_id", F.lit(seed)).cast("binary")).alias("seed"),
+        )
+    )
+
+
+def _feature_columns(rows: DataFrame) -> list[str]:
+    return choose_features(rows, drop=[name for name in NOT_FEATURES if name in rows.columns])
 
 
-def _target(days: pd.DataFrame) -> np.ndarray:
-    return days[TARGET].to_numpy().round(9)
+def _feature_values(features: list[str]) -> Column:
+    """Features at single precision: the last bits of a sum vary by run and must not move a split."""
+    return F.array(*[F.col(name).cast("float") for name in features])
 
 
-def _generator(product: str, seed: int) -> np.random.Generator:
-    """Random numbers that depend on the seed and the product alone, so that retries agree."""
-    return np.random.default_rng(zlib.crc32(f"{product}|{seed}".encode()))
+def _with_size(products: DataFrame, settings: Boosting) -> DataFrame:
+    return products.withColumns({name: F.lit(getattr(settings, name)) for name in MODEL_SIZE})
 
 
-def _r_squared(actual: np.ndarray, predictions: np.ndarray) -> np.ndarray:
-    """The R-squared of each row of predictions; 0 if there is no variation to explain."""
-    if np.ptp(actual) == 0:
-        return np.zeros(len(predictions))
-    return 1 - ((predictions - actual) ** 2).mean(axis=1) / actual.var()
+def _reachable_depth(grid: Grid) -> Column:
+    """A tree of depth d has more than d leaves, so the largest bag of any fold bounds its depth."""
+    fitted_rows = F.col("n_train") - F.floor(F.col("n_train") / grid.folds)
+    leaves = F.floor(F.floor(fitted_rows * grid.shared.subsample) / grid.shared.min_leaf)
+    return F.greatest(leaves - 1, F.lit(0)).cast("int")

@@ -1,10 +1,11 @@
-"""Squared-error gradient boosting (Friedman, 2001 and 2002) on one product's days.
+"""Squared-error gradient boosting (Friedman, 2001 and 2002) on the days of single products.
 
 Spark ML spends several cluster-wide jobs on each tree, which suits one large model but not a
 model per product. A product has one row per day, so its trees are grown inside a task.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,15 @@ class Boosting:
     sample_features: bool = True
 
 
+@dataclass(frozen=True)
+class Sample:
+    """What one model is fitted on: a row of ``x`` for each target in ``y``, and its own seed."""
+
+    x: np.ndarray
+    y: np.ndarray
+    seed: int
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """Complete binary trees, one per row; node i has the children 2i + 1 and 2i + 2.
@@ -40,100 +50,113 @@ class Ensemble:
     def predict_in_stages(self, x: np.ndarray) -> np.ndarray:
         """Row t holds the predictions of the first t trees, from none to all."""
         trees, splits = self.feature.shape
-        tree, row = np.ogrid[:trees, : len(x)]
+        tree, row = np.arange(trees)[:, None], np.arange(len(x))
         node = np.zeros((trees, len(x)), dtype=np.intp)
         for _ in range(splits.bit_length()):
-            node = 2 * node + 1 + (x[row, self.feature[tree, node]] > self.threshold[tree, node])
-        steps = np.vstack([np.full(len(x), self.base), self.leaf[tree, node - splits]])
-        return steps.cumsum(axis=0)
+            split = tree * splits + node
+            value = x.take(row * x.shape[1] + self.feature.take(split))
+            node = 2 * node + 1 + (value > self.threshold.take(split))
+        steps = self.leaf.take(tree * (splits + 1) + node - splits)
+        return np.vstack([np.full(len(x), self.base), steps]).cumsum(axis=0)
 
 
-def boost(
-    x: np.ndarray, y: np.ndarray, subsets: np.ndarray, settings: Boosting, rng: np.random.Generator
-) -> list[Ensemble]:
-    """Fit one model for each row mask in ``subsets``, such as the folds of a cross-validation.
+def boost(samples: Sequence[Sample], settings: Boosting) -> list[Ensemble]:
+    """Fit one model per sample.
 
-    The models grow side by side, level by level, so that they share every array operation.
-    Node j of a level belongs to model ``j >> level``.
+    The samples are padded to one size and their trees grow side by side, level by level, so
+    that they share every array operation. No model depends on the others in its company.
     """
-    models, width = len(subsets), x.shape[1]
-    bags = np.stack([_draw_bags(subset, settings, rng) for subset in subsets], axis=1)
-    shapes = [(settings.n_estimators, models << level) for level in range(settings.max_depth)]
-    tried_count = math.isqrt(width) if settings.sample_features else width
-    tried = [rng.random((*shape, width)).argsort()[..., :tried_count] for shape in shapes]
-    features = [np.zeros(shape, dtype=np.intp) for shape in shapes]
-    thresholds = [np.full(shape, np.inf) for shape in shapes]
-    gains = [np.zeros(shape) for shape in shapes]
-    leaves = np.zeros((settings.n_estimators, models << settings.max_depth))
-
+    trees, models, splits = settings.n_estimators, len(samples), 2**settings.max_depth - 1
+    rows, width = np.max([sample.x.shape for sample in samples], axis=0)
+    x = np.full((models, width, rows), np.inf)
+    residuals = np.zeros((models, rows))
+    bags = np.zeros((trees, models, rows), dtype=bool)
+    tried = np.zeros((trees, models, splits, _tried_count(width, settings)), dtype=np.intp)
+    for model, sample in enumerate(samples):
+        size, own_width = sample.x.shape
+        x[model, :own_width, :size] = sample.x.T
+        residuals[model, :size] = sample.y - sample.y.mean()
+        bags[:, model, :size], own_tried = _draw_rows_and_features(sample, settings, splits)
+        tried[:, model] = own_tried.take(range(tried.shape[-1]), axis=-1, mode="wrap")
+
+    # Each row's node is numbered through all models, so one bincount serves them all.
+    nodes = 2 * splits + 1
+    feature = np.zeros((trees, models, nodes), dtype=np.intp)
+    threshold = np.full(feature.shape, np.inf)
+    gain, leaf = np.zeros((2, *feature.shape))
+    owner, row = np.indices((models, rows))
+    root, first_cell = owner * nodes, owner * width * rows + row
     splitter = _Splitter(x, settings.min_leaf)
-    bases = np.array([y[subset].mean() for subset in subsets])
-    residuals = y - bases[:, None]
-    roots, row = np.indices(subsets.shape)
     for tree, bag in enumerate(bags):
-        node = roots
-        for level in range(settings.max_depth):
-            feature, threshold, gain = features[level][tree], thresholds[level][tree], gains[level][tree]
-            (large,) = (np.bincount(node[bag]) >= 2 * settings.min_leaf).nonzero()
-            if len(large):
-                model = large >> level
-                members = (node[model] == large[:, None]) & bag[model]
-                feature[large], threshold[large], gain[large] = splitter.best_splits(
-                    members, residuals[model], tried[level][tree, large]
-                )
-            node = 2 * node + (x[row, feature[node]] > threshold[node])
-        sums = np.bincount(node[bag], residuals[bag], leaves.shape[1])
-        sizes = np.bincount(node[bag], None, leaves.shape[1])
-        leaves[tree] = settings.learning_rate * sums / np.maximum(sizes, 1)
-        residuals -= leaves[tree][node]
-
-    def nodes_of(model: int, levels: list[np.ndarray]) -> np.ndarray:
-        none = np.empty((settings.n_estimators, 0), dtype=np.intp)
-        return np.hstack([none, *(np.hsplit(level, models)[model] for level in levels)])
-
-    parts = (features, thresholds, gains, [leaves])
+        node, weights, bagged = root, bag.astype(float), residuals * bag
+        for level in range(settings.max_depth + 1):
+            size = np.bincount(node.ravel(), weights.ravel(), models * nodes)
+            mean = np.bincount(node.ravel(), bagged.ravel(), models * nodes) / np.maximum(size, 1)
+            if level == settings.max_depth:
+                break
+            (large,) = (size >= 2 * settings.min_leaf).nonzero()
+            model, place = np.divmod(large, nodes)
+            members = (node[model] == large[:, None]) * weights[model]
+            centred = (residuals[model] - mean[large, None]) * members
+            at = tree, model, place
+            feature[at], threshold[at], gain[at] = splitter.best(model, tried[at], members, centred)
+            value = x.take(first_cell + feature[tree].take(node) * rows)
+            node = 2 * node - root + 1 + (value > threshold[tree].take(node))
+        leaf[tree].flat = settings.learning_rate * mean
+        residuals -= leaf[tree].take(node)
+
+    parts = feature[..., :splits], threshold[..., :splits], gain[..., :splits], leaf[..., splits:]
     return [
-        Ensemble(base, *(nodes_of(model, part) for part in parts))
-        for model, base in enumerate(bases)
+        Ensemble(sample.y.mean(), *(part[:, model].copy() for part in parts))
+        for model, sample in enumerate(samples)
     ]
 
 
-def _draw_bags(subset: np.ndarray, settings: Boosting, rng: np.random.Generator) -> np.ndarray:
-    """For each tree, a mask of the rows it sees: a fixed share of the subset, without repeats."""
-    size = int(subset.sum())
-    drawn = np.arange(size) < max(int(settings.subsample * size), 1)
-    bags = np.zeros((settings.n_estimators, len(subset)), dtype=bool)
-    bags[:, subset] = rng.permuted(np.tile(drawn, (settings.n_estimators, 1)), axis=1)
-    return bags
+def _tried_count(width: int, settings: Boosting) -> int:
+    return math.isqrt(width) if settings.sample_features else width
+
+
+def _draw_rows_and_features(sample: Sample, settings: Boosting, splits: int):
+    """For each tree, a mask of the rows it sees, and the features that each of its nodes tries."""
+    rng = np.random.default_rng(sample.seed)
+    size, width = sample.x.shape
+    bag = np.arange(size) < max(int(settings.subsample * size), 1)
+    bags = np.tile(bag, (settings.n_estimators, 1))
+    shuffled = rng.random((settings.n_estimators, splits, width)).argsort()
+    tried = shuffled[..., : _tried_count(width, settings)]
+    return bags if bag.all() else rng.permuted(bags, axis=1), tried
 
 
 class _Splitter:
     """Finds exact best splits by running sums along each feature, which is sorted only once."""
 
     def __init__(self, x: np.ndarray, min_leaf: int):
-        self.order = np.ascontiguousarray(x.T.argsort(kind="stable"))
-        self.values = np.take_along_axis(x.T, self.order, axis=1)
-        self.can_cut = np.diff(self.values, append=self.values[:, -1:]) > 0
+        self.order = x.argsort(kind="stable")
+        self.values = np.take_along_axis(x, self.order, axis=-1)
+        self.can_cut = self.values < np.roll(self.values, -1, axis=-1)
         self.min_leaf = min_leaf
 
-    def best_splits(self, members: np.ndarray, residuals: np.ndarray, tried: np.ndarray):
-        """Feature, threshold and drop in squared error for each node, given as a mask of rows."""
-        node, row_count = np.arange(len(members)), members.shape[1]
-        weights = members.astype(float)
-        size = weights.sum(axis=1, keepdims=True)
-        mean = (residuals * weights).sum(axis=1, keepdims=True) / size
-        cells = self.order[tried] + (node * row_count)[:, None, None]
-        left_size = weights.take(cells).cumsum(axis=2)
-        left_sum = ((residuals - mean) * weights).take(cells).cumsum(axis=2)
-
-        balance = left_size * (size[:, None] - left_size)
-        least_balance = self.min_leaf * (size[:, None] - self.min_leaf)
-        allowed = self.can_cut[tried] & (balance >= least_balance)
-        scores = left_sum * left_sum / np.where(allowed, balance, np.inf)
-        choice, cut = np.divmod(scores.reshape(len(node), -1).argmax(axis=1), row_count)
-
-        feature, gain = tried[node, choice], scores[node, choice, cut] * size[:, 0]
-        first_right = (left_size[node, choice] > left_size[node, choice, cut, None]).argmax(axis=1)
-        midpoint = (self.values[feature, cut] + self.values[feature, first_right]) / 2
+    def best(self, model: np.ndarray, tried: np.ndarray, members: np.ndarray, centred: np.ndarray):
+        """Each node's feature, threshold and drop in squared error.
+
+        A node is given by its model, the features it tries, a 0/1 weight for each of the model's
+        rows, and its members' residuals less their mean.
+        """
+        (count, rows), node = members.shape, np.arange(len(members))
+        cells = self.order[model[:, None], tried] + (node * rows)[:, None, None]
+        left_size = members.take(cells).cumsum(axis=-1)
+        left_sum = centred.take(cells).cumsum(axis=-1)
+
+        size = left_size[..., -1:]
+        balance = left_size * (size - left_size)
+        allowed = balance >= self.min_leaf * (size - self.min_leaf)
+        allowed &= self.can_cut[model[:, None], tried]
+        scores = left_sum * left_sum * allowed / np.maximum(balance, 1)
+        best = scores.reshape(count, tried.shape[1] * rows).argmax(axis=-1)
+        choice, cut = np.divmod(best, rows)
+
+        feature, gain = tried[node, choice], scores[node, choice, cut] * size[:, 0, 0]
+        first_right = (left_size[node, choice] > left_size[node, choice, cut, None]).argmax(axis=-1)
+        midpoint = (self.values[model, feature, cut] + self.values[model, feature, first_right]) / 2
         useful = gain > MIN_GAIN
         return feature, np.where(useful, midpoint, np.inf), gain * useful

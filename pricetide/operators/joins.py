@@ -1,32 +1,48 @@
-"""Joining a large table to a lookup table on a key with few or very uneven values."""
+"""Joins of a large table to a smaller one that is broadcast only if it proves to be small."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.numeric import total
 from pricetide.runtime import materialize
 
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_VALUE = 16
 SALTS = 64
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute the rows once, and mark them for broadcasting if they measure at most ``max_bytes``.
+
+    Beyond that Spark shuffles both sides, which suits keys with few rows each.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if _measure(rows) <= max_bytes else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: str,
     spread_by: str,
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``lookup`` without gathering the rows of one key in one task.
+    """Join on a key, such as the day or the file, that a large part of ``rows`` may share.
 
-    A key such as the day or the file is shared by a large part of ``rows``. The lookup is
-    counted and broadcast if it is small. Otherwise each key's rows are spread over several
-    tasks by the column ``spread_by``, and the lookup's rows are repeated for each of them.
-    ``how`` is 'inner', 'left' or 'left_semi'.
+    The lookup is broadcast if it measures at most ``max_bytes``. Otherwise each key's rows are
+    spread over several tasks by the column ``spread_by``, and the lookup's rows are repeated for
+    each of them. ``how`` is 'inner', 'left' or 'left_semi'.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= max_broadcast_rows:
+    if _measure(lookup) <= max_bytes:
         return rows.join(F.broadcast(lookup), on, how)
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated.hint("merge"), [on, "salt"], how).drop("salt")
+
+
+def _measure(rows: DataFrame) -> int:
+    """A generous count of the rows' bytes; a row count would not do, as codes have any length."""
+    lengths = [F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0)) for name in rows.columns]
+    return rows.select(F.sum(total(lengths) + BYTES_PER_VALUE * len(lengths))).first()[0] or 0

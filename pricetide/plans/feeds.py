@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.daily import daily_sales
 from pricetide.operators.features import prepare_features
+from pricetide.operators.joins import broadcast_if_small
 from pricetide.operators.offers import attach_offers, lowest_prices
 from pricetide.operators.records import date_sales, date_scrapes
 from pricetide.operators.reshape import stack
 from pricetide.plans.demand import FEATURES
 from pricetide.plans.warehouse import DAILY
-from pricetide.runtime import materialize, run_concurrently
+from pricetide.runtime import run_concurrently
 from pricetide.schemas import DAY_KEY, OFFER_KEY
 from pricetide.sources.store import TableStore
 
@@ -41,32 +42,36 @@ def merge_sales_batch(store: TableStore, messages: DataFrame) -> DataFrame:
     one_origin = F.min("change_type") == F.max("change_type")
     change_type = F.when(one_origin, F.min("change_type")).otherwise("updated")
     with store.transaction():
-        store.create_if_missing(MESSAGES, lines.schema)
-        counted = _matching(store.read(MESSAGES), messages, ["msg_id"])
-        new_lines = store.append(MESSAGES, lines.join(counted, "msg_id", "left_anti"))
-        additions = daily_sales(new_lines).withColumn("change_type", F.lit("inserted"))
-        before = _matching(store.read(DAILY), additions, DAY_KEY)
-        merged = daily_sales(stack([before, additions]), change_type.alias("change_type"))
+        if MESSAGES in store.names():
+            counted = _matching(store.read(MESSAGES), _keys_of(messages, ["msg_id"]))
+            lines = lines.join(counted, "msg_id", "left_anti")
+        new_lines = store.append(MESSAGES, lines).withColumn("change_type", F.lit("inserted"))
+        before = _matching(store.read(DAILY), _keys_of(new_lines, DAY_KEY))
+        merged = daily_sales(stack([before, new_lines]), change_type.alias("change_type"))
         return store.upsert(DAILY, merged, DAY_KEY)
 
 
-def upsert_scrape_batch(store: TableStore, messages: DataFrame) -> DataFrame:
-    """Keep the latest version of each ``scrape_id``; return the batch's scrapes as they now stand."""
+def upsert_scrape_batch(store: TableStore, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the latest version of each ``scrape_id``, whichever version arrives first.
+
+    Returns the stored rows of the batch's ids as they were before, and as they are now.
+    """
     versions = date_scrapes(messages, "scrape_id", "sent_at")
     content = [name for name in versions.columns if name != "scrape_id"]
     versions = versions.withColumn("first_sent_at", F.col("sent_at"))
-    with store.transaction():
-        store.create_if_missing(LATEST_SCRAPES, versions.schema)
-        latest = (
-            stack([versions, _matching(store.read(LATEST_SCRAPES), messages, ["scrape_id"])])
-            .groupBy("scrape_id")
-            .agg(
-                F.max_by(F.struct(*content), "sent_at").alias("latest"),
-                F.min("first_sent_at").alias("first_sent_at"),
-            )
-            .select("scrape_id", "latest.*", "first_sent_at")
+    before = versions.limit(0)
+    if LATEST_SCRAPES in store.names():
+        before = _matching(store.read(LATEST_SCRAPES), _keys_of(messages, ["scrape_id"]))
+    latest = (
+        stack([versions, before])
+        .groupBy("scrape_id")
+        .agg(
+            F.max_by(F.struct(*content), "sent_at").alias("latest"),
+            F.min("first_sent_at").alias("first_sent_at"),
         )
-        return store.upsert(LATEST_SCRAPES, latest, ["scrape_id"])
+        .select("scrape_id", "latest.*", "first_sent_at")
+    )
+    return before, store.upsert(LATEST_SCRAPES, latest, ["scrape_id"])
 
 
 def current_scrapes(store: TableStore) -> DataFrame:
@@ -96,16 +101,12 @@ def merge_price_batch(store: TableStore, messages: DataFrame) -> DataFrame:
     competitor that a scrape leaves or enters is computed again from all that remains there.
     """
     with store.transaction():
-        replaced = []
-        if LATEST_SCRAPES in store.names():
-            replaced = [_matching(store.read(LATEST_SCRAPES), messages, ["scrape_id"])]
-        arrived = upsert_scrape_batch(store, messages)
-        touched = lowest_prices(stack([*replaced, arrived])).select(OFFER_KEY)
-
-        history = _matching(store.read(LOWEST_PRICES), touched, OFFER_KEY).drop("competitor_price")
-        scraped = lowest_prices(store.read(LATEST_SCRAPES), F.lit(True).alias("in_feed"))
+        versions = stack(upsert_scrape_batch(store, messages))
+        touched = _keys_of(lowest_prices(versions), OFFER_KEY)
+        history = _matching(store.read(LOWEST_PRICES), touched).drop("competitor_price")
+        scrapes = _matching(store.read(LATEST_SCRAPES), touched)
         recomputed = (
-            stack([touched, history, _matching(scraped, touched, OFFER_KEY)])
+            stack([history, lowest_prices(scrapes, F.lit(True).alias("in_feed"))])
             .groupBy(OFFER_KEY)
             .agg(
                 F.least(F.min("competitor_price"), F.min("history_price")).alias("competitor_price"),
@@ -149,10 +150,9 @@ def refresh_features(
                 lambda: merge_price_batch(store, price_messages),
             ],
         )
-        products = materialize(stack(rows.select("prod_id") for rows in changes).distinct())
+        products = _keys_of(stack(changes), ["prod_id"])
         daily, prices, stored = (
-            _matching(store.read(name), products, ["prod_id"])
-            for name in (DAILY, LOWEST_PRICES, FEATURES)
+            _matching(store.read(name), products) for name in (DAILY, LOWEST_PRICES, FEATURES)
         )
         return store.upsert(FEATURES, _features(daily, prices).subtract(stored), DAY_KEY)
 
@@ -161,9 +161,10 @@ def _features(daily: DataFrame, prices: DataFrame) -> DataFrame:
     return prepare_features(attach_offers(daily.drop("change_type"), prices))
 
 
-def _matching(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows whose key is in the batch.
+def _keys_of(batch: DataFrame, key: list[str]) -> DataFrame:
+    """A batch's distinct keys. While they are few, looking them up shuffles no stored table."""
+    return broadcast_if_small(batch.select(key).distinct())
 
-    Spark broadcasts the keys if it finds them small, and then the table is not shuffled at all.
-    """
-    return stored.join(batch.select(key).distinct(), key, "left_semi")
+
+def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return stored.join(keys, keys.columns, "left_semi")

@@ -58,19 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Return how many tasks a stage needs to keep the whole cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-
-
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by ``key`` ahead of a step that does much work on few bytes.
+    """Partition by ``key`` over all cores, ahead of a step that does much work on few bytes.
 
-    Adaptive execution sizes partitions by their bytes and would merge these into a handful
-    of long tasks; it leaves an explicit partition count alone.
+    Adaptive execution sizes partitions by their bytes and would merge these into a handful of
+    long tasks. It leaves an explicit partition count alone, provided that the count differs from
+    the default: otherwise an earlier shuffle on the same key is reused, and merged after all.
     """
-    return rows.repartition(task_count(rows.sparkSession), *key)
+    spark = rows.sparkSession
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(2 * spark.sparkContext.defaultParallelism, default + 1), *key)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

@@ -69,9 +69,11 @@ class TableStore:
         rows = self._scan(table, table.folders)
         if not table.patches:
             return rows
+        patched = self._newest_patches(table).where(~F.col("_deleted")).select(rows.columns)
+        if not table.folders:
+            return patched
         untouched = rows.join(self._scan(table, table.patches), table.key, "left_anti")
-        patched = self._newest_patches(table).where(~F.col("_deleted"))
-        return patched.select(rows.columns).unionByName(untouched)
+        return patched.unionByName(untouched)
 
     def location(self, name: str) -> str:
         """Return the one folder that holds a table written by ``replace`` or ``route``."""
@@ -212,6 +214,8 @@ class TableStore:
 
     def _newest_patches(self, table: _Table) -> DataFrame:
         patches = self._scan(table, table.patches, _patch="integer", _deleted="boolean")
+        if len(table.patches) == 1:
+            return patches
         age = F.row_number().over(Window.partitionBy(table.key).orderBy(F.desc("_patch")))
         return patches.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
