@@ -1,6 +1,9 @@
 """Rules that turn raw text and numbers into usable values. Bad input gives null, never an error."""
 
 import math
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +33,11 @@ def valid_time(text: Column) -> Column:
     return F.when(text.rlike(DAY_PATTERN + TIME_PATTERN), _dashed(text).try_cast("timestamp_ntz"))
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def once(value: Column) -> Column:
     """Select a costly value so that it is computed once per row.
 

@@ -22,6 +22,10 @@ MIN_TRAINING_ROWS = 10
 SEED = 5
 FITS_GROWN_TOGETHER = 20
 
+# The last bits of a distributed sum vary from run to run, and must not move a split.
+FEATURE_TYPE = "float"
+TARGET_DECIMALS = 9
+
 MODEL_SIZE = ["n_estimators", "max_depth"]
 TREE_PARTS = ["feature", "threshold", "gain", "leaf"]
 MODEL_SCHEMA = (
@@ -133,7 +137,7 @@ def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``y_pred`` to the rows of the products that have a model.
 
     A product's rows, a few per day at most, are packed before the join, so that its model is
-    sent once and not once per row.
+    sent once and not once per row. A null value of a feature counts as lower than any other.
     """
     features = _feature_columns(rows)
 
@@ -262,7 +266,8 @@ def _pack(rows: DataFrame, features: list[str], seed: int) -> DataFrame:
     Days from ``held_from`` up to ``held_to`` are not to be fitted on: at first, the test rows.
     The seed depends on the product alone, so that retried tasks and later runs agree.
     """
-    day = F.struct("split_rank", _feature_values(features).alias("x"), F.round(TARGET, 9).alias("y"))
+    target = F.round(TARGET, TARGET_DECIMALS)
+    day = F.struct("split_rank", _feature_values(features).alias("x"), target.alias("y"))
     return (
         rows.where(F.col("n_train") >= MIN_TRAINING_ROWS)
         .groupBy("prod_id", "n_train")
@@ -284,8 +289,7 @@ def _feature_columns(rows: DataFrame) -> list[str]:
 
 
 def _feature_values(features: list[str]) -> Column:
-    """Features at single precision: the last bits of a sum vary by run and must not move a split."""
-    return F.array(*[F.col(name).cast("float") for name in features])
+    return F.array(*[F.col(name).cast(FEATURE_TYPE) for name in features])
 
 
 def _with_size(products: DataFrame, settings: Boosting) -> DataFrame:

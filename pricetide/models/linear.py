@@ -16,13 +16,26 @@ from pricetide.operators.least_squares import solve_normal_equations
 COLLINEARITY_LIMIT = 1e-8
 
 
-def baseline_coefficients(rows: DataFrame) -> DataFrame:
-    """Each product's least-squares slope of quantity on price, over the training rows of a split."""
-    return (
-        rows.where(is_training())
-        .groupBy("prod_id")
-        .agg(F.count("*").alias("n_train"), _slope(F.col("price")).alias("coefficient"))
-    )
+def fit_baseline(rows: DataFrame) -> DataFrame:
+    """Fit quantity = coefficient * price on each product's training rows, and score its test rows.
+
+    Returns the test rows and the first row of every product, each with ``coefficient``,
+    ``y_pred`` and ``y_test``: all that ``coefficients_of`` and ``results_of`` need.
+    """
+    training_price = F.when(is_training(), F.col("price"))
+    slope = _slope(training_price, Window.partitionBy("prod_id"))
+    fitted = _predict(rows.withColumn("coefficient", slope))
+    return fitted.where(~is_training() | (F.col("split_rank") == 1))
+
+
+def coefficients_of(baseline: DataFrame) -> DataFrame:
+    """Each product's coefficient, null if all its training prices are zero."""
+    return baseline.where(F.col("split_rank") == 1).select("prod_id", "n_train", "coefficient")
+
+
+def results_of(baseline: DataFrame) -> DataFrame:
+    """The scored test rows."""
+    return baseline.where(~is_training())
 
 
 def score_baseline(rows: DataFrame, coefficients: DataFrame) -> DataFrame:
@@ -32,13 +45,6 @@ def score_baseline(rows: DataFrame, coefficients: DataFrame) -> DataFrame:
     )
 
 
-def baseline_results(rows: DataFrame) -> DataFrame:
-    """The test rows of a split with ``y_test`` and ``y_pred``, fitted and scored in one pass."""
-    training_price = F.when(is_training(), F.col("price"))
-    slope = _slope(training_price, Window.partitionBy("prod_id"))
-    return _predict(rows.withColumn("coefficient", slope)).where(~is_training())
-
-
 def backtest_baseline(rows: DataFrame) -> DataFrame:
     """The baseline's errors in each month, when it is fitted on all earlier months alone."""
     earlier_months = (

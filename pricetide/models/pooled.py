@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import mean_present
-from pricetide.models.boosted import SEED
 from pricetide.models.trees import Boosting
 from pricetide.operators.features import TARGET
 from pricetide.runtime import materialize
@@ -30,12 +29,7 @@ class PooledModel:
     levels: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        training: DataFrame,
-        settings: Boosting = Boosting(sample_features=False),
-        seed: int = SEED,
-    ) -> "PooledModel":
+    def fit(cls, training: DataFrame, settings: Boosting, seed: int) -> "PooledModel":
         levels = materialize(
             training.groupBy("prod_id").agg(
                 F.avg(TARGET).cast("float").alias("mean_qty"),

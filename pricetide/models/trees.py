@@ -63,8 +63,8 @@ class Ensemble:
 def boost(samples: Sequence[Sample], settings: Boosting) -> list[Ensemble]:
     """Fit one model per sample.
 
-    The samples are padded to one size and their trees grow side by side, level by level, so
-    that they share every array operation. No model depends on the others in its company.
+    The samples are padded to one size and their trees grow side by side, so that they share
+    every array operation. No model depends on the others in its company.
     """
     trees, models, splits = settings.n_estimators, len(samples), 2**settings.max_depth - 1
     rows, width = np.max([sample.x.shape for sample in samples], axis=0)
@@ -76,68 +76,82 @@ def boost(samples: Sequence[Sample], settings: Boosting) -> list[Ensemble]:
         size, own_width = sample.x.shape
         x[model, :own_width, :size] = sample.x.T
         residuals[model, :size] = sample.y - sample.y.mean()
-        bags[:, model, :size], own_tried = _draw_rows_and_features(sample, settings, splits)
+        bags[:, model, :size], own_tried = _draw_rows_and_features(sample, settings)
         tried[:, model] = own_tried.take(range(tried.shape[-1]), axis=-1, mode="wrap")
 
-    # Each row's node is numbered through all models, so one bincount serves them all.
-    nodes = 2 * splits + 1
-    feature = np.zeros((trees, models, nodes), dtype=np.intp)
-    threshold = np.full(feature.shape, np.inf)
-    gain, leaf = np.zeros((2, *feature.shape))
-    owner, row = np.indices((models, rows))
-    root, first_cell = owner * nodes, owner * width * rows + row
-    splitter = _Splitter(x, settings.min_leaf)
-    for tree, bag in enumerate(bags):
-        node, weights, bagged = root, bag.astype(float), residuals * bag
-        for level in range(settings.max_depth + 1):
-            size = np.bincount(node.ravel(), weights.ravel(), models * nodes)
-            mean = np.bincount(node.ravel(), bagged.ravel(), models * nodes) / np.maximum(size, 1)
-            if level == settings.max_depth:
-                break
-            (large,) = (size >= 2 * settings.min_leaf).nonzero()
-            model, place = np.divmod(large, nodes)
-            members = (node[model] == large[:, None]) * weights[model]
-            centred = (residuals[model] - mean[large, None]) * members
-            at = tree, model, place
-            feature[at], threshold[at], gain[at] = splitter.best(model, tried[at], members, centred)
-            value = x.take(first_cell + feature[tree].take(node) * rows)
-            node = 2 * node - root + 1 + (value > threshold[tree].take(node))
-        leaf[tree].flat = settings.learning_rate * mean
-        residuals -= leaf[tree].take(node)
-
-    parts = feature[..., :splits], threshold[..., :splits], gain[..., :splits], leaf[..., splits:]
-    return [
-        Ensemble(sample.y.mean(), *(part[:, model].copy() for part in parts))
-        for model, sample in enumerate(samples)
-    ]
+    grower, grown = _TreeGrower(x, settings), []
+    for bag, tried_by_node in zip(bags, tried):
+        tree, step = grower.grow(residuals, bag, tried_by_node)
+        grown.append(tree)
+        residuals -= step
+    parts = [np.stack(part, axis=1) for part in zip(*grown)]
+    return [Ensemble(sample.y.mean(), *own) for sample, *own in zip(samples, *parts)]
 
 
 def _tried_count(width: int, settings: Boosting) -> int:
     return math.isqrt(width) if settings.sample_features else width
 
 
-def _draw_rows_and_features(sample: Sample, settings: Boosting, splits: int):
-    """For each tree, a mask of the rows it sees, and the features that each of its nodes tries."""
-    rng = np.random.default_rng(sample.seed)
-    size, width = sample.x.shape
+def _draw_rows_and_features(sample: Sample, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
+    """For each tree, a mask of the rows it sees, and the features that each of its nodes tries.
+
+    Each level has a random stream of its own, so a node's draw does not depend on how many
+    trees or levels follow. Constant features are drawn last.
+    """
+    trees, (size, width) = settings.n_estimators, sample.x.shape
+    row_stream, *level_streams = np.random.default_rng(sample.seed).spawn(1 + settings.max_depth)
     bag = np.arange(size) < max(int(settings.subsample * size), 1)
-    bags = np.tile(bag, (settings.n_estimators, 1))
-    shuffled = rng.random((settings.n_estimators, splits, width)).argsort()
+    bags = np.tile(bag, (trees, 1))
+    lots = [stream.random((trees, 2**level, width)) for level, stream in enumerate(level_streams)]
+    is_constant = (sample.x == sample.x[0]).all(axis=0)
+    shuffled = (np.hstack([np.empty((trees, 0, width)), *lots]) + is_constant).argsort()
     tried = shuffled[..., : _tried_count(width, settings)]
-    return bags if bag.all() else rng.permuted(bags, axis=1), tried
+    return bags if bag.all() else row_stream.permuted(bags, axis=1), tried
 
 
-class _Splitter:
-    """Finds exact best splits by running sums along each feature, which is sorted only once."""
+class _TreeGrower:
+    """Grows the next tree of several models, given their features as (model, feature, row)."""
 
-    def __init__(self, x: np.ndarray, min_leaf: int):
+    def __init__(self, x: np.ndarray, settings: Boosting):
+        models, width, rows = x.shape
+        self.x, self.settings = x, settings
         self.order = x.argsort(kind="stable")
-        self.values = np.take_along_axis(x, self.order, axis=-1)
-        self.can_cut = self.values < np.roll(self.values, -1, axis=-1)
-        self.min_leaf = min_leaf
+        self.sorted_x = np.take_along_axis(x, self.order, axis=-1)
+        self.can_cut = self.sorted_x < np.roll(self.sorted_x, -1, axis=-1)
+        self.owner, row = np.indices((models, rows))
+        self.first_cell = self.owner * width * rows + row
 
-    def best(self, model: np.ndarray, tried: np.ndarray, members: np.ndarray, centred: np.ndarray):
-        """Each node's feature, threshold and drop in squared error.
+    def grow(self, residuals: np.ndarray, bag: np.ndarray, tried: np.ndarray):
+        """Return the trees' features, thresholds, gains and leaves, and each row's leaf value.
+
+        Nodes are numbered through all models, so that one bincount serves them all.
+        """
+        (models, rows), splits = residuals.shape, tried.shape[1]
+        nodes = 2 * splits + 1
+        feature = np.zeros((models, nodes), dtype=np.intp)
+        threshold, gain = np.full((models, nodes), np.inf), np.zeros((models, nodes))
+        weights, bagged = bag.astype(float), residuals * bag
+        node = root = self.owner * nodes
+        for level in range(self.settings.max_depth + 1):
+            size = np.bincount(node.ravel(), weights.ravel(), models * nodes)
+            mean = np.bincount(node.ravel(), bagged.ravel(), models * nodes) / np.maximum(size, 1)
+            if level == self.settings.max_depth:
+                break
+            may_split = size.reshape(models, nodes) >= 2 * self.settings.min_leaf
+            may_split[:, 1:] &= gain[:, :splits].repeat(2, axis=1) > 0
+            at = model, _ = may_split.nonzero()
+            candidate = np.flatnonzero(may_split)[:, None]
+            members = (node[model] == candidate) * weights[model]
+            centred = (residuals[model] - mean[candidate]) * members
+            feature[at], threshold[at], gain[at] = self._split(model, tried[at], members, centred)
+            value = self.x.take(self.first_cell + feature.take(node) * rows)
+            node = 2 * node - root + 1 + (value > threshold.take(node))
+        leaf = self.settings.learning_rate * mean.reshape(models, nodes)
+        tree = feature[:, :splits], threshold[:, :splits], gain[:, :splits], leaf[:, splits:]
+        return tree, leaf.take(node)
+
+    def _split(self, model, tried, members, centred) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best feature, threshold and drop in squared error, by running sums.
 
         A node is given by its model, the features it tries, a 0/1 weight for each of the model's
         rows, and its members' residuals less their mean.
@@ -147,16 +161,14 @@ class _Splitter:
         left_size = members.take(cells).cumsum(axis=-1)
         left_sum = centred.take(cells).cumsum(axis=-1)
 
-        size = left_size[..., -1:]
+        size, min_leaf = left_size[..., -1:], self.settings.min_leaf
         balance = left_size * (size - left_size)
-        allowed = balance >= self.min_leaf * (size - self.min_leaf)
-        allowed &= self.can_cut[model[:, None], tried]
+        allowed = self.can_cut[model[:, None], tried] & (balance >= min_leaf * (size - min_leaf))
         scores = left_sum * left_sum * allowed / np.maximum(balance, 1)
-        best = scores.reshape(count, tried.shape[1] * rows).argmax(axis=-1)
-        choice, cut = np.divmod(best, rows)
+        choice, cut = np.divmod(scores.reshape(count, tried.shape[1] * rows).argmax(axis=-1), rows)
 
         feature, gain = tried[node, choice], scores[node, choice, cut] * size[:, 0, 0]
         first_right = (left_size[node, choice] > left_size[node, choice, cut, None]).argmax(axis=-1)
-        midpoint = (self.values[model, feature, cut] + self.values[model, feature, first_right]) / 2
+        midpoint = self.sorted_x[model, feature, [cut, first_right]].sum(axis=0) / 2
         useful = gain > MIN_GAIN
         return feature, np.where(useful, midpoint, np.inf), gain * useful

@@ -54,10 +54,18 @@ def pair_with_all_prices(daily: DataFrame, focus_products: DataFrame) -> DataFra
     The focus products are picked before the join, so the result grows with their number times
     the size of ``daily`` and not with the square of the catalogue.
     """
-    focus_days = daily.join(focus_products, "prod_id", "left_semi").select(
-        "date_order", F.struct("prod_id", "day_week", "qty_order", "price").alias("focus")
-    )
-    return join_by_day(daily, focus_days).select(
+    return _pair_by_day(daily.join(focus_products, "prod_id", "left_semi"), daily)
+
+
+def pair_with_prices_of(daily: DataFrame, focus_product: str, products: Sequence[str]) -> DataFrame:
+    """Each selling day of one product, once for each of the given products sold that day."""
+    code = F.col("prod_id")
+    return _pair_by_day(daily.where(code == focus_product), daily.where(code.isin(*products)))
+
+
+def _pair_by_day(focus_days: DataFrame, other_days: DataFrame) -> DataFrame:
+    focus = F.struct("prod_id", "day_week", "qty_order", "price").alias("focus")
+    return join_by_day(other_days, focus_days.select("date_order", focus)).select(
         "focus.prod_id",
         "date_order",
         F.col("prod_id").alias("other_prod_id"),

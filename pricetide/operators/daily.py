@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.calendar import month_start, weekday_name, weekday_number
+from pricetide.functions.cleaning import all_present
 from pricetide.schemas import DAY_KEY
 
 
@@ -19,7 +20,7 @@ def daily_sales(sales: DataFrame, *extra_aggregates: Column) -> DataFrame:
     quantities cancel out. Lines without a product or a day are left out.
     """
     sums = [F.sum("qty_order").alias("qty_order"), F.sum("revenue").alias("revenue")]
-    totals = sales.dropna(subset=DAY_KEY).groupBy(DAY_KEY).agg(*sums, *extra_aggregates)
+    totals = sales.where(all_present(DAY_KEY)).groupBy(DAY_KEY).agg(*sums, *extra_aggregates)
     leading = [*DAY_KEY, "qty_order", "revenue"]
     return totals.select(
         *leading,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.calendar import month_start
+from pricetide.functions.cleaning import all_present
 from pricetide.functions.numeric import TOLERANCE, grid_point
 from pricetide.runtime import spread
 from pricetide.schemas import DAY_KEY, IMMEDIATE, OFFER_KEY, PAIR_KEY
@@ -100,7 +101,7 @@ def sketched_quartiles(scrapes: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx(price, list(QUARTILES.values()), QUANTILE_ACCURACY)
     return (
         scrapes.where(F.col("pay_type") == IMMEDIATE)
-        .dropna(subset=[*OFFER_KEY, "competitor_price"])
+        .where(all_present([*OFFER_KEY, "competitor_price"]))
         .groupBy(PAIR_KEY)
         .agg(
             F.count("*").alias("n"),
@@ -119,7 +120,7 @@ def sketched_reach(scrapes: DataFrame) -> DataFrame:
         return F.theta_sketch_estimate(sketch)
 
     return (
-        scrapes.dropna(subset=OFFER_KEY)
+        scrapes.where(all_present(OFFER_KEY))
         .groupBy("competitor", month_start("date_order").alias("year_month"))
         .agg(
             F.count("*").alias("scrape_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.calendar import weekday_alphabetical_place
+from pricetide.functions.cleaning import all_present
 from pricetide.functions.numeric import count_present, mean_present, sum_present
 from pricetide.schemas import COMPETITOR_COLUMNS, DAY_KEY
 
@@ -74,6 +75,22 @@ def calendar_code_book(daily: DataFrame) -> DataFrame:
     )
 
 
+def prepare_with_code_book(master: DataFrame, code_book: DataFrame) -> DataFrame:
+    """Like ``prepare_features``, but with the codes that a stored model was trained on.
+
+    New days must not shift the codes under a fitted model. A weekday or month that is not in a
+    product's code book gets a null code.
+    """
+    entries = F.collect_list(F.struct(F.concat_ws("=", "field_name", "field_value"), "code"))
+    books = code_book.groupBy("prod_id").agg(F.map_from_entries(entries).alias("book"))
+    codes = {
+        name: F.try_element_at("book", F.concat_ws("=", F.lit(name), name))
+        for name in _calendar_places()
+    }
+    lagged = master.withColumn("qty_lag_1", earlier_quantity(1))
+    return lagged.join(books, "prod_id", "left").withColumns(codes).drop("book")
+
+
 def fill_offers(master: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS) -> DataFrame:
     """Keep the days with some offer, and fill their gaps with the mean of the offers present.
 
@@ -86,7 +103,7 @@ def fill_offers(master: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS)
         for name in columns
     }
     return (
-        master.dropna(how="all", subset=list(columns))
+        master.where(F.coalesce(*columns).isNotNull())
         .withColumns({"mean_offer": mean_present(columns), "present": count_present(columns)})
         .withColumns(filled)
         .withColumn("filled_count", count_present(columns) - F.col("present"))
@@ -96,7 +113,7 @@ def fill_offers(master: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS)
 
 def model_rows(features: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS) -> DataFrame:
     """The days a model can use: those with a price, a previous quantity and some offer."""
-    return features.dropna(subset=["price", "qty_lag_1"]).dropna(how="all", subset=list(columns))
+    return features.where(all_present(["price", "qty_lag_1"]) & F.coalesce(*columns).isNotNull())
 
 
 def split_rows(

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.cleaning import once
-from pricetide.functions.csv_fields import DECIMAL_PATTERN, INTEGER_PATTERN, split_fields
+from pricetide.functions.csv_fields import (
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    field_text,
+    split_fields,
+)
 
 # From narrowest to widest: a column has the widest type among its values.
 TYPES = ["empty", "integer", "double", "string"]
@@ -27,16 +32,17 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         "file_id", once(split_fields(line)).alias("fields")
     )
     type_no = (
-        F.when(value.rlike(INTEGER_PATTERN), TYPES.index("integer"))
+        F.when(value.isin(*MISSING_VALUES), None)
+        .when(value.rlike(INTEGER_PATTERN), TYPES.index("integer"))
         .when(value.rlike(DECIMAL_PATTERN), TYPES.index("double"))
         .otherwise(TYPES.index("string"))
     )
     column = ["file_id", "width", "place"]
     summaries = (
         _one_row_per_field(records)
-        .where(~value.isin(*MISSING_VALUES))
+        .withColumn("type_no", type_no)
         .groupBy(column)
-        .agg(F.count("*").alias("value_count"), F.max(type_no).alias("type_no"))
+        .agg(F.count("type_no").alias("value_count"), F.max("type_no").alias("type_no"))
     )
     return (
         _one_row_per_field(headers)
@@ -56,5 +62,5 @@ def _one_row_per_field(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("width", F.array_size("fields"))
         .select("file_id", "width", F.posexplode("fields").alias("place", "value"))
-        .withColumn("value", F.trim("value"))
+        .withColumn("value", field_text(F.col("value")))
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.numeric import total
 from pricetide.runtime import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -44,5 +43,6 @@ def join_lookup(
 
 def _measure(rows: DataFrame) -> int:
     """A generous count of the rows' bytes; a row count would not do, as codes have any length."""
-    lengths = [F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0)) for name in rows.columns]
-    return rows.select(F.sum(total(lengths) + BYTES_PER_VALUE * len(lengths))).first()[0] or 0
+    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+    row_bytes = F.octet_length(as_text) + BYTES_PER_VALUE * len(rows.columns)
+    return rows.select(F.sum(row_bytes)).first()[0] or 0

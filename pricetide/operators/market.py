@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.cleaning import all_present
 from pricetide.functions.numeric import TOLERANCE, correlation
 from pricetide.schemas import DAY_KEY, DEFERRED, IMMEDIATE, OFFER_KEY, PAIR_KEY
 
@@ -99,7 +100,7 @@ def deferred_premiums(scrapes: DataFrame) -> DataFrame:
     ]
     return (
         scrapes.where(F.col("pay_type").isin(DEFERRED, IMMEDIATE))
-        .dropna(subset=OFFER_KEY)
+        .where(all_present(OFFER_KEY))
         .groupBy(OFFER_KEY)
         .agg(*lowest)
         .where((deferred > 0) & (immediate > 0))

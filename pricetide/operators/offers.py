@@ -3,15 +3,18 @@
 An offer is a competitor's lowest immediate-payment price for a product on a day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.cleaning import all_present
 from pricetide.operators.reshape import column_names, widen
 from pricetide.runtime import materialize
 from pricetide.schemas import COMPETITORS, DAY_KEY, IMMEDIATE, OFFER_KEY, PAIR_KEY
 
+MAX_COLUMNS = 100
+
 
 def immediate(scrapes: DataFrame) -> DataFrame:
     """The scrapes of prices for immediate payment."""
@@ -22,7 +25,7 @@ def lowest_prices(scrapes: DataFrame, *extra_aggregates: Column) -> DataFrame:
     """The lowest immediate price per product, day and competitor; null if none was readable."""
     return (
         immediate(scrapes)
-        .dropna(subset=OFFER_KEY)
+        .where(all_present(OFFER_KEY))
         .groupBy(OFFER_KEY)
         .agg(F.min("competitor_price").alias("competitor_price"), *extra_aggregates)
     )
@@ -34,7 +37,7 @@ def daily_offers(scrapes: DataFrame) -> DataFrame:
 
 
 def offers_wide(prices: DataFrame, competitors: Sequence[str] = COMPETITORS) -> DataFrame:
-    """One column of offers per listed competitor, from offers or straight from immediate scrapes."""
+    """One column of offers per listed competitor, from offers or from immediate scrapes."""
     return widen(prices, DAY_KEY, "competitor", "competitor_price", competitors)
 
 
@@ -48,42 +51,39 @@ def attach_offers(
     return daily.join(offers_wide(prices, competitors), DAY_KEY, "left")
 
 
-def attach_all_offers(daily: DataFrame, offers: DataFrame, max_columns: int = 100) -> DataFrame:
+def attach_all_offers(
+    daily: DataFrame, offers: DataFrame, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Daily sales with a column for every competitor that has an offer on a selling day.
 
     No column is empty, so the rows of one product give that product's own wide table. With
     several products, ``product_columns`` names the columns that are not empty for each. A
-    column's metadata holds its competitor's exact code. Scrapers produce stray codes without
-    end, so only the ``max_columns`` most frequent ones become columns; the offers of all
-    others are listed in ``other_offers``.
+    column's metadata holds its competitor's exact code.
+
+    Scrapers produce stray codes without end. Should there be more than ``max_columns``, the
+    offers of the rarest are listed in one further column, ``other_offers``.
     """
     days = materialize(daily.join(offers, DAY_KEY, "left"))
-    frequent = (
-        days.dropna(subset="competitor")
-        .groupBy("competitor")
-        .count()
-        .orderBy(F.desc("count"), "competitor")
-        .take(max_columns)
-    )
-    names = column_names(
-        sorted(row.competitor for row in frequent),
-        taken=[*daily.columns, "other_offers", "product_columns"],
-    )
-    name_of_code = F.map_from_arrays(_texts(names.keys()), _texts(names.values()))
-    days = days.withColumn("column", F.try_element_at(name_of_code, F.col("competitor")))
-    price, column = F.col("competitor_price"), F.col("column")
+    priced, competitor = days.where(all_present(["competitor"])), F.col("competitor")
+    by_frequency = priced.groupBy(competitor).count().orderBy(F.desc("count"), competitor)
+    found = [row.competitor for row in by_frequency.take(max_columns + 1)]
+    names = column_names(sorted(found[:max_columns]))
     cells = [
-        F.min(F.when(column == name, price)).alias(name, metadata={"competitor": code})
+        F.min(F.when(competitor == code, F.col("competitor_price"))).alias(
+            name, metadata={"competitor": code}
+        )
         for code, name in names.items()
     ]
-    other_offer = F.when(column.isNull() & price.isNotNull(), F.struct("competitor", price))
-    wide = days.groupBy(daily.columns).agg(
-        *cells, F.sort_array(F.collect_list(other_offer)).alias("other_offers")
-    )
-    in_use = days.groupBy("prod_id").agg(
-        F.sort_array(F.collect_set(column)).alias("product_columns")
-    )
-    return wide.join(in_use, "prod_id")
+    wide = days.groupBy(daily.columns).agg(F.count(competitor).alias("offer_count"), *cells)
+    if len(found) > max_columns:
+        listed = F.sort_array(F.collect_list(F.struct(competitor, "competitor_price")))
+        rare = priced.where(~competitor.isin(*names))
+        wide = wide.join(rare.groupBy(DAY_KEY).agg(listed.alias("other_offers")), DAY_KEY, "left")
+
+    name_of_code = F.map_from_arrays(_texts(names.keys()), _texts(names.values()))
+    in_use = F.sort_array(F.collect_list(F.try_element_at(name_of_code, competitor)))
+    pairs = days.select(PAIR_KEY).distinct()
+    return wide.join(pairs.groupBy("prod_id").agg(in_use.alias("product_columns")), "prod_id")
 
 
 def coverage(daily: DataFrame, offers: DataFrame) -> DataFrame:
@@ -104,6 +104,15 @@ def listed_offers(offers: DataFrame, product_list: DataFrame) -> DataFrame:
     return offers.join(listed, PAIR_KEY, "left_semi")
 
 
+def listed_competitors(product_list: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
+    """All competitors that the hand-kept list names, to be given a column each."""
+    codes = product_list.select(F.explode(F.array_compact("competitors")).alias("code")).distinct()
+    found = sorted(row.code for row in codes.take(max_columns + 1))
+    if len(found) > max_columns:
+        raise ValueError(f"the product list names more than {max_columns} competitors")
+    return found
+
+
 def days_with_listed_offer(
     daily: DataFrame, offers: DataFrame, product_list: DataFrame
 ) -> DataFrame:
@@ -120,5 +129,5 @@ def days_with_listed_offer(
     )
 
 
-def _texts(values) -> Column:
+def _texts(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.cleaning import all_present
 from pricetide.schemas import OFFER_KEY
 
 
@@ -36,4 +37,4 @@ def least_scraped(scrapes: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _scrape_counts(scrapes: DataFrame, key: list[str]) -> DataFrame:
-    return scrapes.dropna(subset=OFFER_KEY).groupBy(key).agg(F.count("*").alias("cnt"))
+    return scrapes.where(all_present(OFFER_KEY)).groupBy(key).agg(F.count("*").alias("cnt"))

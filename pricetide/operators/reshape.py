@@ -8,21 +8,25 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.cleaning import all_present
+
+PLAIN_CODE = re.compile("[a-z]+[0-9]+")
 MAX_NAME_LENGTH = 48
 
 
-def column_names(codes: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+def column_names(codes: Iterable[str]) -> dict[str, str]:
     """Give each code a lower-case column name that Spark and any file format accept.
 
-    Codes can hold any text and differ only by case, which column names cannot; names that
-    would collide get a number.
+    C1 becomes ``c1``. A code of another shape could pass for one of the table's own columns, so
+    it gets the prefix ``code_``. Names that would still collide, as for C1 and c1, get a number.
     """
-    names, used = {}, set(taken)
+    names = {}
     for code in dict.fromkeys(codes):
-        stem = re.sub(r"[^a-z0-9]+", "_", code.lower())[:MAX_NAME_LENGTH]
+        stem = re.sub("[^a-z0-9]+", "_", code.lower())[:MAX_NAME_LENGTH]
+        if not PLAIN_CODE.fullmatch(stem):
+            stem = f"code_{stem}"
         candidates = chain([stem], (f"{stem}_{number}" for number in count(2)))
-        names[code] = next(name for name in candidates if name not in used)
-        used.add(names[code])
+        names[code] = next(name for name in candidates if name not in names.values())
     return names
 
 
@@ -43,7 +47,7 @@ def widen(
     """
     return (
         rows.where(F.col(code_column).isin(*codes))
-        .dropna(subset=[*key, value])
+        .where(all_present([*key, value]))
         .groupBy(*key)
         .agg(*lowest_per_code(code_column, value, codes))
     )

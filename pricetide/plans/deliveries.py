@@ -69,7 +69,7 @@ def _load_clean_files(store: TableStore, layout: Layout, lines: DataFrame) -> Da
     )
 
     clean_files = verdicts.where(F.col("status") == "loaded").select("file_id")
-    store.create_if_missing(ledger, clean_files.schema)
+    store.create_missing({ledger: clean_files.schema})
     new_files = store.append(ledger, clean_files.join(store.read(ledger), "file_id", "left_anti"))
     records = parsed.where("is_record").select("file_id", "line_no", *layout.dated_columns)
     store.append(target, join_lookup(records, new_files, "file_id", "line_no", "left_semi"))

@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.models import boosted, linear
-from pricetide.models.boosted import SEED, Grid
+from pricetide.models.boosted import MODEL_SIZE, SEED, Grid
 from pricetide.models.metrics import errors
 from pricetide.models.pooled import PooledModel
 from pricetide.models.trees import Boosting
 from pricetide.operators.features import (
+    TARGET,
     Split,
+    calendar_code_book,
+    fill_offers,
     filled_split_rows,
     is_training,
+    model_rows,
     prepare_features,
+    prepare_with_code_book,
     split_rows,
 )
 from pricetide.operators.offers import attach_offers, immediate
+from pricetide.operators.reshape import column_names, stack
 from pricetide.plans import warehouse
 from pricetide.plans.stages import run_stages
 from pricetide.runtime import materialize, run_concurrently
@@ -38,6 +44,7 @@ LINEAR = "MLR"
 BOOSTED = "GBR"
 
 FEATURES = "prepared_features"
+CODE_BOOK = "calendar_codes"
 COEFFICIENTS = "linear_coefficients"
 LINEAR_REPORT = "linear_report"
 GRID_SCORES = "boosted_grid_scores"
@@ -55,23 +62,19 @@ def run_linear(store: TableStore, features: DataFrame, split: Split = Split()) -
 
     Also stores the coefficients, and ``linear_report`` with each product's errors.
     """
-    rows = materialize(split_rows(features, split))
+    baseline = materialize(linear.fit_baseline(split_rows(features, split)))
     with store.transaction():
-        coefficients, _ = run_concurrently(
-            store.spark,
-            [
-                lambda: store.replace(COEFFICIENTS, linear.baseline_coefficients(rows)),
-                lambda: write_results(store, LINEAR, linear.baseline_results(rows)),
-            ],
-        )
+        coefficients = store.replace(COEFFICIENTS, linear.coefficients_of(baseline))
+        write_results(store, LINEAR, linear.results_of(baseline))
         results = read_results(store, LINEAR).drop("model")
-        store.replace(LINEAR_REPORT, coefficients.join(errors(results, "prod_id"), "prod_id", "left"))
+        store.replace(LINEAR_REPORT, _with_errors(coefficients, results))
     return results
 
 
 def store_coefficients(store: TableStore, features: DataFrame, split: Split = Split()) -> DataFrame:
     """Fit the baseline for every product and store only its coefficients, for later scoring."""
-    return store.replace(COEFFICIENTS, linear.baseline_coefficients(split_rows(features, split)))
+    baseline = linear.fit_baseline(split_rows(features, split))
+    return store.replace(COEFFICIENTS, linear.coefficients_of(baseline))
 
 
 def run_boosted(
@@ -141,8 +144,8 @@ def run_from_files(
     """
 
     def prepare() -> None:
-        scrapes = immediate(store.read(warehouse.SCRAPES))
-        store.replace(FEATURES, prepare_features(attach_offers(store.read(warehouse.DAILY), scrapes)))
+        daily, scrapes = store.read(warehouse.DAILY), store.read(warehouse.SCRAPES)
+        store.replace(FEATURES, prepare_features(attach_offers(daily, immediate(scrapes))))
 
     run_stages(
         store,
@@ -158,19 +161,23 @@ def run_from_files(
 
 
 def run_pooled(
-    store: TableStore, features: DataFrame, seed: int = SEED, split: Split = Split()
+    store: TableStore,
+    features: DataFrame,
+    settings: Boosting = Boosting(sample_features=False),
+    seed: int = SEED,
+    split: Split = Split(),
 ) -> DataFrame:
     """Fit and store one boosted model for all products; return its predictions for all test days.
 
     The overall errors are logged and stored in ``pooled_report``.
     """
     rows = materialize(filled_split_rows(features, split))
-    held_out = rows.where(~is_training()).withColumn("y_test", F.col("qty_order"))
+    held_out = rows.where(~is_training()).withColumn("y_test", F.col(TARGET))
     with store.transaction():
         if rows.isEmpty():
             scored = held_out.withColumn("y_pred", F.lit(None).cast("double"))
         else:
-            model = PooledModel.fit(rows.where(is_training()), seed=seed)
+            model = PooledModel.fit(rows.where(is_training()), settings, seed)
             store.replace_files(POOLED_MODEL, model.save)
             scored = model.predict(held_out)
         predictions = store.replace(POOLED_PREDICTIONS, scored.select(*DAY_KEY, "y_test", "y_pred"))
@@ -184,7 +191,7 @@ def load_pooled_model(store: TableStore) -> PooledModel:
 
 
 def store_boosted_models(
-    store: TableStore, rows: DataFrame, settings: Boosting, seed: int = SEED
+    store: TableStore, rows: DataFrame, settings: Boosting = Boosting(), seed: int = SEED
 ) -> DataFrame:
     """Fit every product's boosted model with fixed settings, and store it with its feature list."""
     return store.replace(BOOSTED_MODELS, boosted.fit(rows, settings, seed))
@@ -197,6 +204,40 @@ def score_price_scenarios(
     return boosted.price_scenarios(days, store.read(BOOSTED_MODELS), percentages)
 
 
+def store_code_book(store: TableStore, daily: DataFrame) -> DataFrame:
+    """Store each product's weekday and month codes, for scoring days that come later."""
+    return store.replace(CODE_BOOK, calendar_code_book(daily))
+
+
+def score_new_days(store: TableStore, master: DataFrame, known_days: DataFrame) -> DataFrame:
+    """Predict the master table's days outside ``known_days`` from the stored models and codes."""
+    features = prepare_with_code_book(master, store.read(CODE_BOOK))
+    rows = model_rows(fill_offers(features).drop("filled_count"))
+    new_days = rows.join(known_days, DAY_KEY, "left_anti")
+    scored = boosted.predict(new_days, store.read(BOOSTED_MODELS))
+    return scored.select(*DAY_KEY, "price", F.col(TARGET).alias("y_test"), "y_pred")
+
+
+def compare_on_competitors(
+    daily: DataFrame,
+    offers: DataFrame,
+    competitors: Sequence[str],
+    grid: Grid = Grid(),
+    split: Split = Split(),
+) -> DataFrame:
+    """Both models' test errors per product, when only the given competitors' offers are used."""
+    features = prepare_features(attach_offers(daily, offers, competitors))
+    columns = list(column_names(competitors).values())
+    rows = materialize(filled_split_rows(features, split, columns))
+    models = boosted.fit(rows, grid_scores=boosted.tune(rows, grid))
+    results = {
+        LINEAR: linear.results_of(linear.fit_baseline(rows)),
+        BOOSTED: boosted.held_out_results(rows, models),
+    }
+    named = stack(scored.withColumn("model", F.lit(name)) for name, scored in results.items())
+    return errors(named, "prod_id", "model", "n_train")
+
+
 def _tune(store: TableStore, rows: DataFrame, grid: Grid, seed: int) -> None:
     store.replace(GRID_SCORES, boosted.tune(rows, grid, seed))
 
@@ -215,6 +256,9 @@ def _score_boosted(store: TableStore, rows: DataFrame) -> DataFrame:
         ],
     )
     results = read_results(store, BOOSTED).drop("model")
-    chosen = models.select("prod_id", "n_estimators", "max_depth")
-    store.replace(BOOSTED_REPORT, chosen.join(errors(results, "prod_id"), "prod_id", "left"))
+    store.replace(BOOSTED_REPORT, _with_errors(models.select("prod_id", *MODEL_SIZE), results))
     return results
+
+
+def _with_errors(products: DataFrame, results: DataFrame) -> DataFrame:
+    return products.join(errors(results, "prod_id"), "prod_id", "left")

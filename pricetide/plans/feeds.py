@@ -109,7 +109,7 @@ def merge_price_batch(store: TableStore, messages: DataFrame) -> DataFrame:
             stack([history, lowest_prices(scrapes, F.lit(True).alias("in_feed"))])
             .groupBy(OFFER_KEY)
             .agg(
-                F.least(F.min("competitor_price"), F.min("history_price")).alias("competitor_price"),
+                F.min(F.least("competitor_price", "history_price")).alias("competitor_price"),
                 F.min("history_price").alias("history_price"),
                 (F.count_if("in_history") > 0).alias("in_history"),
                 (F.count_if("in_feed") > 0).alias("in_feed"),
@@ -124,14 +124,40 @@ def current_lowest_prices(store: TableStore) -> DataFrame:
     return store.read(LOWEST_PRICES).select(*OFFER_KEY, "competitor_price")
 
 
-def start_features(store: TableStore, sales: DataFrame, scrapes: DataFrame) -> DataFrame:
-    """Store the model features of the history, with the two tables they are refreshed from."""
+def start_master(store: TableStore, sales: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """Store the history's daily sales and lowest prices; return the master table they make."""
     with store.transaction():
-        daily, prices = run_concurrently(
+        run_concurrently(
             store.spark,
             [lambda: start_daily_sales(store, sales), lambda: start_lowest_prices(store, scrapes)],
         )
-        return store.replace(FEATURES, _features(daily, prices))
+    return current_master(store)
+
+
+def merge_both_feeds(
+    store: TableStore, sales_messages: DataFrame, price_messages: DataFrame
+) -> DataFrame:
+    """Apply a batch of each feed in one commit; return the product and day of every change."""
+    merges = [
+        lambda: merge_sales_batch(store, sales_messages),
+        lambda: merge_price_batch(store, price_messages),
+    ]
+    with store.transaction():
+        return stack(run_concurrently(store.spark, merges)).select(DAY_KEY)
+
+
+def current_master(store: TableStore, products: DataFrame | None = None) -> DataFrame:
+    """The stored daily sales beside the stored offers, of all products or of the given ones."""
+    daily, prices = store.read(DAILY).drop("change_type"), store.read(LOWEST_PRICES)
+    if products is not None:
+        daily, prices = _matching(daily, products), _matching(prices, products)
+    return attach_offers(daily, prices)
+
+
+def start_features(store: TableStore, sales: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """Store the model features of the history, with the two tables they are refreshed from."""
+    with store.transaction():
+        return store.replace(FEATURES, prepare_features(start_master(store, sales, scrapes)))
 
 
 def refresh_features(
@@ -143,22 +169,10 @@ def refresh_features(
     products touched are prepared again in full. Only rows that differ are written.
     """
     with store.transaction():
-        changes = run_concurrently(
-            store.spark,
-            [
-                lambda: merge_sales_batch(store, sales_messages),
-                lambda: merge_price_batch(store, price_messages),
-            ],
-        )
-        products = _keys_of(stack(changes), ["prod_id"])
-        daily, prices, stored = (
-            _matching(store.read(name), products) for name in (DAILY, LOWEST_PRICES, FEATURES)
-        )
-        return store.upsert(FEATURES, _features(daily, prices).subtract(stored), DAY_KEY)
-
-
-def _features(daily: DataFrame, prices: DataFrame) -> DataFrame:
-    return prepare_features(attach_offers(daily.drop("change_type"), prices))
+        products = _keys_of(merge_both_feeds(store, sales_messages, price_messages), ["prod_id"])
+        fresh = prepare_features(current_master(store, products))
+        stored = _matching(store.read(FEATURES), products)
+        return store.upsert(FEATURES, fresh.subtract(stored), DAY_KEY)
 
 
 def _keys_of(batch: DataFrame, key: list[str]) -> DataFrame:

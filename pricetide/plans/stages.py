@@ -23,10 +23,10 @@ def run_stages(store: TableStore, run: str, stages: Mapping[str, Callable[[], ob
             log.info("stage %s is already finished", name)
             continue
         finished = [*finished, name]
-        more_to_do = len(finished) < len(stages)
+        progress = {"run": run, "finished": finished} if len(finished) < len(stages) else None
         with store.transaction():
             work()
-            store.set_note(PROGRESS_NOTE, {"run": run, "finished": finished} if more_to_do else None)
+            store.set_note(PROGRESS_NOTE, progress)
         log.info("stage %s finished", name)
 
 

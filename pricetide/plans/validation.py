@@ -42,7 +42,9 @@ def scrape_rules() -> dict[str, Column]:
     }
 
 
-def validate_raw_tables(store: TableStore, raw_sales: DataFrame, raw_scrapes: DataFrame) -> DataFrame:
+def validate_raw_tables(
+    store: TableStore, raw_sales: DataFrame, raw_scrapes: DataFrame
+) -> DataFrame:
     """Count the breaches of every rule, and quarantine the rows that have no usable key.
 
     The rows go unchanged to ``raw_sales_quarantine`` and ``comp_prices_quarantine``, with the

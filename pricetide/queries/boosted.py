@@ -9,16 +9,18 @@ from pricetide.models.trees import Boosting
 from pricetide.operators.cross_product import add_lead_prices
 from pricetide.operators.features import (
     NOT_FEATURES,
+    Split,
     add_lags,
     choose_features,
     filled_split_rows,
     is_training,
     prepare_features,
 )
-from pricetide.plans import demand
+from pricetide.operators.offers import listed_competitors, listed_offers
+from pricetide.plans import demand, feeds
 from pricetide.queries.shop import Shop, open_store
 from pricetide.runtime import materialize
-from pricetide.schemas import DAY_KEY
+from pricetide.schemas import COMPETITORS, DAY_KEY
 
 
 def boosted_demand_job(
@@ -77,5 +79,26 @@ def boosted_price_scenarios(
     return demand.score_price_scenarios(store, rows.where(~is_training()))
 
 
+def boosted_new_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predictions for the selling days that the feeds add, by models fitted on the history."""
+    shop, store = Shop(spark, folder), open_store(spark, output)
+    history = feeds.start_master(store, shop.sales(), shop.scrapes())
+    demand.store_code_book(store, history)
+    demand.store_boosted_models(store, filled_split_rows(prepare_features(history), Split(1.0)))
+    feeds.merge_both_feeds(store, shop.table("sales_feed"), shop.table("price_feed"))
+    return demand.score_new_days(store, feeds.current_master(store), known_days=history)
+
+
+def listed_demand_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' errors for the listed products, each using only its hand-picked competitors."""
+    shop = Shop(spark, folder)
+    product_list = shop.table("product_list")
+    return demand.compare_on_competitors(
+        shop.daily().join(product_list, "prod_id", "left_semi"),
+        listed_offers(shop.offers(), product_list),
+        listed_competitors(product_list) or COMPETITORS,
+    )
+
+
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return filled_split_rows(Shop(spark, folder).features())

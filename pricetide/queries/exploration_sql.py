@@ -102,12 +102,16 @@ CROSS_PRICE_SMOOTH = local_regression(_against_all_prices("P1", "qty_order"), "o
 
 PRICE_PAIR_SMOOTH = local_regression(_against_all_prices("P9", "price"))
 
-CROSS_PRODUCT_PRICES = f"""
+_SAME_DAY_PAIRS = f"""
     WITH daily AS ({SALES_AGG})
     SELECT own.prod_id, date_order, other.prod_id AS other_prod_id, own.day_week, own.qty_order,
            own.price, other.price AS other_price
-    FROM daily own JOIN daily other USING (date_order)
-    WHERE own.prod_id IN (SELECT prod_id FROM product_list)"""
+    FROM daily own JOIN daily other USING (date_order)"""
+
+CROSS_PRODUCT_PRICES = f"{_SAME_DAY_PAIRS} WHERE own.prod_id IN (SELECT prod_id FROM product_list)"
+
+CROSS_PRODUCT_PAIRS = f"""
+    {_SAME_DAY_PAIRS} WHERE own.prod_id = 'P1' AND other.prod_id IN ('P6', 'P9')"""
 
 CROSS_PRODUCT_WIDE = f"""
     WITH daily AS ({SALES_AGG})

@@ -39,8 +39,7 @@ def fill_product_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_codes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each product's code book for weekdays and months, as stored for later scoring."""
-    code_book = features.calendar_code_book(Shop(spark, folder).daily())
-    return open_store(spark, output).replace("calendar_codes", code_book)
+    return demand.store_code_book(open_store(spark, output), Shop(spark, folder).daily())
 
 
 def qty_lags(spark: SparkSession, folder: str) -> DataFrame:

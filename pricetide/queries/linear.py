@@ -69,4 +69,4 @@ def price_elasticity_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _baseline_results(spark: SparkSession, folder: str) -> DataFrame:
-    return linear.baseline_results(split_rows(Shop(spark, folder).features()))
+    return linear.results_of(linear.fit_baseline(split_rows(Shop(spark, folder).features())))

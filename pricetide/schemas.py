@@ -32,4 +32,3 @@ IMMEDIATE = 2
 COMPETITORS = ("C1", "C2", "C3", "C4", "C5", "C6")
 LEAD_PRODUCTS = ("P1", "P2", "P3", "P4", "P5", "P6", "P7", "P8", "P9")
 COMPETITOR_COLUMNS = tuple(code.lower() for code in COMPETITORS)
-LEAD_PRODUCT_COLUMNS = tuple(code.lower() for code in LEAD_PRODUCTS)

@@ -7,8 +7,14 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.cleaning import clean_code, once, valid_day
-from pricetide.functions.csv_fields import is_blank, split_fields, to_decimal, to_integer
+from pricetide.functions.cleaning import all_present, once, valid_day
+from pricetide.functions.csv_fields import (
+    field_text,
+    is_blank,
+    split_fields,
+    to_decimal,
+    to_integer,
+)
 from pricetide.schemas import RAW_SALES, RAW_SCRAPES
 
 CONVERTERS = {"double": to_decimal, "int": to_integer}
@@ -73,25 +79,28 @@ def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     quote or the wrong number of fields), 'number', 'date' and 'code' (an empty code).
     """
     types = layout.types
-    texts = {name: clean_code(F.get("fields", place)) for place, name in enumerate(types)}
+    texts = {
+        f"{name}_text": F.nullif(field_text(F.get("fields", place)), F.lit(""))
+        for place, name in enumerate(types)
+    }
+    text = dict(zip(types, map(F.col, texts)))
     numbers = {
-        name: CONVERTERS[kind](texts[name]) for name, kind in types.items() if kind in CONVERTERS
+        name: CONVERTERS[kind](text[name]) for name, kind in types.items() if kind in CONVERTERS
     }
-    values = texts | numbers | {"date_order": valid_day(texts[layout.date_text])}
-    unreadable = [texts[name].isNotNull() & F.col(name).isNull() for name in numbers]
+    values = text | numbers | {"date_order": valid_day(text[layout.date_text])}
+    unreadable = [text[name].isNotNull() & F.col(name).isNull() for name in numbers]
     reason = (
         F.when(~F.array_size("fields").eqNullSafe(len(types)), "fields")
         .when(reduce(or_, unreadable), "number")
         .when(F.col("date_order").isNull(), "date")
-        .when(reduce(or_, [F.col(name).isNull() for name in layout.codes]), "code")
+        .when(~all_present(layout.codes), "code")
     )
-    record = F.struct(*[value.alias(name) for name, value in values.items()])
     return (
-        lines.select("*", once(split_fields(F.col("line"))).alias("fields"))
-        .select("*", once(record).alias("record"))
-        .select("*", "record.*")
-        .withColumn("reason", reason)
-        .drop("fields", "record")
+        lines.withColumn("fields", split_fields(F.col("line")))
+        .withColumns(texts)
+        .withColumns(values)
+        .select(*lines.columns, once(F.struct(*values, reason.alias("reason"))).alias("record"))
+        .select(*lines.columns, "record.*")
     )
 
 

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark uses for a path."""
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._created: set[str] = set()
+        self._last_needed: dict[str, float] = {}
         self.path = self._files.makeQualified(self._new_path(path)).toString()
 
     def path_of(self, name: str) -> str:
@@ -37,7 +38,7 @@ class Folder:
     def reserve(self, parent: str) -> str:
         """Return a name under ``parent`` that nothing has used, for the caller to write to."""
         name = f"{parent}/{uuid.uuid4().hex}"
-        self._created.add(name)
+        self._last_needed[name] = time.monotonic()
         return name
 
     def read_text(self, name: str) -> str:
@@ -57,13 +58,17 @@ class Folder:
             stream.close()
         if self._files.exists(self._at(name)) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(self.path_of(name))
-        self._created.add(name)
+        self._last_needed[name] = time.monotonic()
 
-    def remove_created(self, keep: set[str]) -> None:
-        """Remove what this object created, except for the names in ``keep``."""
-        for name in self._created - keep:
-            self._files.delete(self._at(name), True)
-        self._created &= keep
+    def remove_created(self, keep: set[str], grace_seconds: float) -> None:
+        """Remove what this object created and has not been asked to keep for ``grace_seconds``."""
+        now = time.monotonic()
+        for name, last_needed in list(self._last_needed.items()):
+            if name in keep:
+                self._last_needed[name] = now
+            elif now - last_needed >= grace_seconds:
+                self._files.delete(self._at(name), True)
+                del self._last_needed[name]
 
     def _at(self, name: str):
         return self._new_path(self.path_of(name))

@@ -50,13 +50,14 @@ class _Table:
 class TableStore:
     """Named tables in one folder, for one writer at a time and any number of readers.
 
-    A store object removes only files that it wrote itself, one commit after they were
-    superseded. Files left by earlier runs are listed by ``unused_folders``.
+    A store object removes only files that it wrote itself, ``grace_seconds`` after they were
+    superseded, so that readers can finish. ``unused_folders`` lists what earlier runs left.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, grace_seconds: float = 3600):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self._grace_seconds = grace_seconds
         self._in_transaction = False
         self._load()
 
@@ -90,11 +91,11 @@ class TableStore:
         with self.transaction():
             self._notes[name] = value
 
-    def create_if_missing(self, name: str, schema: StructType) -> None:
-        """Declare an empty table unless one of that name exists."""
-        if name not in self._tables:
+    def create_missing(self, schemas: Mapping[str, StructType]) -> None:
+        """Declare an empty table for each name that has no table yet."""
+        if missing := schemas.keys() - self._tables.keys():
             with self.transaction():
-                self._tables[name] = _Table(schema.jsonValue())
+                self._tables.update({name: _Table(schemas[name].jsonValue()) for name in missing})
 
     def drop(self, name: str) -> None:
         """Forget the table, if there is one."""
@@ -161,7 +162,7 @@ class TableStore:
         """
         deleted = F.lit(False) if delete_when is None else delete_when
         with self.transaction():
-            self.create_if_missing(name, rows.schema)
+            self.create_missing({name: rows.schema})
             if len(self._tables[name].patches) >= PATCHES_BEFORE_COMPACTION:
                 self._compact(name)
             table = self._tables[name]
@@ -186,7 +187,7 @@ class TableStore:
             raise
         finally:
             self._in_transaction = False
-        self.folder.remove_created(keep=before | self._in_use())
+        self.folder.remove_created(before | self._in_use(), self._grace_seconds)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that no current table needs, for a retention job to expire."""

@@ -28,9 +28,8 @@ def ingest_files(
         stream_records(store.spark, folder, layout, files_per_batch)
         for layout, folder in folders.items()
     )
-    with store.transaction():
-        for name, columns in record_tables().items():
-            store.create_if_missing(name, records.select(columns).schema)
+    schemas = {name: records.select(columns).schema for name, columns in record_tables().items()}
+    store.create_missing(schemas)
     return start_stream(
         records, store, "files", lambda batch: store_records(store, batch, append=True), interval
     )

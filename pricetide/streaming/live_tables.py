@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.functions.cleaning import valid_time
+from pricetide.functions.cleaning import all_present, valid_time
 from pricetide.models.linear import score_baseline
 from pricetide.operators.daily import daily_sales
 from pricetide.operators.offers import immediate, lowest_prices
@@ -81,7 +81,7 @@ def follow_price_board(
     board = (
         date_scrapes(timed, "scraped_at")
         .where(F.col("pay_type").isin(DEFERRED, IMMEDIATE))
-        .dropna(subset=[*key, "scraped_at", "competitor_price"])
+        .where(all_present([*key, "scraped_at", "competitor_price"]))
         .groupBy(key)
         .agg(
             latest["scraped_at"].alias("scraped_at"),

@@ -47,5 +47,5 @@ def keep_table_current(
     totals: DataFrame, store: TableStore, name: str, key: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
     """After each batch, upsert the rows of a streaming aggregate that the batch changed."""
-    store.create_if_missing(name, totals.schema)
+    store.create_missing({name: totals.schema})
     return start_stream(totals, store, name, lambda batch: store.upsert(name, batch, key), interval)

@@ -77,7 +77,7 @@ ODD_SALES_LINES = [
     '"",2024-01-02,1,2',
     "#P1,2024-01-02,1e0,-2.5E+1",
     "P\\1,2024-01-02,,",
-    "P\0\01,2024-01-02,1,2",
+    "P\x00\x001,2024-01-02,1,2",
     "P1,2024-01-02,1,2\t",
     "P1,2024-01-02,1d,2",
     "P1,2024-01-02,NaN,2",
@@ -130,7 +130,7 @@ def write_awkward_shop(folder: Path) -> str:
         comp_prices=scrapes + scrapes[:200],
         sales_feed=_messages(rng, _order_line, versions=1),
         price_feed=_messages(rng, _scrape, versions=3),
-        sales_file_lines=_file_lines(rng, _order_line, "A,b, c ,\"d,e\"", ODD_SALES_LINES),
+        sales_file_lines=_file_lines(rng, _order_line, 'A,b, c ,"d,e"', ODD_SALES_LINES),
         price_file_lines=_file_lines(rng, _scrape, "a,b,c,d,e", ODD_PRICE_LINES),
         product_list=[
             ("P1", ["C1", "C1", None, "C7", "C9"]),
@@ -177,9 +177,9 @@ def _scrape(rng: random.Random, products=PRODUCTS, days=DAYS) -> tuple:
 
 def _messages(rng: random.Random, make_row, versions: int) -> list[tuple]:
     """Messages in random order, some sent twice; a new version may differ in any field."""
-    start = datetime(2024, 2, 1, tzinfo=UTC)
+    start, products = datetime(2024, 2, 1, tzinfo=UTC), ["new", *PRODUCTS]
     messages = [
-        (identifier, start + timedelta(hours=version), *make_row(rng, ["new", *PRODUCTS], DAYS + 40))
+        (identifier, start + timedelta(hours=version), *make_row(rng, products, DAYS + 40))
         for identifier in rng.sample(range(-(2**61), 2**61), 600)
         for version in range(rng.randint(1, versions))
     ]
