@@ -4,6 +4,7 @@ Products sell at very different levels, so boosting starts from each product's m
 quantity and the shared trees learn how price, rivals and calendar move demand around it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import mean_present
+from pricetide.models.boosted import FEATURE_TYPE
 from pricetide.models.trees import Boosting
 from pricetide.operators.features import TARGET
 from pricetide.runtime import materialize
-from pricetide.schemas import COMPETITOR_COLUMNS, DAY_KEY
+from pricetide.schemas import DAY_KEY
 
 ROWS_PER_TASK = 500_000
 MIN_TASKS = 4
@@ -27,22 +29,26 @@ class PooledModel:
 
     trees: GBTRegressionModel
     levels: DataFrame
+    offer_columns: Sequence[str]
 
     @classmethod
-    def fit(cls, training: DataFrame, settings: Boosting, seed: int) -> "PooledModel":
+    def fit(
+        cls, training: DataFrame, offer_columns: Sequence[str], settings: Boosting, seed: int
+    ) -> "PooledModel":
         levels = materialize(
             training.groupBy("prod_id").agg(
-                F.avg(TARGET).cast("float").alias("mean_qty"),
-                F.avg("price").cast("float").alias("mean_price"),
+                F.avg(TARGET).cast(FEATURE_TYPE).alias("mean_qty"),
+                F.avg("price").cast(FEATURE_TYPE).alias("mean_price"),
             )
         )
         # Spark ML samples its split candidates per partition, so the same rows must fall into
         # the same partitions in the same order on every run and every cluster.
         examples = (
-            _with_vectors(training, levels)
-            .withColumn("label", (F.col(TARGET) - F.col("mean_qty")).cast("float"))
+            _with_vectors(training, levels, offer_columns)
+            .withColumn("label", (F.col(TARGET) - F.col("mean_qty")).cast(FEATURE_TYPE))
             .repartition(max(MIN_TASKS, training.count() // ROWS_PER_TASK), *DAY_KEY)
             .sortWithinPartitions(DAY_KEY)
+            .select("features", "label")
         )
         regressor = GBTRegressor(
             maxIter=settings.n_estimators,
@@ -53,40 +59,41 @@ class PooledModel:
             featureSubsetStrategy="sqrt" if settings.sample_features else "all",
             seed=seed,
         )
-        return cls(regressor.fit(materialize(examples.select("features", "label"))), levels)
+        return cls(regressor.fit(materialize(examples)), levels, offer_columns)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PooledModel":
-        trees = GBTRegressionModel.load(f"{folder}/trees")
-        return cls(trees, spark.read.parquet(f"{folder}/levels"))
+        levels = spark.read.parquet(f"{folder}/levels")
+        offer_columns = levels.schema["prod_id"].metadata["offer_columns"]
+        return cls(GBTRegressionModel.load(f"{folder}/trees"), levels, offer_columns)
 
     def save(self, folder: str) -> None:
         self.trees.save(f"{folder}/trees")
-        self.levels.write.parquet(f"{folder}/levels")
+        levels = self.levels.withMetadata("prod_id", {"offer_columns": list(self.offer_columns)})
+        levels.write.parquet(f"{folder}/levels")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``y_pred`` to the rows of all products that had at least one training row."""
-        scored = self.trees.transform(_with_vectors(rows, self.levels))
+        scored = self.trees.transform(_with_vectors(rows, self.levels, self.offer_columns))
         y_pred = F.col("mean_qty") + F.col("prediction")
         return scored.select(*rows.columns, y_pred.alias("y_pred"))
 
 
-def _with_vectors(rows: DataFrame, levels: DataFrame) -> DataFrame:
+def _with_vectors(rows: DataFrame, levels: DataFrame, offer_columns: Sequence[str]) -> DataFrame:
     """Add the feature vector. Prices enter as ratios, so that a split means the same everywhere.
 
-    A competitor that never offers the product takes the mean of those that do. Single precision
-    keeps the last bits of a sum, which vary by run, from moving a split.
+    A competitor that never offers the product takes the mean of those that do.
     """
-    market = mean_present(COMPETITOR_COLUMNS)
+    market = mean_present(offer_columns)
     ratios = [
         F.try_divide("price", "mean_price"),
-        *[F.try_divide(F.coalesce(name, market), "price") for name in COMPETITOR_COLUMNS],
+        *[F.try_divide(F.coalesce(name, market), "price") for name in offer_columns],
     ]
     values = [
         *[F.coalesce(ratio, F.lit(1.0)) for ratio in ratios],
         F.col("qty_lag_1") - F.col("mean_qty"),
         *map(F.col, ("mean_qty", "day_week", "month")),
     ]
-    inputs = {f"input_{place}": value.cast("float") for place, value in enumerate(values)}
+    inputs = {f"input_{place}": value.cast(FEATURE_TYPE) for place, value in enumerate(values)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     return assembler.transform(rows.join(levels, "prod_id").withColumns(inputs))

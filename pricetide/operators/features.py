@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pricetide.functions.calendar import weekday_alphabetical_place
 from pricetide.functions.cleaning import all_present
 from pricetide.functions.numeric import count_present, mean_present, sum_present
-from pricetide.schemas import COMPETITOR_COLUMNS, DAY_KEY
+from pricetide.operators.cross_product import add_lead_prices
+from pricetide.operators.reshape import column_names
+from pricetide.schemas import COMPETITOR_COLUMNS, COMPETITORS, DAY_KEY
 
 TARGET = "qty_order"
 SPLIT_COLUMNS = ("split_rank", "n_train", "split_set")
@@ -23,15 +25,24 @@ NOT_FEATURES = ("prod_id", "revenue", "date_order")
 
 @dataclass(frozen=True)
 class Split:
-    """The share of each product's rows to train on, and the seed that picks them."""
+    """Which days take part in modelling, and which of them are trained on.
+
+    A day needs an offer from one of ``competitors``. ``seed`` picks the ``fraction`` of each
+    product's days that goes to training.
+    """
 
     fraction: float = 0.8
     seed: int = 200
+    competitors: tuple[str, ...] = COMPETITORS
 
     def __post_init__(self):
         if not 0 < self.fraction <= 1:
             raise ValueError(f"the training fraction must be in (0, 1], not {self.fraction}")
 
+    @property
+    def offer_columns(self) -> list[str]:
+        return list(column_names(self.competitors).values())
+
 
 def is_training() -> Column:
     return F.col("split_set") == "train"
@@ -56,6 +67,12 @@ def prepare_features(master: DataFrame) -> DataFrame:
     return master.withColumn("qty_lag_1", earlier_quantity(1)).withColumns(codes)
 
 
+def prepare_extended_features(master: DataFrame) -> DataFrame:
+    """Like ``prepare_features``, plus the lead products' prices and the sum of the older lags."""
+    lagged = add_lags(prepare_features(add_lead_prices(master)))
+    return lagged.drop("qty_lag_2", "qty_lag_3").fillna(0, "cumsum_lag_3")
+
+
 def calendar_code_book(daily: DataFrame) -> DataFrame:
     """The code that ``prepare_features`` gives each weekday and month of each product."""
     fields = [
@@ -116,9 +133,7 @@ def model_rows(features: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS)
     return features.where(all_present(["price", "qty_lag_1"]) & F.coalesce(*columns).isNotNull())
 
 
-def split_rows(
-    features: DataFrame, split: Split = Split(), columns: Sequence[str] = COMPETITOR_COLUMNS
-) -> DataFrame:
+def split_rows(features: DataFrame, split: Split = Split()) -> DataFrame:
     """Assign each product's model rows to 'train' or 'test' in exact proportion.
 
     Rows are ranked by a hash of product, day and seed, so the split depends neither on
@@ -130,7 +145,7 @@ def split_rows(
     n_train = F.round(F.count("*").over(whole) * split.fraction).cast("long")
     split_set = F.when(F.col("split_rank") <= F.col("n_train"), "train").otherwise("test")
     return (
-        model_rows(features, columns)
+        model_rows(features, split.offer_columns)
         .withColumn("ticket", ticket)
         .withColumns({"split_rank": F.row_number().over(drawn), "n_train": n_train})
         .withColumn("split_set", split_set)
@@ -138,11 +153,9 @@ def split_rows(
     )
 
 
-def filled_split_rows(
-    features: DataFrame, split: Split = Split(), columns: Sequence[str] = COMPETITOR_COLUMNS
-) -> DataFrame:
+def filled_split_rows(features: DataFrame, split: Split = Split()) -> DataFrame:
     """The same rows and split as ``split_rows``, with the gaps among the offers filled."""
-    return split_rows(fill_offers(features, columns).drop("filled_count"), split, columns)
+    return split_rows(fill_offers(features, split.offer_columns).drop("filled_count"), split)
 
 
 def choose_features(

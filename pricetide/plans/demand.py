@@ -4,9 +4,7 @@
 commit, or in one commit per stage where it can be restarted.
 """
 
-import hashlib
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +17,13 @@ from pricetide.models.trees import Boosting
 from pricetide.operators.features import (
     TARGET,
     Split,
-    calendar_code_book,
-    fill_offers,
     filled_split_rows,
     is_training,
-    model_rows,
     prepare_features,
-    prepare_with_code_book,
     split_rows,
 )
 from pricetide.operators.offers import attach_offers, immediate
-from pricetide.operators.reshape import column_names, stack
+from pricetide.operators.reshape import stack
 from pricetide.plans import warehouse
 from pricetide.plans.stages import run_stages
 from pricetide.runtime import materialize, run_concurrently
@@ -44,7 +38,6 @@ LINEAR = "MLR"
 BOOSTED = "GBR"
 
 FEATURES = "prepared_features"
-CODE_BOOK = "calendar_codes"
 COEFFICIENTS = "linear_coefficients"
 LINEAR_REPORT = "linear_report"
 GRID_SCORES = "boosted_grid_scores"
@@ -65,8 +58,7 @@ def run_linear(store: TableStore, features: DataFrame, split: Split = Split()) -
     baseline = materialize(linear.fit_baseline(split_rows(features, split)))
     with store.transaction():
         coefficients = store.replace(COEFFICIENTS, linear.coefficients_of(baseline))
-        write_results(store, LINEAR, linear.results_of(baseline))
-        results = read_results(store, LINEAR).drop("model")
+        results = write_results(store, LINEAR, linear.results_of(baseline), split.offer_columns)
         store.replace(LINEAR_REPORT, _with_errors(coefficients, results))
     return results
 
@@ -93,20 +85,21 @@ def run_boosted(
     with store.transaction():
         _tune(store, rows, grid, seed)
         _refit(store, rows, seed)
-        return _score_boosted(store, rows)
+        return _score_boosted(store, rows, split)
 
 
 def run_both_models(
     store: TableStore,
     features: DataFrame,
+    source: str,
     grid: Grid = Grid(),
     seed: int = SEED,
     split: Split = Split(),
 ) -> DataFrame:
     """Run the baseline and the boosted job on one split, and return their errors side by side.
 
-    If the job is stopped, running it again on the same input files with the same settings
-    carries on after the last finished stage.
+    ``source`` names where the features come from. If the job is stopped, running it again with
+    the same source and settings carries on after the last finished stage.
     """
 
     def rows() -> DataFrame:
@@ -118,16 +111,15 @@ def run_both_models(
         columns = ["prod_id", "model", "n_train", "n_test", "mae", "mse"]
         store.replace(MODEL_ERRORS, table.select(columns))
 
-    inputs = hashlib.sha256("\n".join(sorted(features.inputFiles())).encode()).hexdigest()
     run_stages(
         store,
-        f"both models on {inputs}: {grid}, seed {seed}, {split}",
+        f"both models from {source}: {grid}, seed {seed}, {split}",
         {
             "features": lambda: store.replace(FEATURES, features),
             "baseline": lambda: run_linear(store, store.read(FEATURES), split),
             "tuning": lambda: _tune(store, rows(), grid, seed),
             "refit": lambda: _refit(store, rows(), seed),
-            "boosted results": lambda: _score_boosted(store, rows()),
+            "boosted results": lambda: _score_boosted(store, rows(), split),
             "errors": compare,
         },
     )
@@ -145,7 +137,8 @@ def run_from_files(
 
     def prepare() -> None:
         daily, scrapes = store.read(warehouse.DAILY), store.read(warehouse.SCRAPES)
-        store.replace(FEATURES, prepare_features(attach_offers(daily, immediate(scrapes))))
+        master = attach_offers(daily, immediate(scrapes), split.competitors)
+        store.replace(FEATURES, prepare_features(master))
 
     run_stages(
         store,
@@ -175,13 +168,15 @@ def run_pooled(
     held_out = rows.where(~is_training()).withColumn("y_test", F.col(TARGET))
     with store.transaction():
         if rows.isEmpty():
+            store.drop(POOLED_MODEL)
             scored = held_out.withColumn("y_pred", F.lit(None).cast("double"))
         else:
-            model = PooledModel.fit(rows.where(is_training()), settings, seed)
+            model = PooledModel.fit(rows.where(is_training()), split.offer_columns, settings, seed)
             store.replace_files(POOLED_MODEL, model.save)
             scored = model.predict(held_out)
         predictions = store.replace(POOLED_PREDICTIONS, scored.select(*DAY_KEY, "y_test", "y_pred"))
-        log.info("pooled model: %s", store.replace(POOLED_REPORT, errors(predictions)).first())
+        report = store.replace(POOLED_REPORT, errors(predictions))
+    log.info("pooled model: %s", report.first().asDict())
     return predictions
 
 
@@ -190,45 +185,9 @@ def load_pooled_model(store: TableStore) -> PooledModel:
     return PooledModel.load(store.spark, store.location(POOLED_MODEL))
 
 
-def store_boosted_models(
-    store: TableStore, rows: DataFrame, settings: Boosting = Boosting(), seed: int = SEED
-) -> DataFrame:
-    """Fit every product's boosted model with fixed settings, and store it with its feature list."""
-    return store.replace(BOOSTED_MODELS, boosted.fit(rows, settings, seed))
-
-
-def score_price_scenarios(
-    store: TableStore, days: DataFrame, percentages: Sequence[int] = (90, 95, 100, 105, 110)
-) -> DataFrame:
-    """Predict quantity and revenue at other prices from the stored models, without refitting."""
-    return boosted.price_scenarios(days, store.read(BOOSTED_MODELS), percentages)
-
-
-def store_code_book(store: TableStore, daily: DataFrame) -> DataFrame:
-    """Store each product's weekday and month codes, for scoring days that come later."""
-    return store.replace(CODE_BOOK, calendar_code_book(daily))
-
-
-def score_new_days(store: TableStore, master: DataFrame, known_days: DataFrame) -> DataFrame:
-    """Predict the master table's days outside ``known_days`` from the stored models and codes."""
-    features = prepare_with_code_book(master, store.read(CODE_BOOK))
-    rows = model_rows(fill_offers(features).drop("filled_count"))
-    new_days = rows.join(known_days, DAY_KEY, "left_anti")
-    scored = boosted.predict(new_days, store.read(BOOSTED_MODELS))
-    return scored.select(*DAY_KEY, "price", F.col(TARGET).alias("y_test"), "y_pred")
-
-
-def compare_on_competitors(
-    daily: DataFrame,
-    offers: DataFrame,
-    competitors: Sequence[str],
-    grid: Grid = Grid(),
-    split: Split = Split(),
-) -> DataFrame:
-    """Both models' test errors per product, when only the given competitors' offers are used."""
-    features = prepare_features(attach_offers(daily, offers, competitors))
-    columns = list(column_names(competitors).values())
-    rows = materialize(filled_split_rows(features, split, columns))
+def try_both_models(features: DataFrame, grid: Grid = Grid(), split: Split = Split()) -> DataFrame:
+    """Both models' test errors per product, for an experiment: nothing is stored."""
+    rows = materialize(filled_split_rows(features, split))
     models = boosted.fit(rows, grid_scores=boosted.tune(rows, grid))
     results = {
         LINEAR: linear.results_of(linear.fit_baseline(rows)),
@@ -246,16 +205,16 @@ def _refit(store: TableStore, rows: DataFrame, seed: int) -> None:
     store.replace(BOOSTED_MODELS, boosted.fit(rows, seed=seed, grid_scores=store.read(GRID_SCORES)))
 
 
-def _score_boosted(store: TableStore, rows: DataFrame) -> DataFrame:
+def _score_boosted(store: TableStore, rows: DataFrame, split: Split) -> DataFrame:
     models = store.read(BOOSTED_MODELS)
-    run_concurrently(
+    scored = boosted.held_out_results(rows, models)
+    results, _ = run_concurrently(
         store.spark,
         [
-            lambda: write_results(store, BOOSTED, boosted.held_out_results(rows, models)),
+            lambda: write_results(store, BOOSTED, scored, split.offer_columns),
             lambda: store.replace(IMPORTANCES, boosted.importances(models)),
         ],
     )
-    results = read_results(store, BOOSTED).drop("model")
     store.replace(BOOSTED_REPORT, _with_errors(models.select("prod_id", *MODEL_SIZE), results))
     return results
 

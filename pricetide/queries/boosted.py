@@ -6,18 +6,17 @@ from pricetide.functions.numeric import count_present
 from pricetide.models import boosted
 from pricetide.models.boosted import SEED, Grid
 from pricetide.models.trees import Boosting
-from pricetide.operators.cross_product import add_lead_prices
 from pricetide.operators.features import (
     NOT_FEATURES,
     Split,
-    add_lags,
     choose_features,
     filled_split_rows,
     is_training,
+    prepare_extended_features,
     prepare_features,
 )
-from pricetide.operators.offers import listed_competitors, listed_offers
-from pricetide.plans import demand, feeds
+from pricetide.operators.offers import attach_offers, listed_competitors, listed_offers
+from pricetide.plans import demand, feeds, scoring
 from pricetide.queries.shop import Shop, open_store
 from pricetide.runtime import materialize
 from pricetide.schemas import COMPETITORS, DAY_KEY
@@ -36,7 +35,8 @@ def boosted_demand_job(
 
 def demand_models_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the baseline and the boosted model as one restartable job, and compare their errors."""
-    return demand.run_both_models(open_store(spark, output), Shop(spark, folder).features())
+    features = Shop(spark, folder).features()
+    return demand.run_both_models(open_store(spark, output), features, source=folder)
 
 
 def boosted_grid_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +62,8 @@ def boosted_pooled_model(spark: SparkSession, folder: str, output: str | None =
 
 def boosted_extended_features(spark: SparkSession, folder: str) -> DataFrame:
     """Test-day predictions of models that also see the lead products' prices and longer lags."""
-    features = prepare_features(add_lead_prices(materialize(Shop(spark, folder).master())))
-    lagged = add_lags(features).drop("qty_lag_2", "qty_lag_3").fillna(0, "cumsum_lag_3")
-    rows = materialize(filled_split_rows(lagged))
+    master = materialize(Shop(spark, folder).master())
+    rows = materialize(filled_split_rows(prepare_extended_features(master)))
     feature_count = count_present(choose_features(rows, drop=NOT_FEATURES)).alias("feature_count")
     results = boosted.held_out_results(rows, boosted.fit(rows))
     return results.select(*DAY_KEY, feature_count, "y_test", "y_pred")
@@ -75,29 +74,29 @@ def boosted_price_scenarios(
 ) -> DataFrame:
     """Quantity and revenue that stored models predict at prices around those of the test days."""
     rows, store = materialize(_rows(spark, folder)), open_store(spark, output)
-    demand.store_boosted_models(store, rows, Boosting(sample_features=False))
-    return demand.score_price_scenarios(store, rows.where(~is_training()))
+    scoring.store_boosted_models(store, rows, Boosting(sample_features=False))
+    return scoring.score_price_scenarios(store, rows.where(~is_training()))
 
 
 def boosted_new_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predictions for the selling days that the feeds add, by models fitted on the history."""
     shop, store = Shop(spark, folder), open_store(spark, output)
     history = feeds.start_master(store, shop.sales(), shop.scrapes())
-    demand.store_code_book(store, history)
-    demand.store_boosted_models(store, filled_split_rows(prepare_features(history), Split(1.0)))
+    scoring.store_code_book(store, history)
+    all_days = filled_split_rows(prepare_features(history), Split(fraction=1.0))
+    scoring.store_boosted_models(store, all_days)
     feeds.merge_both_feeds(store, shop.table("sales_feed"), shop.table("price_feed"))
-    return demand.score_new_days(store, feeds.current_master(store), known_days=history)
+    return scoring.score_new_days(store, feeds.current_master(store), known_days=history)
 
 
 def listed_demand_models(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' errors for the listed products, each using only its hand-picked competitors."""
     shop = Shop(spark, folder)
     product_list = shop.table("product_list")
-    return demand.compare_on_competitors(
-        shop.daily().join(product_list, "prod_id", "left_semi"),
-        listed_offers(shop.offers(), product_list),
-        listed_competitors(product_list) or COMPETITORS,
-    )
+    competitors = tuple(listed_competitors(product_list)) or COMPETITORS
+    daily = shop.daily().join(product_list, "prod_id", "left_semi")
+    master = attach_offers(daily, listed_offers(shop.offers(), product_list), competitors)
+    return demand.try_both_models(prepare_features(master), split=Split(competitors=competitors))
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import cross_product, features, offers
-from pricetide.plans import demand, feeds
+from pricetide.plans import demand, feeds, scoring
 from pricetide.queries.shop import Shop, open_store
 from pricetide.schemas import COMPETITOR_COLUMNS, DAY_KEY
 
@@ -39,7 +39,7 @@ def fill_product_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_codes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each product's code book for weekdays and months, as stored for later scoring."""
-    return demand.store_code_book(open_store(spark, output), Shop(spark, folder).daily())
+    return scoring.store_code_book(open_store(spark, output), Shop(spark, folder).daily())
 
 
 def qty_lags(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Model results as CSV files with headers, filed by model and product."""
 
 import zlib
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,38 +12,46 @@ from pricetide.sources.store import TableStore
 
 TABLE_PREFIX = "results_"
 
-# The columns of a result file and their types, in file order.
-RESULT_SCHEMA = {
-    "prod_id": "string",
-    "qty_order": "double",
-    "revenue": "double",
-    "price": "double",
-    "date_order": "date",
-    "day_week": "int",
-    "month": "int",
-    **dict.fromkeys(COMPETITOR_COLUMNS, "double"),
-    "qty_lag_1": "double",
-    "y_pred": "double",
-    "y_test": "double",
-}
 
+def result_schema(offer_columns: Sequence[str] = COMPETITOR_COLUMNS) -> dict[str, str]:
+    """The columns of a result file and their types, in file order."""
+    return {
+        "prod_id": "string",
+        "qty_order": "double",
+        "revenue": "double",
+        "price": "double",
+        "date_order": "date",
+        "day_week": "int",
+        "month": "int",
+        **dict.fromkeys(offer_columns, "double"),
+        "qty_lag_1": "double",
+        "y_pred": "double",
+        "y_test": "double",
+    }
 
-def write_results(store: TableStore, model: str, results: DataFrame, buckets: int = 16) -> None:
-    """Replace a model's result files.
 
-    Products are filed in hash buckets. A folder per product would mean millions of tiny files,
-    and not every product code is a valid file name.
+def write_results(
+    store: TableStore,
+    model: str,
+    results: DataFrame,
+    offer_columns: Sequence[str] = COMPETITOR_COLUMNS,
+    buckets: int = 16,
+) -> DataFrame:
+    """Replace a model's result files, and return their rows.
+
+    Products are filed in hash buckets, which Spark splits into several files when they are large.
+    A folder per product would mean millions of tiny files, and not every code is a valid name.
     """
-    table = TABLE_PREFIX + model
+    table, schema = TABLE_PREFIX + model, result_schema(offer_columns)
     filed = (
-        results.select([F.col(name).cast(kind) for name, kind in RESULT_SCHEMA.items()])
+        results.select([F.col(name).cast(kind) for name, kind in schema.items()])
         .withColumn("bucket", F.crc32(F.col("prod_id").cast("binary")) % buckets)
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", *DAY_KEY)
     )
     with store.transaction():
-        store.replace(table, filed, file_format="csv", partition_by="bucket")
         store.set_note(f"{table}.buckets", buckets)
+        return store.replace(table, filed, file_format="csv", partition_by="bucket").drop("bucket")
 
 
 def read_results(
@@ -50,7 +59,8 @@ def read_results(
 ) -> DataFrame:
     """Read the result files of one model or of all, with the model's name in ``model``.
 
-    Asking for one product opens only the files of its bucket.
+    Files are read with the schema that was declared when they were written. Asking for one
+    product opens only the files of its bucket.
     """
     tables = [name for name in store.names() if name.startswith(TABLE_PREFIX)]
     if model is not None:
@@ -65,4 +75,4 @@ def _read_table(store: TableStore, table: str, product: str | None) -> DataFrame
     if product is not None:
         bucket = zlib.crc32(product.encode()) % store.note(f"{table}.buckets")
         rows = rows.where((F.col("bucket") == bucket) & (F.col("prod_id") == product))
-    return rows.select(*RESULT_SCHEMA, F.lit(table.removeprefix(TABLE_PREFIX)).alias("model"))
+    return rows.drop("bucket").withColumn("model", F.lit(table.removeprefix(TABLE_PREFIX)))

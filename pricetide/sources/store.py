@@ -66,6 +66,8 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """Return the table as it is now; later writes don't change the returned rows."""
+        if name not in self._tables:
+            raise FileNotFoundError(f"no table {name} in {self.folder.path}, only {self.names()}")
         table = self._tables[name]
         rows = self._scan(table, table.folders)
         if not table.patches:

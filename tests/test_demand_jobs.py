@@ -12,7 +12,7 @@ from pricetide.plans import demand, warehouse
 from pricetide.plans.stages import has_unfinished_run, run_stages
 from pricetide.queries.linear import linear_metrics
 from pricetide.queries.shop import open_store
-from pricetide.sources.results import RESULT_SCHEMA, read_results
+from pricetide.sources.results import read_results, result_schema
 from tests.comparison import assert_same_rows, rows_of
 from tests.interruptions import Stopped, reopen, stop_at_commit
 from tests.made_up_shop import AWKWARD_CODES
@@ -24,7 +24,7 @@ def test_results_are_csv_files_that_can_be_fetched_by_product(awkward_shop, stor
     results = demand.run_linear(store, awkward_shop.features())
     files = list(Path(store.location("results_MLR").removeprefix("file:")).glob("*/*.csv"))
     with files[0].open(encoding="utf-8", newline="") as file:
-        assert next(csv.reader(file)) == list(RESULT_SCHEMA)
+        assert next(csv.reader(file)) == list(result_schema())
     for product in AWKWARD_CODES[2::3]:
         fetched = read_results(store, "MLR", product).drop("model")
         assert rows_of(fetched) == rows_of(results.where(F.col("prod_id") == product)) != []
@@ -42,18 +42,18 @@ def test_a_rerun_replaces_the_earlier_results_and_report(awkward_shop, store):
 
 def test_both_models_resume_after_a_stop_without_refitting(spark, awkward_shop, store, monkeypatch):
     features = awkward_shop.features()
-    unbroken = demand.run_both_models(open_store(spark), features, GRID)
+    unbroken = demand.run_both_models(open_store(spark), features, "shop", GRID)
 
     stop_at_commit(monkeypatch, store, 5)
     with pytest.raises(Stopped):
-        demand.run_both_models(store, features, GRID)
+        demand.run_both_models(store, features, "shop", GRID)
     restarted = reopen(store)
     assert has_unfinished_run(restarted)
     assert {"results_GBR", demand.MODEL_ERRORS}.isdisjoint(restarted.names())
 
     for module, finished_step in ((demand, "run_linear"), (boosted, "tune"), (boosted, "fit")):
         monkeypatch.delattr(module, finished_step)
-    assert_same_rows(demand.run_both_models(restarted, features, GRID), unbroken)
+    assert_same_rows(demand.run_both_models(restarted, features, "shop", GRID), unbroken)
     assert not has_unfinished_run(restarted)
 
     baseline = linear_metrics(spark, awkward_shop.folder)
