@@ -10,6 +10,8 @@ from pricetide.operators.reshape import column_names, lowest_per_code, widen
 from pricetide.runtime import materialize
 from pricetide.schemas import DAY_KEY, LEAD_PRODUCTS
 
+PAIR_COLUMNS = [*DAY_KEY, "other_prod_id", "day_week", "qty_order", "price", "other_price"]
+
 
 def join_by_day(rows: DataFrame, per_day: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows of all products to a table with a few rows per day."""
@@ -54,23 +56,22 @@ def pair_with_all_prices(daily: DataFrame, focus_products: DataFrame) -> DataFra
     The focus products are picked before the join, so the result grows with their number times
     the size of ``daily`` and not with the square of the catalogue.
     """
-    return _pair_by_day(daily.join(focus_products, "prod_id", "left_semi"), daily)
+    focus_days = _own_side(daily.join(focus_products, "prod_id", "left_semi"))
+    pairs = join_lookup(_other_side(daily), focus_days, "date_order", spread_by="other_prod_id")
+    return pairs.select(PAIR_COLUMNS)
+
+
+def pair_with_prices_of(daily: DataFrame, products: Sequence[str]) -> DataFrame:
+    """Each selling day of every product, once for each of the given products sold that day."""
+    chosen_days = _other_side(daily.where(F.col("prod_id").isin(*products)))
+    return join_by_day(_own_side(daily), chosen_days).select(PAIR_COLUMNS)
 
 
-def pair_with_prices_of(daily: DataFrame, focus_product: str, products: Sequence[str]) -> DataFrame:
-    """Each selling day of one product, once for each of the given products sold that day."""
-    code = F.col("prod_id")
-    return _pair_by_day(daily.where(code == focus_product), daily.where(code.isin(*products)))
+def _own_side(daily: DataFrame) -> DataFrame:
+    return daily.select(*DAY_KEY, "day_week", "qty_order", "price")
 
 
-def _pair_by_day(focus_days: DataFrame, other_days: DataFrame) -> DataFrame:
-    focus = F.struct("prod_id", "day_week", "qty_order", "price").alias("focus")
-    return join_by_day(other_days, focus_days.select("date_order", focus)).select(
-        "focus.prod_id",
-        "date_order",
-        F.col("prod_id").alias("other_prod_id"),
-        "focus.day_week",
-        "focus.qty_order",
-        "focus.price",
-        F.col("price").alias("other_price"),
+def _other_side(daily: DataFrame) -> DataFrame:
+    return daily.select(
+        "date_order", F.col("prod_id").alias("other_prod_id"), F.col("price").alias("other_price")
     )

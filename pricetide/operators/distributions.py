@@ -18,6 +18,9 @@ from pricetide.schemas import DAY_KEY, IMMEDIATE, OFFER_KEY, PAIR_KEY
 QUARTILES = {"q1": 0.25, "median_price": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
+# In bandwidths. Further out, a Gaussian kernel is below 1e-13 of its peak.
+KERNEL_REACH = 8
+
 # Quantile sketches are off by at most 1/400 of the ranks; distinct-count sketches are exact up
 # to 2**14 values and have a standard error below 1% beyond.
 QUANTILE_ACCURACY = 400
@@ -52,46 +55,27 @@ def outliers(offers: DataFrame) -> DataFrame:
 def densities(offers: DataFrame, grid_size: int = 512) -> DataFrame:
     """The Gaussian kernel density of each competitor's offers, over the product's price range.
 
-    Competitors hold a price for weeks, so each distinct price is weighted by its days. That is
-    exact, and far cheaper than one kernel per offer.
+    Competitors hold a price for weeks, so there is one kernel per distinct price, weighted by its
+    days. A kernel adds to the grid points within its reach. That of the lowest price adds to all
+    of them, so that no curve has gaps.
     """
-    price, days, bandwidth = F.col("competitor_price"), F.col("days"), F.col("bandwidth")
-    product = Window.partitionBy("prod_id")
-    curves = (
-        spread(offers, "prod_id")
-        .groupBy(*PAIR_KEY, price)
-        .agg(F.count("*").alias("days"))
-        .groupBy(PAIR_KEY)
-        .agg(
-            F.sort_array(F.collect_list(F.struct(price.alias("price"), days))).alias("levels"),
-            F.sum(days).alias("n"),
-            (F.sum(price * days) / F.sum(days)).alias("mean"),
-            F.percentile(price, [0.25, 0.75], days).alias("hinges"),
-            F.min(price).alias("low"),
-            F.max(price).alias("high"),
-        )
-        .select(
-            *PAIR_KEY,
-            "levels",
-            "n",
-            _bandwidth().alias("bandwidth"),
-            F.min("low").over(product).alias("low"),
-            F.max("high").over(product).alias("high"),
-        )
-        .where(F.col("n") >= 2)
-    )
+    price, bandwidth = F.col("competitor_price"), F.col("bandwidth")
+    low, high, last = F.col("grid_low"), F.col("grid_high"), grid_size - 1
 
-    def add_kernel(mass: Column, level: Column) -> Column:
-        distance = (F.col("grid_price") - level["price"]) / bandwidth
-        return mass + level["days"] * F.exp(-0.5 * distance * distance)
+    def place_of(at: Column) -> Column:
+        return F.try_divide(F.greatest(F.least(at, high), low) - low, high - low) * last
 
-    mass = F.aggregate("levels", F.lit(0.0), add_kernel)
-    grid_price = grid_point(F.col("low"), F.col("high"), F.col("grid_no"), grid_size)
+    reach = KERNEL_REACH * bandwidth
+    within_reach = F.sequence(F.floor(place_of(price - reach)), F.ceil(place_of(price + reach)))
+    places = F.when(F.col("is_lowest"), F.sequence(F.lit(0), F.lit(last))).otherwise(within_reach)
+    distance = (F.col("grid_price") - price) / bandwidth
+    height = F.col("share") * F.exp(-0.5 * distance * distance)
     return (
-        curves.withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1))))
-        .withColumn("grid_price", grid_price)
-        .withColumn("density", mass / (F.col("n") * bandwidth * math.sqrt(2 * math.pi)))
-        .select(*PAIR_KEY, "grid_no", "grid_price", "bandwidth", "density")
+        _kernels(spread(offers, "prod_id"))
+        .withColumn("grid_no", F.explode(places.cast("array<int>")))
+        .withColumn("grid_price", grid_point(low, high, F.col("grid_no"), grid_size))
+        .groupBy(*PAIR_KEY, "grid_no", "grid_price", "bandwidth")
+        .agg((F.sum(height) / (bandwidth * math.sqrt(2 * math.pi))).alias("density"))
     )
 
 
@@ -141,18 +125,36 @@ def _with_outlier_side(offers: DataFrame) -> DataFrame:
     )
 
 
+def _kernels(offers: DataFrame) -> DataFrame:
+    """One row per distinct price of each product and competitor with two or more offers."""
+    price, days, n = F.col("competitor_price"), F.col("days"), F.col("n")
+    pair, product = Window.partitionBy(PAIR_KEY), Window.partitionBy("prod_id")
+    return (
+        offers.groupBy(*PAIR_KEY, price)
+        .agg(F.count("*").alias("days"))
+        .withColumns(
+            {
+                "n": F.sum(days).over(pair),
+                "mean": F.sum(price * days).over(pair) / F.sum(days).over(pair),
+                "hinges": F.percentile(price, [0.25, 0.75], days).over(pair),
+                "is_lowest": price == F.min(price).over(pair),
+                "grid_low": F.min(price).over(product),
+                "grid_high": F.max(price).over(product),
+            }
+        )
+        .where(n >= 2)
+        .withColumn("variance", F.sum(days * (price - F.col("mean")) ** 2).over(pair) / (n - 1))
+        .withColumns({"share": days / n, "bandwidth": _bandwidth()})
+    )
+
+
 def _bandwidth() -> Column:
     """Silverman's rule of thumb, falling back to coarser measures where prices hardly vary."""
-    n, low = F.col("n"), F.col("low")
-    squares = F.aggregate(
-        "levels",
-        F.lit(0.0),
-        lambda so_far, level: so_far + level["days"] * (level["price"] - F.col("mean")) ** 2,
-    )
-    deviation = F.sqrt(F.try_divide(squares, n - 1))
+    price, n, deviation = F.col("competitor_price"), F.col("n"), F.sqrt("variance")
     iqr = F.col("hinges")[1] - F.col("hinges")[0]
+    only_price = F.col("days") == n
     scale = (
-        F.when(low == F.col("high"), F.when(low == 0, 1.0).otherwise(F.abs(low)))
+        F.when(only_price, F.when(price == 0, 1.0).otherwise(F.abs(price)))
         .when(iqr < TOLERANCE, deviation)
         .otherwise(F.least(deviation, iqr / 1.34))
     )

@@ -48,23 +48,33 @@ def is_training() -> Column:
     return F.col("split_set") == "train"
 
 
-def earlier_quantity(steps: int) -> Column:
-    """The quantity ``steps`` selling days ago, or on the first day if the series is shorter."""
+def earlier_quantity(steps: int, backfill: bool = True) -> Column:
+    """The quantity ``steps`` selling days ago.
+
+    Where the series is shorter, ``backfill`` takes its first quantity, which on the first day is
+    the target itself. Without it the value is null, and that day is no model row.
+    """
     by_date = Window.partitionBy("prod_id").orderBy("date_order")
-    return F.first("qty_order").over(by_date.rowsBetween(-steps, Window.currentRow))
+    if backfill:
+        return F.first("qty_order").over(by_date.rowsBetween(-steps, Window.currentRow))
+    return F.lag("qty_order", steps).over(by_date)
 
 
-def add_lags(daily: DataFrame) -> DataFrame:
+def add_lags(daily: DataFrame, backfill: bool = True) -> DataFrame:
     """Add the quantities of the previous three selling days, and the sum of the older two."""
-    lags = {f"qty_lag_{steps}": earlier_quantity(steps) for steps in (1, 2, 3)}
+    lags = {f"qty_lag_{steps}": earlier_quantity(steps, backfill) for steps in (1, 2, 3)}
     older_two = sum_present(["qty_lag_2", "qty_lag_3"])
     return daily.withColumns(lags).withColumn("cumsum_lag_3", older_two)
 
 
-def prepare_features(master: DataFrame) -> DataFrame:
-    """Replace weekday and month by their codes, and add the previous selling day's quantity."""
+def prepare_features(master: DataFrame, backfill: bool = True) -> DataFrame:
+    """Replace weekday and month by their codes, and add the previous selling day's quantity.
+
+    A code is the value's rank, from 0, among those that occur for the product: weekdays in
+    alphabetical order and months by number.
+    """
     codes = {name: _rank_in_product(place) for name, place in _calendar_places().items()}
-    return master.withColumn("qty_lag_1", earlier_quantity(1)).withColumns(codes)
+    return master.withColumn("qty_lag_1", earlier_quantity(1, backfill)).withColumns(codes)
 
 
 def prepare_extended_features(master: DataFrame) -> DataFrame:
@@ -142,7 +152,7 @@ def split_rows(features: DataFrame, split: Split = Split()) -> DataFrame:
     ticket = F.md5(F.concat_ws("|", *DAY_KEY, F.lit(split.seed)))
     drawn = Window.partitionBy("prod_id").orderBy("ticket", "date_order")
     whole = drawn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_train = F.round(F.count("*").over(whole) * split.fraction).cast("long")
+    n_train = F.floor(F.count("*").over(whole) * split.fraction + 0.5)
     split_set = F.when(F.col("split_rank") <= F.col("n_train"), "train").otherwise("test")
     return (
         model_rows(features, split.offer_columns)

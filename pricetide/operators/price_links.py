@@ -19,6 +19,7 @@ from pricetide.runtime import materialize, spread
 
 BLOCK_SIZE = 8000
 CHUNK_SIZE = 128
+TILES_PER_CORE = 6
 
 # A variance below this share of its sum of squares has lost too many digits to be trusted.
 CANCELLATION_LIMIT = 1e-5
@@ -36,10 +37,8 @@ def strongest_price_links(
     neither is flat. Correlations that agree to six decimals are ranked by product code.
     """
     series = materialize(_pack_series(daily, min_days))
-    blocks = max(
-        math.ceil(series.count() / block_size),
-        math.ceil(math.sqrt(daily.sparkSession.sparkContext.defaultParallelism)),
-    )
+    fewest_tiles = TILES_PER_CORE * daily.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(series.count() / block_size, math.sqrt(fewest_tiles)))
 
     def tiles(measure: str, own_block: str, other_block: str):
         dealt = series.where(f"{measure}_usable").select(
@@ -149,16 +148,18 @@ def _correlate(left: _Block, right: _Block, min_days: int) -> tuple[np.ndarray,
     for row in np.flatnonzero(doubtful.any(axis=1)):
         partners = np.flatnonzero(doubtful[row])
         shared = left.present[row] * right.present[partners] > 0
-        correlations[row, partners] = _correlate_directly(
-            np.where(shared, left.values[row], np.nan),
-            np.where(shared, right.values[partners], np.nan),
-        )
+        sides = np.stack(np.broadcast_arrays(left.values[row], right.values[partners]))
+        correlations[row, partners] = _correlate_directly(sides, shared)
     return days, np.clip(correlations, -1, 1)
 
 
-def _correlate_directly(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Row-by-row correlation of two matrices with NaN in the same places; NaN for flat rows."""
-    ranges = [np.nanmax(side, axis=1) - np.nanmin(side, axis=1) for side in (x, y)]
-    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (x, y))
-    scale = np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
-    return (x * y).sum(axis=1) / np.where(np.minimum(*ranges) > TOLERANCE, scale, np.nan)
+def _correlate_directly(sides: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Correlate two stacked matrices row by row on the ``shared`` cells; NaN for flat rows."""
+    highest = sides.max(axis=2, where=shared, initial=-np.inf)
+    lowest = sides.min(axis=2, where=shared, initial=np.inf)
+    moving = (highest - lowest > TOLERANCE).all(axis=0)
+    sides, shared = sides[:, moving], shared[moving]
+    x, y = (sides - sides.mean(axis=2, where=shared, keepdims=True)) * shared
+    correlations = np.full(len(moving), np.nan)
+    correlations[moving] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+    return correlations

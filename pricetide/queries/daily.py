@@ -26,17 +26,16 @@ def competitor_prices_wide(spark: SparkSession, folder: str) -> DataFrame:
     return offers.offers_wide(offers.immediate(Shop(spark, folder).scrapes()))
 
 
-def competitor_prices_wide_open(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sales with a column for every competitor found, and each product's own column list."""
-    shop = Shop(spark, folder)
-    return offers.attach_all_offers(shop.daily(), shop.offers())
-
+def competitor_prices_wide_open(
+    spark: SparkSession, folder: str, product: str | None = None
+) -> DataFrame:
+    """Daily sales with a column for every competitor found, and each product's own column list.
 
-def product_wide_table(spark: SparkSession, folder: str, product: str = FOCUS_PRODUCT) -> DataFrame:
-    """One product's daily sales with a column for each competitor that offers it, and no other."""
-    shop, chosen = Shop(spark, folder), F.col("prod_id") == product
-    wide = offers.attach_all_offers(shop.daily().where(chosen), shop.offers().where(chosen))
-    return wide.drop("product_columns")
+    Naming a ``product`` gives that product's own table, without the columns that are empty for it.
+    """
+    shop = Shop(spark, folder)
+    chosen = F.lit(True) if product is None else F.col("prod_id") == product
+    return offers.attach_all_offers(shop.daily().where(chosen), shop.offers().where(chosen))
 
 
 def master_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,8 +110,7 @@ _SAME_DAY_PAIRS = f"""
 
 CROSS_PRODUCT_PRICES = f"{_SAME_DAY_PAIRS} WHERE own.prod_id IN (SELECT prod_id FROM product_list)"
 
-CROSS_PRODUCT_PAIRS = f"""
-    {_SAME_DAY_PAIRS} WHERE own.prod_id = 'P1' AND other.prod_id IN ('P6', 'P9')"""
+CROSS_PRODUCT_PAIRS = f"{_SAME_DAY_PAIRS} WHERE other.prod_id IN ('P6', 'P9')"
 
 CROSS_PRODUCT_WIDE = f"""
     WITH daily AS ({SALES_AGG})

@@ -7,9 +7,12 @@ can commit its progress together with its data.
 """
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from pyspark.sql.types import StructType
 from pricetide.sources.filesystem import Folder
 
 COMMITS = "_commits"
+FOLDERS_BEFORE_COMPACTION = 128
 PATCHES_BEFORE_COMPACTION = 16
 PATCH_SHARE_BEFORE_REWRITE = 0.25
 
@@ -48,7 +52,7 @@ class _Table:
 
 
 class TableStore:
-    """Named tables in one folder, for one writer at a time and any number of readers.
+    """Named tables in one folder, for one writing process at a time and any number of readers.
 
     A store object removes only files that it wrote itself, ``grace_seconds`` after they were
     superseded, so that readers can finish. ``unused_folders`` lists what earlier runs left.
@@ -58,7 +62,8 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self._grace_seconds = grace_seconds
-        self._in_transaction = False
+        self._turn = threading.Lock()
+        self._in_transaction = ContextVar("in_transaction", default=False)
         self._load()
 
     def names(self) -> list[str]:
@@ -142,13 +147,14 @@ class TableStore:
 
         ``target`` names each row's table, and ``columns`` lists the columns of each table.
         """
+
+        def only_where_needed(column: str) -> Column:
+            tables = [name for name in columns if column in columns[name]]
+            return F.when(target.isin(tables), F.col(column)).alias(column)
+
+        all_columns = dict.fromkeys(chain.from_iterable(columns.values()))
+        routed = rows.select(*map(only_where_needed, all_columns), target.alias("table"))
         with self.transaction():
-            own_values = [
-                F.when(target.isin([t for t in columns if name in columns[t]]), F.col(name))
-                .alias(name)
-                for name in dict.fromkeys(name for names in columns.values() for name in names)
-            ]
-            routed = rows.select(*own_values, target.alias("table"))
             written = self._write(next(iter(columns)), routed, partition_by="table")
             for name, names in columns.items():
                 part = f"{written}/table={name}"
@@ -175,37 +181,53 @@ class TableStore:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all writes of the block in one commit, or none of them if it fails."""
-        if self._in_transaction:
+        """Publish all writes of the block in one commit, or none of them if it fails.
+
+        Actions that the block passes to ``run_concurrently`` are part of it. Other threads,
+        such as a second stream on this store, wait for their turn.
+        """
+        if self._in_transaction.get():
             yield
             return
-        before = self._in_use()
-        self._in_transaction = True
-        try:
-            yield
-            self._commit()
-        except BaseException:
-            self._load()
-            raise
-        finally:
-            self._in_transaction = False
-        self.folder.remove_created(before | self._in_use(), self._grace_seconds)
+        with self._turn:
+            before, token = self._in_use(), self._in_transaction.set(True)
+            try:
+                yield
+                self._commit()
+            except BaseException:
+                self._load()
+                raise
+            finally:
+                self._in_transaction.reset(token)
+            self.folder.remove_created(before | self._in_use(), self._grace_seconds)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that no current table needs, for a retention job to expire."""
         found = {f"{name}/{part}" for name in self._tables for part in self.folder.names_in(name)}
         return sorted(self.folder.path_of(name) for name in found - self._in_use())
 
-    def _write(self, name, rows, file_format="parquet", partition_by=None) -> str:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+    ) -> str:
         written = self.folder.reserve(name)
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
         writer.save(self.folder.path_of(written), partitionBy=partition_by)
         return written
 
     def _attach(self, name: str, schema: StructType, folder: str, keep_rows: bool) -> None:
+        """Make a folder part of a table. Once there are many, the smaller half become one."""
         empty = _Table(schema.jsonValue())
         table = self._tables.get(name, empty) if keep_rows else empty
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        folders = [*table.folders, folder]
+        if len(folders) > FOLDERS_BEFORE_COMPACTION:
+            folders.sort(key=self.folder.size_of)
+            half = len(folders) // 2
+            folders[:half] = [self._write(name, self._scan(table, folders[:half]))]
+        self._tables[name] = replace(table, folders=folders)
 
     def _scan(self, table: _Table, folders: list[str], **extra_columns: str) -> DataFrame:
         schema = StructType.fromJson(table.schema)

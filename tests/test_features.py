@@ -33,6 +33,8 @@ def test_lags_count_selling_days_and_start_from_the_first_quantity(make_shop):
         (None, 5.0, 5.0, 10.0),
         (7.0, None, 5.0, 5.0),
     ]
+    unfilled = features.prepare_features(shop.master(), backfill=False)
+    assert [lag for _, lag in rows_of(unfilled, *columns[:2])] == [None, 5.0, None, 7.0]
 
 
 def test_gaps_take_the_mean_but_a_competitor_that_never_offers_stays_null(spark):

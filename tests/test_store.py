@@ -1,8 +1,10 @@
+import threading
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.runtime import run_concurrently
 from pricetide.sources import store as store_module
 from pricetide.sources.store import TableStore
 from tests.comparison import rows_of
@@ -55,6 +57,26 @@ def test_upserts_and_deletes_survive_compaction(spark, store, monkeypatch, size)
     assert rows_of(reopen(store).read("numbers")) == sorted(expected.items())
 
 
+def test_many_appends_are_merged_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_BEFORE_COMPACTION", 3)
+    for start in range(7):
+        store.append("numbers", numbers(spark, start, start + 1))
+    stored = reopen(store).read("numbers")
+    assert rows_of(stored) == [(number, 0) for number in range(7)]
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 3
+
+
+def test_another_thread_does_not_share_the_fate_of_an_open_transaction(spark, store):
+    other = threading.Thread(target=store.set_note, args=("other", 1))
+    with pytest.raises(Stopped), store.transaction():
+        run_concurrently(spark, [lambda: store.set_note("helper", 1)])
+        other.start()
+        other.join(timeout=0.5)
+        raise Stopped
+    other.join()
+    assert (reopen(store).note("helper"), reopen(store).note("other")) == (None, 1)
+
+
 def test_routing_fills_each_table_with_its_own_rows_and_columns(spark, store):
     target = F.when(F.col("id") % 2 == 0, "even").otherwise("odd")
     columns = {"even": ["id"], "odd": ["value", "id"], "neither": ["id"]}

@@ -5,7 +5,7 @@ import pytest
 from pricetide.operators.joins import join_lookup
 from pricetide.operators.offers import attach_all_offers
 from pricetide.operators.reshape import column_names
-from pricetide.queries.daily import product_wide_table
+from pricetide.queries.daily import competitor_prices_wide_open
 from pricetide.schemas import DAY_KEY
 from tests.comparison import assert_same_rows, rows_of
 
@@ -39,8 +39,8 @@ def test_the_open_wide_table_holds_every_offer_of_a_selling_day(awkward_shop, ma
 
 
 def test_a_products_own_table_has_no_column_for_a_competitor_without_offers(spark, awkward_shop):
-    with_c4 = competitors_of(product_wide_table(spark, awkward_shop.folder, "P2"))
-    without = competitors_of(product_wide_table(spark, awkward_shop.folder, "P1"))
+    with_c4 = competitors_of(competitor_prices_wide_open(spark, awkward_shop.folder, "P2"))
+    without = competitors_of(competitor_prices_wide_open(spark, awkward_shop.folder, "P1"))
     assert set(with_c4.values()) - set(without.values()) == {"C4"}
 
 
