@@ -11,6 +11,7 @@ from pricetide.operators.records import date_sales, date_scrapes, with_extractio
 from pricetide.operators.reshape import stack
 from pricetide.schemas import DAY_KEY, DEFERRED, IMMEDIATE, OFFER_KEY
 from pricetide.sources.csv_files import PRICE_FILES, SALES_FILES, read_records
+from pricetide.sources.filesystem import Folder
 from pricetide.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -44,12 +45,7 @@ def load_warehouse(
     ``comp_prices`` and ``sales_agg`` are replaced, and so are ``sales_rejected`` and
     ``comp_prices_rejected``, which keep the lines that could not be loaded and the reason.
     """
-    at_location = " LOCATION :location" if location else ""
-    spark.sql(
-        f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema){at_location}",
-        args={"schema": schema, "location": location},
-    )
-    store = TableStore(spark, spark.catalog.getDatabase(schema).locationUri)
+    store = TableStore(spark, _ensure_schema(spark, schema, location))
     with store.transaction():
         store_files(store, sales_folder, prices_folder)
         store_daily_sales(store, store.read(SALES))
@@ -113,6 +109,17 @@ def store_by_pay_type(store: TableStore, scrapes: DataFrame) -> DataFrame:
     return stack(map(store.read, tables))
 
 
+def _ensure_schema(spark: SparkSession, schema: str, location: str | None) -> str:
+    """Create the schema if it is missing, and return its folder."""
+    statement, values = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema}
+    if location:
+        # The catalog would take a relative path to lie inside Spark's own warehouse folder.
+        statement += " LOCATION :location"
+        values["location"] = Folder(spark, location).path
+    spark.sql(statement, values)
+    return spark.catalog.getDatabase(schema).locationUri
+
+
 def _store_dated(store: TableStore, name: str, dated: DataFrame) -> DatedTable:
     counts = Observation()
     undated = F.count_if(F.col("date_order").isNull()).alias("undated_rows")

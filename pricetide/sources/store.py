@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from pricetide.sources.filesystem import Folder
 
 COMMITS = "_commits"
+ROUTED = "routed"
 FOLDERS_BEFORE_COMPACTION = 128
 PATCHES_BEFORE_COMPACTION = 16
 PATCH_SHARE_BEFORE_REWRITE = 0.25
@@ -155,7 +156,7 @@ class TableStore:
         all_columns = dict.fromkeys(chain.from_iterable(columns.values()))
         routed = rows.select(*map(only_where_needed, all_columns), target.alias("table"))
         with self.transaction():
-            written = self._write(next(iter(columns)), routed, partition_by="table")
+            written = self._write(ROUTED, routed, partition_by="table")
             for name, names in columns.items():
                 part = f"{written}/table={name}"
                 self.folder.ensure(part)
@@ -203,7 +204,8 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """List the data folders that no current table needs, for a retention job to expire."""
-        found = {f"{name}/{part}" for name in self._tables for part in self.folder.names_in(name)}
+        parents = [ROUTED, *self._tables]
+        found = {f"{parent}/{name}" for parent in parents for name in self.folder.names_in(parent)}
         return sorted(self.folder.path_of(name) for name in found - self._in_use())
 
     def _write(
