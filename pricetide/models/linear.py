@@ -79,16 +79,13 @@ def fit_multiple(
     def training_sum(term: Column) -> Column:
         return F.sum(F.when(is_training(), term)).over(product)
 
+    gram = [[training_sum(left * right) for right in x] for left in x]
     summed = (
         rows.where(F.col("n_train") >= min_training_rows)
         .withColumn("features", F.array(*features.values()))
-        .withColumn("diagonal", prod(training_sum(value * value) for value in x))
-    )
-    solved = solve_normal_equations(
-        summed,
-        gram=[[training_sum(left * right) for right in x] for left in x],
-        moments=[training_sum(value * F.col(TARGET)) for value in x],
+        .withColumn("diagonal", prod(row[place] for place, row in enumerate(gram)))
     )
+    solved = solve_normal_equations(summed, gram, [training_sum(v * F.col(TARGET)) for v in x])
     independent = F.col("determinant") > COLLINEARITY_LIMIT * F.col("diagonal")
     weights = [F.when(independent, F.col("solution")[place]) for place in range(len(x))]
     error = F.col(TARGET) - total(weight * value for weight, value in zip(weights, x))

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ def _ensure_schema(spark: SparkSession, schema: str, location: str | None) -> st
         statement += " LOCATION :location"
         values["location"] = Folder(spark, location).path
     spark.sql(statement, values)
-    return spark.catalog.getDatabase(schema).locationUri
+    return unquote(spark.catalog.getDatabase(schema).locationUri)
 
 
 def _store_dated(store: TableStore, name: str, dated: DataFrame) -> DatedTable:

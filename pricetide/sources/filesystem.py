@@ -50,14 +50,16 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a new file that appears whole or not at all."""
+        if self._files.exists(self._at(name)):
+            raise FileExistsError(self.path_of(name))
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._at(name)) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(self.path_of(name))
+        if not self._files.rename(draft, self._at(name)):
+            raise OSError(f"could not publish {self.path_of(name)}")
         self._last_needed[name] = time.monotonic()
 
     def remove_created(self, keep: set[str], grace_seconds: float) -> None:

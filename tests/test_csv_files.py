@@ -1,7 +1,13 @@
 """The lines in this module are made up for the tests, and most are corrupted on purpose."""
 
+import csv
+import io
+import random
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from pricetide.functions.csv_fields import field_text, split_fields
 from pricetide.plans import deliveries
 from pricetide.sources.csv_files import (
     SALES_FILES,
@@ -30,6 +36,19 @@ def test_fields_are_unquoted_trimmed_and_typed(spark):
     ]
 
 
+def test_any_line_that_pythons_csv_writer_makes_is_read_back(spark):
+    rng, buffer = random.Random(5), io.StringIO()
+    records = [
+        ["".join(rng.choices('a,"\\ \t灯', k=rng.randrange(6))) for _ in range(rng.randint(1, 4))]
+        for _ in range(1000)
+    ]
+    for record in records:
+        csv.writer(buffer, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
+    lines = spark.createDataFrame(buffer.getvalue().splitlines(), "string")
+    parsed = lines.select(F.transform(split_fields(F.col("value")), field_text)).collect()
+    assert [row[0] for row in parsed] == [[text.strip(" ") for text in row] for row in records]
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     reasons = {
         'P1,2024-01-02,1,"2': "fields",

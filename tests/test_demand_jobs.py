@@ -12,6 +12,7 @@ from pricetide.plans import demand, warehouse
 from pricetide.plans.stages import has_unfinished_run, run_stages
 from pricetide.queries.linear import linear_metrics
 from pricetide.queries.shop import open_store
+from pricetide.sources.product_files import export_product_file, read_product_files
 from pricetide.sources.results import read_results, result_schema
 from tests.comparison import assert_same_rows, rows_of
 from tests.interruptions import Stopped, reopen, stop_at_commit
@@ -32,6 +33,26 @@ def test_results_are_csv_files_that_can_be_fetched_by_product(awkward_shop, stor
         read_results(store, "GBR")
 
 
+def test_product_files_drop_empty_columns_and_read_back_whole(spark, awkward_shop, store, tmp_path):
+    folder, products = tmp_path / "files", ["P1", "free", 'P"7,x', "P\\8/=%", "箱灯"]
+    demand.run_linear(store, awkward_shop.features())
+    for product in products:
+        export_product_file(store, "MLR", product, str(folder))
+    assert ",c3,c5," in (folder / "P1_MLR.csv").read_text()
+    expected = read_results(store).where(F.col("prod_id").isin(products))
+    assert_same_rows(read_product_files(spark, str(folder)), expected, tolerance=0)
+    with pytest.raises(FileExistsError):
+        export_product_file(store, "MLR", "P1", str(folder))
+
+
+def test_product_files_of_other_tools_are_read_by_their_headers(spark, tmp_path):
+    (tmp_path / "P_7_GBR.csv").write_text("Y_pred,month,C2,prod_id\n2.5,3.0,,P_7\n\n")
+    results = read_product_files(spark, str(tmp_path))
+    assert rows_of(results, "prod_id", "model", "month", "c2", "y_pred") == [
+        ("P_7", "GBR", 3, None, 2.5)
+    ]
+
+
 def test_a_rerun_replaces_the_earlier_results_and_report(awkward_shop, store):
     demand.run_linear(store, awkward_shop.features())
     demand.run_linear(reopen(store), awkward_shop.features().where("prod_id = 'P1'"), Split(0.5))

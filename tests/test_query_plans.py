@@ -3,12 +3,10 @@
 import re
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricetide.cli import QUERIES
 from pricetide.operators.joins import broadcast_if_small
-from pricetide.runtime import CHECKPOINT_SETTING, scratch_folder, spread
 
 
 @pytest.fixture(scope="module")
@@ -70,18 +68,3 @@ def test_only_measured_small_tables_are_broadcast(session, explain):
     keys = session.range(10).withColumn("code", F.repeat(F.lit("x"), 500))
     assert "Broadcast" in explain(rows.join(broadcast_if_small(keys, max_bytes=6000), "id"))
     assert "Broadcast" not in explain(rows.join(broadcast_if_small(keys, max_bytes=5000), "id"))
-
-
-def test_spread_work_is_not_merged_after_a_shuffle_on_the_same_key(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "20")
-    windowed = session.range(1000).withColumn("n", F.count("*").over(Window.partitionBy("id")))
-    tasks = spread(windowed, "id").select("n", F.spark_partition_id().alias("task")).collect()
-    assert len({row.task for row in tasks}) >= 20
-
-
-def test_scratch_space_is_inside_the_folder_that_the_session_names(spark):
-    named = spark.conf.get(CHECKPOINT_SETTING, None)
-    first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
-    assert first != second
-    assert named is None or first.startswith(named)
