@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.calendar import month_start
-from pricetide.functions.numeric import total
 from pricetide.models.metrics import error_aggregates
 from pricetide.operators.features import TARGET, is_training
-from pricetide.operators.least_squares import solve_normal_equations
+from pricetide.operators.least_squares import fitted_value, solve_normal_equations
 
 # Features are collinear if their Gram determinant is at most this share of its diagonal's product.
 COLLINEARITY_LIMIT = 1e-8
@@ -79,19 +78,25 @@ def fit_multiple(
     def training_sum(term: Column) -> Column:
         return F.sum(F.when(is_training(), term)).over(product)
 
-    gram = [[training_sum(left * right) for right in x] for left in x]
+    gram = F.array(*[F.array(*[training_sum(left * right) for right in x]) for left in x])
+    moments = F.array(*[training_sum(value * F.col(TARGET)) for value in x])
     summed = (
         rows.where(F.col("n_train") >= min_training_rows)
         .withColumn("features", F.array(*features.values()))
-        .withColumn("diagonal", prod(row[place] for place, row in enumerate(gram)))
+        .withColumns({"gram": gram, "moments": moments})
     )
-    solved = solve_normal_equations(summed, gram, [training_sum(v * F.col(TARGET)) for v in x])
-    independent = F.col("determinant") > COLLINEARITY_LIMIT * F.col("diagonal")
-    weights = [F.when(independent, F.col("solution")[place]) for place in range(len(x))]
-    error = F.col(TARGET) - total(weight * value for weight, value in zip(weights, x))
-    return solved.groupBy("prod_id", "n_train").agg(
-        *[F.first(weight).alias(f"coef_{name}") for name, weight in zip(features, weights)],
-        F.avg(F.when(~is_training(), error * error)).alias("test_mse"),
+    diagonal = prod(F.col("gram")[place][place] for place in range(len(x)))
+    independent = F.col("determinant") > COLLINEARITY_LIMIT * diagonal
+    error = F.col(TARGET) - fitted_value(x)
+    coefficients = [
+        F.first(F.col("solution")[place]).alias(f"coef_{name}")
+        for place, name in enumerate(features)
+    ]
+    return (
+        solve_normal_equations(summed, size=len(x))
+        .withColumn("solution", F.when(independent, F.col("solution")))
+        .groupBy("prod_id", "n_train")
+        .agg(*coefficients, F.avg(F.when(~is_training(), error * error)).alias("test_mse"))
     )
 
 

@@ -1,6 +1,6 @@
 """From the master table to the rows that models are fitted on.
 
-All steps are windows over one product's selling days, so a chain of them shares one shuffle.
+The steps are windows over one product's selling days, so a chain of them shares one shuffle.
 """
 
 from collections.abc import Sequence

@@ -1,41 +1,41 @@
 """Solving a small least-squares problem in every row, with column arithmetic alone."""
 
 from collections.abc import Sequence
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.numeric import total
 
-def solve_normal_equations(
-    rows: DataFrame, gram: Sequence[Sequence[Column]], moments: Sequence[Column]
-) -> DataFrame:
-    """Solve ``gram * solution = moments``, adding ``solution`` (an array) and ``determinant``.
 
-    A Gram matrix is positive semi-definite, so elimination needs no row swaps. Where it is
-    singular the determinant is zero up to rounding, or null, and the solution means nothing.
+def solve_normal_equations(rows: DataFrame, size: int) -> DataFrame:
+    """Solve ``gram * solution = moments`` in each row, adding ``solution`` and ``determinant``.
+
+    ``gram`` is an array of ``size`` arrays; ``moments`` and ``solution`` are arrays. A Gram matrix
+    is positive semi-definite, so elimination needs no row swaps. Where it is singular the
+    determinant is null or zero up to rounding, and the solution means nothing.
     """
-    size = len(moments)
     cell = [[f"_cell_{i}_{j}" for j in range(size + 1)] for i in range(size)]
     system = rows.withColumns(
-        {
-            cell[i][j]: value
-            for i in range(size)
-            for j, value in enumerate([*gram[i], moments[i]])
-        }
+        {cell[i][j]: F.col("gram")[i][j] for i in range(size) for j in range(size)}
+        | {cell[i][size]: F.col("moments")[i] for i in range(size)}
     )
     for pivot in range(size):
         step = {}
         for j in range(pivot + 1, size + 1):
             scaled = F.try_divide(cell[pivot][j], cell[pivot][pivot])
-            for i in range(size):
-                reduced = F.col(cell[i][j]) - F.col(cell[i][pivot]) * scaled
-                step[cell[i][j]] = scaled if i == pivot else reduced
+            step[cell[pivot][j]] = scaled
+            for row in cell[:pivot] + cell[pivot + 1 :]:
+                step[row[j]] = F.col(row[j]) - F.col(row[pivot]) * scaled
         system = system.withColumns(step)
-    determinant = F.lit(1.0)
-    for pivot in range(size):
-        determinant *= F.col(cell[pivot][pivot])
     return system.select(
         *rows.columns,
-        F.array(*[cell[i][size] for i in range(size)]).alias("solution"),
-        determinant.alias("determinant"),
+        F.array(*[row[size] for row in cell]).alias("solution"),
+        prod(F.col(cell[pivot][pivot]) for pivot in range(size)).alias("determinant"),
     )
+
+
+def fitted_value(terms: Sequence[Column]) -> Column:
+    """The sum of the terms, each weighted by its entry of ``solution``."""
+    return total(F.col("solution")[place] * term for place, term in enumerate(terms))

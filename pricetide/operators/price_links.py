@@ -33,7 +33,7 @@ def strongest_price_links(
 ) -> DataFrame:
     """Rank other products by the absolute correlation of their price with a product's quantity.
 
-    A pair is judged on the days that both series have, and needs ``min_days`` of them on which
+    A pair is scored on the days that both series have, and needs ``min_days`` of them on which
     neither is flat. Correlations that agree to six decimals are ranked by product code.
     """
     series = materialize(_pack_series(daily, min_days))

@@ -1,4 +1,4 @@
-"""Delivered CSV files: their declared layouts, and readers that judge every line on its own."""
+"""Delivered CSV files: their declared layouts, and readers that check every line on its own."""
 
 from dataclasses import dataclass
 from functools import reduce

@@ -30,6 +30,17 @@ def test_local_regression_is_weighted_least_squares_at_every_grid_price(spark):
         assert fit == pytest.approx(np.polyfit(v, y, 2, w=np.sqrt(weights))[-1], abs=1e-9)
 
 
+def test_local_regression_stays_accurate_between_far_apart_clusters_of_prices(spark):
+    x = np.repeat([100.0, 100.5, 119.0, 120.0, 121.0, 400.0], [14, 1, 1, 1, 30, 1])
+
+    def quadratic(price):
+        return 900 - 3 * price + price**2 / 8
+
+    curve = curves(spark, local_regression, P1=(x, quadratic(x)))["P1"].dropna()
+    assert len(curve) > 5
+    np.testing.assert_allclose(curve["fit"], quadratic(curve["grid_price"]), rtol=0, atol=1e-7)
+
+
 @pytest.mark.parametrize("smoother", [local_regression, splines.penalised_splines])
 def test_short_and_flat_series_get_no_curve(spark, smoother):
     y = np.arange(8.0)

@@ -15,7 +15,7 @@ def test_blocks_and_chunks_do_not_change_the_result(awkward_shop, monkeypatch):
     assert_same_rows(strongest_price_links(daily, block_size=4), whole)
 
 
-def test_pairs_are_judged_on_shared_days_and_ties_go_by_code(spark):
+def test_pairs_are_scored_on_shared_days_and_ties_go_by_code(spark):
     wave = np.arange(80) % 7.0
     unknown = np.full(80, np.nan)
     series = {
