@@ -13,8 +13,12 @@ from pricetide.llm.exact_dedup import find_exact_duplicates
 from pricetide.llm.minhash import Similarity
 from pricetide.llm.near_dedup import find_near_duplicates
 from pricetide.llm.packing import cut_pieces, pack
+from pricetide.llm.pii import replace_pii
 from pricetide.llm.quality import COUNTS, judge_quality, order_rules
 from pricetide.llm.token_counts import count_tokens
+from pricetide.llm.toxicity import fit_toxicity
+from pricetide.llm.warc import describe_payloads, read_warc, write_warc
+from pricetide.runtime import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +73,24 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under links of 85% similarity on three-word shingles."""
     return find_near_duplicates(read_corpus(spark, folder), Similarity(shingle_words=3, percent=85))
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its personal data replaced, and where the replacements stand."""
+    return replace_pii(read_corpus(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of the quarter marked ``held_out``."""
+    docs = read_corpus(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_toxicity(docs, read_corpus(spark, folder, "labels").where(~held_out))
+    scored = model.score(docs, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "log_ratio")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in the shared folder, and describe each record as it is read back."""
+    archives = scratch_folder(spark, "archives")
+    write_warc(read_corpus(spark, folder, "pages"), archives)
+    return describe_payloads(read_warc(spark, archives))
