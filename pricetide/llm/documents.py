@@ -29,12 +29,13 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, digest: Column) -> Data
     """The rows of ``docs``, with all their columns, that ``verdicts`` marks as kept.
 
     ``verdicts`` has doc_id, digest and kept for every row of ``docs``, and ``digest`` computes that
-    column from a document. Only ids that lose a row are joined to the texts, so the texts are not
-    shuffled while those ids are few. Where a kept row shares its id, or a null id, with a dropped
-    one, the digest tells them apart, and of rows alike in both one stays.
+    column from a document. Only ids that may lose a row are joined to the texts, so the texts are
+    not shuffled while those ids are few. Where rows share an id, or a null id, the digest tells
+    them apart, and of rows alike in both one stays.
     """
-    losing = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("losing_id")).distinct()
-    losing = broadcast_if_small(losing, MAX_BROADCAST_BYTES)
+    untouched = ((F.count("*") == 1) & F.every("kept")).alias("untouched")
+    ids = verdicts.groupBy(F.col("doc_id").alias("losing_id")).agg(untouched)
+    losing = broadcast_if_small(ids.where("NOT untouched").select("losing_id"), MAX_BROADCAST_BYTES)
     loses_a_row = F.col("doc_id").eqNullSafe(losing["losing_id"])
 
     spared = verdicts.where("kept").join(losing, loses_a_row, "left_semi")

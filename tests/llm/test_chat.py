@@ -96,8 +96,8 @@ def test_a_control_string_cannot_be_forged_across_parts(spark):
     parts = F.array(*(content_part("text", text=half) for half in halves))
     chats = format_chats(typed_turns(spark, ("assistant", parts)))
     text, spans = F.col("text"), F.col("loss_spans")
-    formatted, turns, trained = chats.select(text, parse_turns(text), text_under(text, spans)).first()
-    assert formatted.count("</s>") == formatted.count("[INST]") == 1
+    whole, turns, trained = chats.select(text, parse_turns(text), text_under(text, spans)).first()
+    assert whole.count("</s>") == whole.count("[INST]") == 1
     assert trained == turns[0].text == "".join(halves)
 
 

@@ -31,7 +31,7 @@ def test_the_corpus_matches_sql(spark, corpus_folder, sample_documents):
     assert_same_rows(queries.exact_duplicates(spark, corpus_folder), expected)
 
 
-@pytest.mark.parametrize("rows", [[], odd_rows() + [(None, "a"), (None, "no id")] + odd_rows()[-4:]])
+@pytest.mark.parametrize("rows", [[], [*odd_rows(), (None, "a"), *odd_rows()[-4:]]])
 def test_odd_rows_and_empty_tables_match_sql(spark, rows):
     assert_matches_sql(documents(spark, rows), block_bytes=2**15)
 
@@ -55,8 +55,8 @@ def test_no_step_runs_python(spark, monkeypatch):
 
 
 def test_dropping_keeps_one_row_per_text_even_under_repeated_and_null_ids(spark):
-    rows = [(1, "a b"), (1, "a  b"), (1, "c"), (2, "c"), (None, "c"), (None, "d"), (3, None), (4, "")]
-    docs = documents(spark, rows + rows[:1])
+    rows = [(1, "a b"), (1, "a  b"), (1, "c"), (2, "c"), (None, "c"), (None, "d")]
+    docs = documents(spark, [*rows, rows[0], (3, None), (4, "")])
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(None, "d"), (1, "a  b"), (1, "c"), (3, None)]

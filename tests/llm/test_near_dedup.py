@@ -95,8 +95,8 @@ def test_close_copies_only_meet_their_hub(spark, monkeypatch):
 
 def test_dropping_keeps_one_row_of_each_group_and_all_rows_without_words(spark):
     text, other = prose(5, 200), prose(6, 200)
-    rows = [(1, text), (1, text), (2, edited(text, 9)), (2, other), (None, text), (7, ""), (8, None)]
-    docs = documents(spark, rows)
+    rows = [(1, text), (1, text), (2, edited(text, 9)), (2, other), (None, text)]
+    docs = documents(spark, [*rows, (7, ""), (8, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(1, text), (2, other), (7, ""), (8, None)]

@@ -78,7 +78,8 @@ def test_configurations_beat_best_fit_where_that_is_at_its_worst():
 
 
 def test_odd_rows_are_cut_packed_and_assembled_whole(spark):
-    pieces = cut_pieces(documents(spark, odd_rows()), tokenizer_file(WORD_TOKENIZER), 1, capacity=64)
+    docs = documents(spark, odd_rows())
+    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), end_id=1, capacity=64)
     layout = pack(pieces, capacity=64)
     assert rows_of(layout, *pieces.columns) == expected_pieces(odd_rows(), 64)
     filled_lengths(layout, 64)

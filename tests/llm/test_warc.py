@@ -22,7 +22,7 @@ ODD_PAGES = [
     (9, "http://example.org/another", BIG),
     (20, None, SMALL),
     (21, "", SMALL),
-    (22, "http://example.org/a b\r\nWARC-Type: x/é", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (22, "http://example.org/a b\r\nWARC-Type: x/é", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n"),
     (None, None, prose(0, 60_000)),
 ]
 
