@@ -58,8 +58,9 @@ def fit_toxicity(
             .agg(F.max("toxic").cast("int").alias("toxic"))
             .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         )
+        sizes = dict(known.groupBy("toxic").count().collect())
         ordinary, toxic = (
-            known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
+            _draw(known.where(F.col("toxic") == label), sizes.get(label, 0), rows_per_class)
             for label in (0, 1)
         )
         examples = id_and_text(docs).join(F.broadcast(ordinary.union(toxic)), "doc_id")
@@ -69,13 +70,18 @@ def fit_toxicity(
         trial = fit_class_models(examples.where(~held_back), settings)
         outcomes = examples.where(held_back).withColumn("ratio", F.round(_log_ratio(trial), 4))
         histogram = np.array(outcomes.groupBy("ratio", "toxic").count().collect()).reshape(-1, 3)
-        sizes = dict(known.groupBy("toxic").count().collect())
         toxic_share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
         slope, intercept = _calibrate(*histogram.T, toxic_share)
         models = fit_class_models(examples, settings)
     return ToxicityModel(models, slope if len(sizes) == 2 else 0.0, intercept)
 
 
+def _draw(ids: DataFrame, size: int, at_most: int) -> DataFrame:
+    """The ids with the lowest hashes. Thinning them first keeps the final sort small."""
+    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return ids.where(ticket * size <= 2 * at_most).orderBy(ticket).limit(at_most)
+
+
 def _log_ratio(models: ClassModels) -> Column:
     return map_texts(models.log_ratios, "double", "text")
 
