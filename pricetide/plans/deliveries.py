@@ -18,6 +18,7 @@ from pricetide.sources.csv_files import Layout, parse_numbered_lines, rejected
 from pricetide.sources.store import TableStore
 
 QUARANTINE = "csv_quarantine"
+DELIVERY_KEY = ["file_id", "digest"]
 LINE_KEY = ["source_name", "file_id", "line_no"]
 
 Deliveries = Mapping[Layout, DataFrame]
@@ -41,6 +42,8 @@ def load_all_or_nothing(store: TableStore, deliveries: Deliveries) -> DataFrame:
     """Append the files without a bad record to ``sales_checked`` and ``comp_prices_checked``.
 
     Nothing of any other file is stored, and a file that was loaded before is not loaded again.
+    A file is known by its id and a digest of its lines, so new content under an old name is a new
+    delivery, and is added beside the earlier one.
     Returns each file's verdict, with the number of its rows now in the target table.
     """
     loads = [partial(_load_clean_files, store, *delivery) for delivery in deliveries.items()]
@@ -65,17 +68,19 @@ def _load_clean_files(store: TableStore, layout: Layout, lines: DataFrame) -> Da
             F.count_if(is_bad).alias("bad_count"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
             F.when(F.bool_or(is_bad), "refused").otherwise("loaded").alias("status"),
+            F.sum(F.xxhash64("line_no", "line").cast("decimal(20)")).alias("digest"),
         )
     )
 
-    clean_files = verdicts.where(F.col("status") == "loaded").select("file_id")
+    clean_files = verdicts.where(F.col("status") == "loaded").select(DELIVERY_KEY)
     store.create_missing({ledger: clean_files.schema})
-    new_files = store.append(ledger, clean_files.join(store.read(ledger), "file_id", "left_anti"))
+    unseen = store.append(ledger, clean_files.join(store.read(ledger), DELIVERY_KEY, "left_anti"))
     records = parsed.where("is_record").select("file_id", "line_no", *layout.dated_columns)
-    store.append(target, join_lookup(records, new_files, "file_id", "line_no", "left_semi"))
+    store.append(target, join_lookup(records, unseen, "file_id", spread_by="line_no"))
 
-    stored = store.read(target).groupBy("file_id").agg(F.count("*").alias("stored_count"))
-    return _with_source(verdicts.join(stored, "file_id", "left").fillna(0, "stored_count"), layout)
+    stored = store.read(target).groupBy(DELIVERY_KEY).agg(F.count("*").alias("stored_count"))
+    counted = verdicts.join(stored, DELIVERY_KEY, "left").fillna(0, "stored_count")
+    return _with_source(counted.drop("digest"), layout)
 
 
 def _with_source(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -1,9 +1,12 @@
 """Delivered CSV files: their declared layouts, and readers that check every line on its own."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +22,6 @@ from pricetide.schemas import RAW_SALES, RAW_SCRAPES
 
 CONVERTERS = {"double": to_decimal, "int": to_integer}
 
-# The CSV source splits large files and drops headers and blank lines, but hands over each line
-# whole, so that a rejected line can be kept as delivered. Should a line hold the NUL separator
-# after all, its full text arrives in the second column.
-LINE_SCHEMA = "line string, uncut_line string"
-LINE_OPTIONS = {
-    "header": True,
-    "sep": "\0\0",
-    "quote": "",
-    "columnNameOfCorruptRecord": "uncut_line",
-    "recursiveFileLookup": True,
-}
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -113,19 +104,22 @@ def rejected(records: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """Read a folder of CSV files with headers into parsed records, accepted or not."""
-    lines = spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS).csv(folder)
-    return _parse_file_lines(lines, layout)
+    """Read a folder of CSV files into parsed records, accepted or not.
+
+    Line 1 of a file is its header, whatever it holds. It and the empty or all-space lines are
+    skipped, and every other line is a record. Large files are read in splits.
+    """
+    return _parse_file_lines(spark.read.text(folder, recursiveFileLookup=True), layout)
 
 
 def stream_records(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like ``read_records``, as a stream that takes each file once when it lands."""
-    reader = spark.readStream.schema(LINE_SCHEMA).options(**LINE_OPTIONS)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _parse_file_lines(reader.csv(folder), layout)
+    return _parse_file_lines(reader.text(folder), layout)
 
 
 def load_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -166,9 +160,27 @@ def parse_numbered_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _parse_file_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    labelled = lines.select(
-        F.lit(layout.table).alias("target_table"),
-        "_metadata.file_path",
-        F.coalesce("uncut_line", "line").alias("line"),
+    placed = lines.select(
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line")
+    )
+    records = (
+        placed.mapInArrow(_without_first_lines, "file_path string, line string")
+        .where(~is_blank(F.col("line")))
+        .select(F.lit(layout.table).alias("target_table"), "file_path", "line")
     )
-    return parse_records(labelled, layout)
+    return parse_records(records, layout)
+
+
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line with which a task enters a split that starts at byte 0 of its file.
+
+    Spark's CSV source cannot do this: it takes the first line that is not blank for the header,
+    and drops lines of tabs unseen. A window could, but only with a shuffle and not in a stream.
+    """
+    previous = pa.array([""])
+    for batch in batches:
+        opened = pc.if_else(pc.equal(batch["file_block_start"], 0), batch["file_path"], "")
+        in_turn = pa.concat_arrays([previous.cast(opened.type), opened])
+        is_later = pc.or_(pc.equal(opened, ""), pc.equal(opened, in_turn[:-1]))
+        previous = in_turn[-1:]
+        yield batch.select(["file_path", "line"]).filter(is_later)

@@ -13,10 +13,12 @@ from pricetide.sources.csv_files import (
     SALES_FILES,
     accepted,
     load_csv,
+    parse_numbered_lines,
     parse_records,
     read_numbered_lines,
     read_records,
 )
+from pricetide.streaming.ingest import ingest_files
 from tests.comparison import assert_same_rows, rows_of
 from tests.interruptions import reopen
 from tests.made_up_shop import ODD_SALES_LINES
@@ -85,6 +87,41 @@ def test_a_file_cut_into_many_splits_keeps_its_lines_and_their_numbers(spark, tm
     assert loaded.count() == 2 * sum(map(bool, lines[1:]))
 
 
+def test_all_readers_skip_line_one_and_blank_lines_and_nothing_else(spark, store, tmp_path):
+    folder, good = tmp_path / "sales", "P1,2024-01-02,1,2"
+    files = {"a": ["", good, "\t", "  ", good], "b": ["\t", good], "c": [good], "d": [good, "x"]}
+    for name, lines in files.items():
+        (folder / name).mkdir(parents=True)
+        (folder / name / "sales.csv").write_text("\n".join(lines))
+    expected = [("\t", "fields"), *[(good, None)] * 3, ("x", "fields")]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    session.conf.set("spark.sql.files.maxPartitionNum", "1")
+    assert rows_of(read_records(session, str(folder), SALES_FILES), "line", "reason") == expected
+    numbered = parse_numbered_lines(read_numbered_lines(spark, str(folder)), SALES_FILES)
+    assert rows_of(numbered.where("is_record"), "line", "reason") == expected
+    assert numbered.count() == sum(map(len, files.values()))
+
+    (tmp_path / "prices").mkdir()
+    ingest_files(store, str(folder), str(tmp_path / "prices")).awaitTermination()
+    assert store.read("sales").count() == 3
+    assert rows_of(store.read("sales_rejected"), "line") == [("\t",), ("x",)]
+
+
+def test_a_new_delivery_under_an_old_name_is_loaded_too(spark, store, tmp_path):
+    def load(*products: str) -> list[tuple]:
+        file = tmp_path / "sales.csv"
+        file.write_text("\n".join(["header", *(f"{code},2024-01-02,1,2" for code in products)]))
+        lines = {SALES_FILES: read_numbered_lines(spark, str(file))}
+        verdicts = deliveries.load_all_or_nothing(store, lines)
+        return rows_of(verdicts, "status", "record_count", "stored_count")
+
+    assert load("P1") == [("loaded", 1, 1)]
+    assert load("P2", "P3") == load("P2", "P3") == [("loaded", 2, 2)]
+    assert rows_of(store.read("sales_checked"), "prod_id") == [("P1",), ("P2",), ("P3",)]
+
+
 def test_quarantining_again_repeats_no_line(awkward_shop, store):
     first = deliveries.quarantine_bad_lines(store, awkward_shop.deliveries())
     again = deliveries.quarantine_bad_lines(reopen(store), awkward_shop.deliveries())
