@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import varies
 
-MAX_STEPS = 200
 STEP_TOLERANCE = 1e-13
 
 
@@ -44,13 +43,14 @@ def _poisson_fit(log_ratio: np.ndarray, quantity: np.ndarray) -> tuple[float, fl
     """Find the slope at which expected and actual quantities give the same mean log price ratio.
 
     That mean rises with the slope, so the root is unique. Newton steps are kept inside the
-    bracket found so far and may at most about double the slope, so they cannot run away.
+    bracket found so far and may at most about double the slope, so they cannot run away. Every
+    step narrows the bracket, and only a converged fit is returned.
     """
     width = np.ptp(log_ratio)
     x = log_ratio / width
     target = np.average(x, weights=quantity)
     slope, low, high = 0.0, -np.inf, np.inf
-    for _ in range(MAX_STEPS):
+    while np.isfinite(slope):
         peak = (slope * x).max()
         weights = np.exp(slope * x - peak)
         mean = np.average(x, weights=weights)
@@ -59,6 +59,6 @@ def _poisson_fit(log_ratio: np.ndarray, quantity: np.ndarray) -> tuple[float, fl
         reach = 1 + abs(slope)
         step = (target - mean) / max(variance, abs(target - mean) / reach, np.finfo(float).tiny)
         if min(abs(step), high - low) <= STEP_TOLERANCE * reach:
-            break
+            return quantity.sum() / weights.sum() * np.exp(-peak), slope / width
         slope = slope + step if low < slope + step < high else (low + high) / 2
-    return quantity.sum() / weights.sum() * np.exp(-peak), slope / width
+    raise ArithmeticError("the elasticity fit does not converge")
