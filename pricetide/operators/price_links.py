@@ -1,30 +1,34 @@
 """For each product, the other products whose prices move most with its demand.
 
 An exact answer has to weigh every pair of products, but no pair needs to become a row. Series
-are dealt into blocks of bounded size; a task correlates one block of demand series with one
-block of price series by matrix products and returns only the best few partners per product.
-The arithmetic grows with the square of the catalogue, a task's memory does not.
+are dealt once into dense blocks of bounded size, and the price blocks are written to the shared
+folder. A task holds one block of demand series, streams the price blocks past it, correlates them
+by matrix products and keeps the best few partners per product. The arithmetic grows with the square
+of the catalogue; the shuffle grows with the catalogue, and a task's memory not at all.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import TOLERANCE, varies
-from pricetide.runtime import materialize, spread
+from pricetide.runtime import materialize, scratch_folder, spread
 
-BLOCK_SIZE = 8000
-CHUNK_SIZE = 128
-TILES_PER_CORE = 6
+BLOCK_SIZE = 4000
+CHUNK_SIZE = 256
 
 # A variance below this share of its sum of squares has lost too many digits to be trusted.
 CANCELLATION_LIMIT = 1e-5
+BLOCK_SCHEMA = "products array<string>, cells binary"
 LINK_SCHEMA = (
-    "prod_id string, other_prod_id string, day_count bigint, correlation double, strength double"
+    "prod_id string, other_prod_id string, pair_rank int, day_count bigint, correlation double"
 )
 
 
@@ -36,39 +40,61 @@ def strongest_price_links(
     A pair is scored on the days that both series have, and needs ``min_days`` of them on which
     neither is flat. Correlations that agree to six decimals are ranked by product code.
     """
-    series = materialize(_pack_series(daily, min_days))
-    fewest_tiles = TILES_PER_CORE * daily.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(series.count() / block_size, math.sqrt(fewest_tiles)))
-
-    def tiles(measure: str, own_block: str, other_block: str):
-        dealt = series.where(f"{measure}_usable").select(
-            "prod_id",
-            F.col("days.day").alias("days"),
-            F.col(f"days.{measure}").alias("measures"),
-            F.pmod(F.hash("prod_id"), F.lit(blocks)).alias(own_block),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(other_block),
-        )
-        return spread(dealt, "demand_block", "price_block").groupBy("demand_block", "price_block")
-
-    def best_in_tile(demand: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
-        if demand.empty or prices.empty:
-            return pd.DataFrame()
-        calendar = np.unique(np.concatenate([*demand["days"], *prices["days"]]))
-        price_block = _Block.of(prices.sort_values("prod_id"), calendar)
-        chunks = (demand.iloc[at : at + CHUNK_SIZE] for at in range(0, len(demand), CHUNK_SIZE))
-        return pd.concat(
-            _best_links(_Block.of(chunk, calendar), price_block, top, min_days) for chunk in chunks
-        )
-
-    strongest_first = Window.partitionBy("prod_id").orderBy(F.desc("strength"), "other_prod_id")
-    return (
-        tiles("qty_order", "demand_block", "price_block")
-        .cogroup(tiles("price", "price_block", "demand_block"))
-        .applyInPandas(best_in_tile, LINK_SCHEMA)
-        .withColumn("pair_rank", F.row_number().over(strongest_first))
-        .where(F.col("pair_rank") <= top)
-        .select("prod_id", "other_prod_id", "pair_rank", "day_count", "correlation")
+    spark, series = daily.sparkSession, materialize(_pack_series(daily, min_days))
+    days = series.select(F.explode("days.day").alias("day")).distinct()
+    calendar = np.sort(days.toArrow()["day"].to_numpy())
+    blocks = max(1, math.ceil(series.count() / block_size))
+
+    def as_block(prices: pd.DataFrame) -> pd.DataFrame:
+        prices = prices.sort_values("prod_id")
+        return pd.DataFrame([(prices["prod_id"].tolist(), _dense(prices, calendar).tobytes())])
+
+    folder = scratch_folder(spark, "price-blocks")
+    _deal(series, "price", blocks).applyInPandas(as_block, BLOCK_SCHEMA).write.parquet(folder)
+    files = spark.read.schema(BLOCK_SCHEMA).parquet(folder).inputFiles()
+
+    def best_partners(demand: pd.DataFrame) -> pd.DataFrame:
+        parts = (demand.iloc[at : at + CHUNK_SIZE] for at in range(0, len(demand), CHUNK_SIZE))
+        chunks = [_Block.of(part["prod_id"], _dense(part, calendar)) for part in parts]
+        best = pd.DataFrame()
+        for prices in _stream_blocks(files):
+            links = pd.concat([best, *(_best_links(own, prices, top, min_days) for own in chunks)])
+            links = links.sort_values(["strength", "other_prod_id"], ascending=[False, True])
+            links["pair_rank"] = links.groupby("prod_id").cumcount() + 1
+            best = links[links["pair_rank"] <= top]
+        return best.drop(columns="strength", errors="ignore")
+
+    tasks = max(blocks, spark.sparkContext.defaultParallelism)
+    return _deal(series, "qty_order", tasks).applyInPandas(best_partners, LINK_SCHEMA)
+
+
+def _deal(series: DataFrame, measure: str, blocks: int) -> GroupedData:
+    dealt = series.where(f"{measure}_usable").select(
+        "prod_id",
+        F.col("days.day").alias("days"),
+        F.col(f"days.{measure}").alias("measures"),
+        F.pmod(F.hash("prod_id"), F.lit(blocks)).alias("block"),
     )
+    return spread(dealt, "block").groupBy("block")
+
+
+def _dense(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """One row per series and one column per day, with NaN where a series has no value."""
+    cells = np.full((len(series), len(calendar)), np.nan)
+    rows = np.repeat(np.arange(len(series)), series["days"].map(len))
+    columns = np.searchsorted(calendar, np.concatenate(series["days"].tolist()))
+    cells[rows, columns] = np.concatenate(series["measures"].tolist())
+    return cells
+
+
+def _stream_blocks(files: list[str]) -> Iterator["_Block"]:
+    """Read the price blocks one at a time. Hadoop's s3a is what Arrow calls s3."""
+    for uri in files:
+        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            for batch in file.iter_batches(batch_size=1):
+                products, cells = (column[0].as_py() for column in batch.columns)
+                yield _Block.of(products, np.frombuffer(cells).reshape(len(products), -1))
 
 
 def _pack_series(daily: DataFrame, min_days: int) -> DataFrame:
@@ -95,12 +121,9 @@ class _Block:
     squares: np.ndarray
 
     @classmethod
-    def of(cls, series: pd.DataFrame, calendar: np.ndarray) -> "_Block":
-        dense = np.full((len(series), len(calendar)), np.nan)
-        for row, days, measures in zip(dense, series["days"], series["measures"]):
-            row[np.searchsorted(calendar, days)] = measures
+    def of(cls, products: list[str] | pd.Series, dense: np.ndarray) -> "_Block":
         values = np.nan_to_num(dense - np.nanmean(dense, axis=1, keepdims=True))
-        return cls(pd.Index(series["prod_id"]), 1.0 - np.isnan(dense), values, values**2)
+        return cls(pd.Index(products), 1.0 - np.isnan(dense), values, values**2)
 
 
 def _best_links(demand: _Block, prices: _Block, top: int, min_days: int) -> pd.DataFrame:

@@ -38,3 +38,9 @@ def test_pairs_are_scored_on_shared_days_and_ties_go_by_code(spark):
         (2, "own", "b", 40, pytest.approx(-1)),
         (3, "own", "barely moving", 40, pytest.approx(1)),
     ]
+
+
+def test_series_are_shuffled_once_however_many_blocks_there_are(awkward_shop, capsys):
+    strongest_price_links(awkward_shop.daily(), block_size=2).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Generate" not in plan
