@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.models.trees import Boosting, Ensemble, Sample, boost
-from pricetide.operators.features import NOT_FEATURES, TARGET, choose_features, is_training
+from pricetide.operators.features import TARGET, feature_columns, is_training
 from pricetide.runtime import spread
 from pricetide.schemas import DAY_KEY
 
@@ -79,7 +79,7 @@ def tune(rows: DataFrame, grid: Grid = Grid(), seed: int = SEED) -> DataFrame:
         unexplained = fitted.staged_mse(~fitted.is_training)[tree_counts] / actual.var()
         return row.prod_id, row.depths, 1 - unexplained
 
-    features = _feature_columns(rows)
+    features = feature_columns(rows)
     by_depth = (
         _pack(rows.where(is_training()), features, seed)
         .withColumn("n_estimators", F.lit(tree_counts[-1]))
@@ -120,11 +120,12 @@ def fit(
 
     def to_model_row(row, fitted: _Fit) -> tuple:
         parts = {part: getattr(fitted.model, part).ravel() for part in TREE_PARTS}
-        gains = np.bincount(parts["feature"], parts["gain"], len(fitted.features))
+        count = len(fitted.features)
+        gains = np.bincount(parts["feature"], parts["gain"], count)[:count]
         size = row.n_estimators, row.max_depth
         return row.prod_id, *size, fitted.features, gains, fitted.model.base, *parts.values()
 
-    features = _feature_columns(rows)
+    features = feature_columns(rows)
     products = _pack(rows.where(is_training()), features, seed)
     if grid_scores is None:
         fits = _with_size(products, settings)
@@ -139,7 +140,7 @@ def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
     A product's rows, a few per day at most, are packed before the join, so that its model is
     sent once and not once per row. A null value of a feature counts as lower than any other.
     """
-    features = _feature_columns(rows)
+    features = feature_columns(rows)
 
     @F.pandas_udf("array<double>")
     def predict_days(stored: pd.DataFrame, matrices: pd.Series) -> pd.Series:
@@ -147,7 +148,8 @@ def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
         for row, matrix in zip(stored.itertuples(), matrices):
             parts = [getattr(row, part).reshape(row.n_estimators, -1) for part in TREE_PARTS]
             x = matrix.reshape(-1, len(features))[:, list(map(features.index, row.features))]
-            predictions.append(Ensemble(row.base, *parts).predict_in_stages(x)[-1].copy())
+            stages = Ensemble(row.base, *parts).predict_in_stages(_never_empty(x))
+            predictions.append(stages[-1].copy())
         return pd.Series(predictions)
 
     day = F.struct(F.struct(*rows.columns).alias("row"), _feature_values(features).alias("x"))
@@ -204,7 +206,7 @@ def learning_curves(
     def to_curves(row, fitted: _Fit) -> tuple:
         return row.prod_id, *map(fitted.staged_mse, (fitted.is_training, ~fitted.is_training))
 
-    features = _feature_columns(rows)
+    features = feature_columns(rows)
     fits = _with_size(_pack(spread(rows, "prod_id"), features, seed), settings)
     per_stage = F.posexplode(F.arrays_zip("train_mse", "test_mse")).alias("round_no", "errors")
     return (
@@ -230,7 +232,8 @@ class _Fit:
         usable = np.flatnonzero(~np.isnan(x).any(axis=0))
         is_training = np.ones(len(x), dtype=bool)
         is_training[row.held_from : row.held_to] = False
-        return cls([features[place] for place in usable], x[:, usable], row.y, is_training)
+        names = [features[place] for place in usable]
+        return cls(names, _never_empty(x[:, usable]), row.y, is_training)
 
     def sample(self, seed: int) -> Sample:
         return Sample(self.x[self.is_training], self.y[self.is_training], seed)
@@ -284,14 +287,15 @@ def _pack(rows: DataFrame, features: list[str], seed: int) -> DataFrame:
     )
 
 
-def _feature_columns(rows: DataFrame) -> list[str]:
-    return choose_features(rows, drop=[name for name in NOT_FEATURES if name in rows.columns])
-
-
 def _feature_values(features: list[str]) -> Column:
     return F.array(*[F.col(name).cast(FEATURE_TYPE) for name in features])
 
 
+def _never_empty(x: np.ndarray) -> np.ndarray:
+    """A product that has none of the chosen features gets a constant one, and so its mean."""
+    return x if x.shape[1] else np.zeros((len(x), 1), x.dtype)
+
+
 def _with_size(products: DataFrame, settings: Boosting) -> DataFrame:
     return products.withColumns({name: F.lit(getattr(settings, name)) for name in MODEL_SIZE})
 

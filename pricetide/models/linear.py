@@ -3,16 +3,20 @@
 from collections.abc import Mapping
 from math import prod
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.calendar import month_start
 from pricetide.models.metrics import error_aggregates
-from pricetide.operators.features import TARGET, is_training
+from pricetide.operators.features import TARGET, feature_columns, is_training
 from pricetide.operators.least_squares import fitted_value, solve_normal_equations
 
 # Features are collinear if their Gram determinant is at most this share of its diagonal's product.
 COLLINEARITY_LIMIT = 1e-8
+# A singular value below this share of the largest is rounding noise.
+RANK_LIMIT = 1e-10
 
 
 def fit_baseline(rows: DataFrame) -> DataFrame:
@@ -100,6 +104,36 @@ def fit_multiple(
     )
 
 
+def fit_least_squares(rows: DataFrame) -> DataFrame:
+    """Fit each product's training rows on all features that it has, however collinear they are.
+
+    Returns prod_id, features, split_set, the target and ``y_pred`` for all rows. Of equally good
+    fits it takes the one with the smallest coefficients, on features scaled to one length.
+    """
+    names = np.array(feature_columns(rows), str)
+
+    def fit(x: np.ndarray, y: np.ndarray, n_train: int) -> tuple:
+        x = x.reshape(len(y), len(names))
+        usable = ~np.isnan(x).any(axis=0)
+        lengths = np.linalg.norm(x[:n_train, usable], axis=0)
+        x = x[:, usable] / np.where(lengths > 0, lengths, 1)
+        return names[usable].tolist(), x @ np.linalg.lstsq(x[:n_train], y[:n_train], RANK_LIMIT)[0]
+
+    @F.pandas_udf("features array<string>, y_pred array<double>")
+    def fit_all(x: pd.Series, y: pd.Series, n_train: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(fit, x, y, n_train), columns=["features", "y_pred"])
+
+    values = F.array(*names.tolist()).cast("array<double>").alias("x")
+    days = F.sort_array(F.collect_list(F.struct("split_rank", "split_set", TARGET, values)))
+    return (
+        rows.groupBy("prod_id", "n_train")
+        .agg(days.alias("day"))
+        .withColumn("fit", fit_all(F.flatten("day.x"), f"day.{TARGET}", "n_train"))
+        .select("prod_id", "fit.features", F.inline(F.arrays_zip("day", "fit.y_pred")))
+        .select("prod_id", "features", "day.split_set", f"day.{TARGET}", "y_pred")
+    )
+
+
 def _slope(price: Column, window: WindowSpec | None = None) -> Column:
     sums = [F.sum(price * F.col(TARGET)), F.sum(price * price)]
     return F.try_divide(*(sums if window is None else [term.over(window) for term in sums]))

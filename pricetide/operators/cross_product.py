@@ -1,4 +1,7 @@
-"""Setting a product's daily sales beside other products' prices on the same day."""
+"""Setting a product's daily sales beside other products' prices on the same day.
+
+These operators read ``daily`` on both sides of a join, so it should be stored or materialized.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.joins import join_lookup
 from pricetide.operators.reshape import column_names, lowest_per_code, widen
-from pricetide.runtime import materialize
 from pricetide.schemas import DAY_KEY, LEAD_PRODUCTS
 
 PAIR_COLUMNS = [*DAY_KEY, "other_prod_id", "day_week", "qty_order", "price", "other_price"]
@@ -29,8 +31,8 @@ def add_lead_prices(daily: DataFrame, products: Sequence[str] = LEAD_PRODUCTS) -
     A lead product's own column is null on its rows, since ``price`` already holds that.
     """
     names = column_names(products)
-    wide = materialize(prices_wide(daily, products))
-    lowest = wide.agg(*[F.min(name).alias(name) for name in names.values()]).first()
+    wide = prices_wide(daily, products)
+    lowest = daily.agg(*lowest_per_code("prod_id", "price", products)).first()
     filled = {
         name: F.when(F.col("prod_id") != product, F.coalesce(name, F.lit(lowest[name])))
         for product, name in names.items()

@@ -12,25 +12,39 @@ from pricetide.functions.calendar import month_start, weekday_name, weekday_numb
 from pricetide.functions.cleaning import all_present
 from pricetide.schemas import DAY_KEY
 
+# A total below this share of the summed magnitudes is what rounding leaves of an exact zero.
+ROUNDING_SHARE = 1e-12
+
 
 def daily_sales(sales: DataFrame, *extra_aggregates: Column) -> DataFrame:
-    """Sum dated order lines per product and day, in a batch or in a stream.
+    """Sum dated order lines, or ``daily_sums`` of them, per product and day, in batch or stream.
 
-    The price is revenue over quantity, so it is weighted by units and null on a day whose
-    quantities cancel out. Lines without a product or a day are left out.
+    The price is revenue over quantity, so it is weighted by units. On a day whose quantities
+    cancel out, in whichever order they are added, the quantity is 0 and the price is null. Lines
+    without a product or a day are left out.
     """
-    sums = [F.sum("qty_order").alias("qty_order"), F.sum("revenue").alias("revenue")]
-    totals = sales.where(all_present(DAY_KEY)).groupBy(DAY_KEY).agg(*sums, *extra_aggregates)
-    leading = [*DAY_KEY, "qty_order", "revenue"]
+    totals = daily_sums(sales, *extra_aggregates)
+    cancelled = F.abs("qty_order") < ROUNDING_SHARE * F.col("gross_qty")
+    quantity = F.when(cancelled, 0.0).otherwise(F.col("qty_order"))
     return totals.select(
-        *leading,
-        F.try_divide("revenue", "qty_order").alias("price"),
+        *DAY_KEY,
+        quantity.alias("qty_order"),
+        "revenue",
+        F.try_divide("revenue", quantity).alias("price"),
         weekday_name("date_order").alias("day_week"),
         F.month("date_order").alias("month"),
-        *[name for name in totals.columns if name not in leading],
+        *totals.drop(*DAY_KEY, "qty_order", "revenue", "gross_qty").columns,
     )
 
 
+def daily_sums(sales: DataFrame, *extra_aggregates: Column) -> DataFrame:
+    """Quantity, revenue and ``gross_qty``, units sold plus returned; these sums add up again."""
+    gross = F.col("gross_qty") if "gross_qty" in sales.columns else F.abs("qty_order")
+    sums = [F.sum("qty_order").alias("qty_order"), F.sum("revenue").alias("revenue")]
+    days = sales.where(all_present(DAY_KEY)).groupBy(DAY_KEY)
+    return days.agg(*sums, F.sum(gross).alias("gross_qty"), *extra_aggregates)
+
+
 def product_series(daily: DataFrame, product: str) -> DataFrame:
     """One product's quantity and price on each of its selling days."""
     return daily.where(F.col("prod_id") == product).select(

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.calendar import weekday_alphabetical_place
-from pricetide.functions.cleaning import all_present
+from pricetide.functions.calendar import weekday_alphabetical_place, weekday_name
+from pricetide.functions.cleaning import all_present, once
 from pricetide.functions.numeric import count_present, mean_present, sum_present
 from pricetide.operators.cross_product import add_lead_prices
 from pricetide.operators.reshape import column_names
@@ -44,6 +44,23 @@ class Split:
         return list(column_names(self.competitors).values())
 
 
+@dataclass(frozen=True)
+class FeatureSet:
+    """The features of a model: all but ``drop`` if any are named, else ``keep``, else all."""
+
+    keep: tuple[str, ...] = ()
+    drop: tuple[str, ...] = ()
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Split rows without the other features. Keys, revenue and target are never features."""
+        if not (self.keep or self.drop):
+            return rows
+        chosen = choose_features(rows, self.keep, self.drop)
+        if set(chosen).isdisjoint(feature_columns(rows)):
+            raise ValueError(f"{self} leaves no feature")
+        return rows.drop(*(name for name in feature_columns(rows) if name not in chosen))
+
+
 def is_training() -> Column:
     return F.col("split_set") == "train"
 
@@ -88,7 +105,7 @@ def calendar_code_book(daily: DataFrame) -> DataFrame:
     fields = [
         F.struct(
             F.lit(name).alias("field_name"),
-            F.col(name).cast("string").alias("field_value"),
+            _calendar_value(name, steps=0).alias("field_value"),
             place.alias("place"),
         )
         for name, place in _calendar_places().items()
@@ -106,16 +123,21 @@ def prepare_with_code_book(master: DataFrame, code_book: DataFrame) -> DataFrame
     """Like ``prepare_features``, but with the codes that a stored model was trained on.
 
     New days must not shift the codes under a fitted model. A weekday or month that is not in a
-    product's code book gets a null code.
+    product's code book takes the code of the nearest one that is, the earlier of two equally near,
+    and ``unseen_day_week`` or ``unseen_month`` says so. Without a code book all four are null.
     """
     entries = F.collect_list(F.struct(F.concat_ws("=", "field_name", "field_value"), "code"))
     books = code_book.groupBy("prod_id").agg(F.map_from_entries(entries).alias("book"))
-    codes = {
-        name: F.try_element_at("book", F.concat_ws("=", F.lit(name), name))
-        for name in _calendar_places()
-    }
+    columns = {}
+    for name, reach in {"day_week": 3, "month": 6}.items():
+        codes = [
+            F.try_element_at("book", F.concat_ws("=", F.lit(name), _calendar_value(name, steps)))
+            for steps in sorted(range(-reach, reach + 1), key=abs)
+        ]
+        columns[name] = F.coalesce(*codes)
+        columns[f"unseen_{name}"] = F.when(F.isnotnull("book"), codes[0].isNull())
     lagged = master.withColumn("qty_lag_1", earlier_quantity(1))
-    return lagged.join(books, "prod_id", "left").withColumns(codes).drop("book")
+    return lagged.join(books, "prod_id", "left").withColumns(columns).drop("book")
 
 
 def fill_offers(master: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS) -> DataFrame:
@@ -130,7 +152,7 @@ def fill_offers(master: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS)
         for name in columns
     }
     return (
-        master.where(F.coalesce(*columns).isNotNull())
+        _with_some_offer(master, columns)
         .withColumns({"mean_offer": mean_present(columns), "present": count_present(columns)})
         .withColumns(filled)
         .withColumn("filled_count", count_present(columns) - F.col("present"))
@@ -140,7 +162,7 @@ def fill_offers(master: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS)
 
 def model_rows(features: DataFrame, columns: Sequence[str] = COMPETITOR_COLUMNS) -> DataFrame:
     """The days a model can use: those with a price, a previous quantity and some offer."""
-    return features.where(all_present(["price", "qty_lag_1"]) & F.coalesce(*columns).isNotNull())
+    return _with_some_offer(features.where(all_present(["price", "qty_lag_1"])), columns)
 
 
 def split_rows(features: DataFrame, split: Split = Split()) -> DataFrame:
@@ -184,17 +206,35 @@ def choose_features(
     return [name for name in chosen if name != target and name not in SPLIT_COLUMNS]
 
 
+def feature_columns(rows: DataFrame) -> list[str]:
+    """All columns that a model may use."""
+    return choose_features(rows, drop=[name for name in NOT_FEATURES if name in rows.columns])
+
+
 def select_matrix(rows: DataFrame, keep: Sequence[str] = (), drop: Sequence[str] = ()) -> DataFrame:
     """Cut split rows down to their key, their set, the chosen features and the target."""
     features = [name for name in choose_features(rows, keep, drop) if name not in DAY_KEY]
     return rows.select(*DAY_KEY, "split_set", *features, TARGET)
 
 
+def _with_some_offer(days: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A direct filter on many columns would make the optimizer derive exponentially many others."""
+    has_offer = once(F.coalesce(*columns).isNotNull())
+    return days.withColumn("has_offer", has_offer).where("has_offer").drop("has_offer")
+
+
 def _calendar_places() -> dict[str, Column]:
     """The order that codes follow: weekdays by name, months by number."""
     return {"day_week": weekday_alphabetical_place("date_order"), "month": F.month("date_order")}
 
 
+def _calendar_value(name: str, steps: int) -> Column:
+    """The weekday so many days after a row's own, or the month so many months after it."""
+    if name == "day_week":
+        return weekday_name(F.date_add("date_order", steps))
+    return F.month(F.add_months("date_order", steps)).cast("string")
+
+
 def _rank_in_product(place: Column) -> Column:
     """How many distinct smaller places a product has. A bit mask spares the sort of dense_rank."""
     bit = F.call_function("shiftleft", F.lit(1), place)

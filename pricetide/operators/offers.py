@@ -13,8 +13,6 @@ from pricetide.operators.reshape import column_names, widen
 from pricetide.runtime import materialize
 from pricetide.schemas import COMPETITORS, DAY_KEY, IMMEDIATE, OFFER_KEY, PAIR_KEY
 
-MAX_COLUMNS = 100
-
 
 def immediate(scrapes: DataFrame) -> DataFrame:
     """The scrapes of prices for immediate payment."""
@@ -51,39 +49,33 @@ def attach_offers(
     return daily.join(offers_wide(prices, competitors), DAY_KEY, "left")
 
 
-def attach_all_offers(
-    daily: DataFrame, offers: DataFrame, max_columns: int = MAX_COLUMNS
-) -> DataFrame:
+def attach_all_offers(daily: DataFrame, offers: DataFrame) -> DataFrame:
     """Daily sales with a column for every competitor that has an offer on a selling day.
 
     No column is empty, so the rows of one product give that product's own wide table. With
     several products, ``product_columns`` names the columns that are not empty for each. A
     column's metadata holds its competitor's exact code.
 
-    Scrapers produce stray codes without end. Should there be more than ``max_columns``, the
-    offers of the rarest are listed in one further column, ``other_offers``.
+    Shuffles carry only the offers that exist, as one map per day. Rows become wide after them.
     """
-    days = materialize(daily.join(offers, DAY_KEY, "left"))
-    priced, competitor = days.where(all_present(["competitor"])), F.col("competitor")
-    by_frequency = priced.groupBy(competitor).count().orderBy(F.desc("count"), competitor)
-    found = [row.competitor for row in by_frequency.take(max_columns + 1)]
-    names = column_names(sorted(found[:max_columns]))
+    days, competitor = materialize(daily.join(offers, DAY_KEY, "left")), F.col("competitor")
+    codes = days.select(competitor).dropna().distinct()
+    names = column_names(sorted(row.competitor for row in codes.collect()))
     cells = [
-        F.min(F.when(competitor == code, F.col("competitor_price"))).alias(
-            name, metadata={"competitor": code}
-        )
+        F.try_element_at("offers", F.lit(code)).alias(name, metadata={"competitor": code})
         for code, name in names.items()
     ]
-    wide = days.groupBy(daily.columns).agg(F.count(competitor).alias("offer_count"), *cells)
-    if len(found) > max_columns:
-        listed = F.sort_array(F.collect_list(F.struct(competitor, "competitor_price")))
-        rare = priced.where(~competitor.isin(*names))
-        wide = wide.join(rare.groupBy(DAY_KEY).agg(listed.alias("other_offers")), DAY_KEY, "left")
+    offer = F.when(competitor.isNotNull(), F.struct(competitor, "competitor_price"))
+    entries = F.collect_list(offer)
+    by_day = days.groupBy(daily.columns).agg(F.map_from_entries(entries).alias("offers"))
 
     name_of_code = F.map_from_arrays(_texts(names.keys()), _texts(names.values()))
     in_use = F.sort_array(F.collect_list(F.try_element_at(name_of_code, competitor)))
-    pairs = days.select(PAIR_KEY).distinct()
-    return wide.join(pairs.groupBy("prod_id").agg(in_use.alias("product_columns")), "prod_id")
+    products = days.select(PAIR_KEY).distinct().groupBy("prod_id")
+    offer_count = F.size("offers").cast("long").alias("offer_count")
+    return by_day.join(products.agg(in_use.alias("product_columns")), "prod_id").select(
+        *daily.columns, offer_count, *cells, "product_columns"
+    )
 
 
 def coverage(daily: DataFrame, offers: DataFrame) -> DataFrame:
@@ -104,13 +96,17 @@ def listed_offers(offers: DataFrame, product_list: DataFrame) -> DataFrame:
     return offers.join(listed, PAIR_KEY, "left_semi")
 
 
-def listed_competitors(product_list: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
+def listed_competitors(product_list: DataFrame) -> tuple[str, ...]:
     """All competitors that the hand-kept list names, to be given a column each."""
     codes = product_list.select(F.explode(F.array_compact("competitors")).alias("code")).distinct()
-    found = sorted(row.code for row in codes.take(max_columns + 1))
-    if len(found) > max_columns:
-        raise ValueError(f"the product list names more than {max_columns} competitors")
-    return found
+    return tuple(sorted(row.code for row in codes.collect()))
+
+
+def only_listed(
+    daily: DataFrame, offers: DataFrame, product_list: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The daily sales of the listed products, and the offers of each one's own competitors."""
+    return daily.join(product_list, "prod_id", "left_semi"), listed_offers(offers, product_list)
 
 
 def days_with_listed_offer(

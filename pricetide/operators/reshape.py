@@ -20,13 +20,14 @@ def column_names(codes: Iterable[str]) -> dict[str, str]:
     C1 becomes ``c1``. A code of another shape could pass for one of the table's own columns, so
     it gets the prefix ``code_``. Names that would still collide, as for C1 and c1, get a number.
     """
-    names = {}
+    names, taken = {}, set()
     for code in dict.fromkeys(codes):
         stem = re.sub("[^a-z0-9]+", "_", code.lower())[:MAX_NAME_LENGTH]
         if not PLAIN_CODE.fullmatch(stem):
             stem = f"code_{stem}"
         candidates = chain([stem], (f"{stem}_{number}" for number in count(2)))
-        names[code] = next(name for name in candidates if name not in names.values())
+        names[code] = next(name for name in candidates if name not in taken)
+        taken.add(names[code])
     return names
 
 

@@ -1,7 +1,7 @@
 """The demand-model jobs: from daily sales and offers to models, result files and error reports.
 
-``features`` is always the output of ``prepare_features``. Every job replaces its tables in one
-commit, or in one commit per stage where it can be restarted.
+``features`` is always the output of ``prepare_features``. Every job publishes its models, results
+and reports in one commit, so readers never see parts of two runs side by side.
 """
 
 import logging
@@ -16,7 +16,9 @@ from pricetide.models.pooled import PooledModel
 from pricetide.models.trees import Boosting
 from pricetide.operators.features import (
     TARGET,
+    FeatureSet,
     Split,
+    calendar_code_book,
     filled_split_rows,
     is_training,
     prepare_features,
@@ -25,7 +27,7 @@ from pricetide.operators.features import (
 from pricetide.operators.offers import attach_offers, immediate
 from pricetide.operators.reshape import stack
 from pricetide.plans import warehouse
-from pricetide.plans.stages import run_stages
+from pricetide.plans.stages import PendingTables, run_stages
 from pricetide.runtime import materialize, run_concurrently
 from pricetide.schemas import DAY_KEY
 from pricetide.sources.results import read_results, write_results
@@ -43,6 +45,9 @@ LINEAR_REPORT = "linear_report"
 GRID_SCORES = "boosted_grid_scores"
 BOOSTED_MODELS = "boosted_models"
 IMPORTANCES = "boosted_feature_importance"
+CODE_BOOK = "calendar_codes"
+KNOWN_DAYS = "boosted_known_days"
+COMPETITORS_NOTE = "boosted_models.competitors"
 BOOSTED_REPORT = "boosted_report"
 MODEL_ERRORS = "model_errors"
 POOLED_MODEL = "pooled_model"
@@ -69,23 +74,30 @@ def store_coefficients(store: TableStore, features: DataFrame, split: Split = Sp
     return store.replace(COEFFICIENTS, linear.coefficients_of(baseline))
 
 
+def store_code_book(store: TableStore, days: DataFrame) -> DataFrame:
+    """Store each product's weekday and month codes, for scoring days that come later."""
+    return store.replace(CODE_BOOK, calendar_code_book(days))
+
+
 def run_boosted(
     store: TableStore,
     features: DataFrame,
     grid: Grid = Grid(),
     seed: int = SEED,
     split: Split = Split(),
+    feature_set: FeatureSet = FeatureSet(),
 ) -> DataFrame:
     """Tune and refit every product's boosted model; return the results written for its test days.
 
-    Also stores the grid scores, the models, their feature importances, and ``boosted_report``
-    with each product's best setting and errors.
+    Also stores the grid scores, the models with all that scoring later days needs, their feature
+    importances, and ``boosted_report`` with each product's best setting and errors.
     """
+    features = materialize(features)
     rows = materialize(filled_split_rows(features, split))
     with store.transaction():
-        _tune(store, rows, grid, seed)
-        _refit(store, rows, seed)
-        return _score_boosted(store, rows, split)
+        _tune(store, feature_set.narrow(rows), grid, seed)
+        _refit(store, feature_set.narrow(rows), seed)
+        return _score_boosted(store, features, rows, split)
 
 
 def run_both_models(
@@ -95,32 +107,39 @@ def run_both_models(
     grid: Grid = Grid(),
     seed: int = SEED,
     split: Split = Split(),
+    feature_set: FeatureSet = FeatureSet(),
 ) -> DataFrame:
     """Run the baseline and the boosted job on one split, and return their errors side by side.
 
-    ``source`` names where the features come from. If the job is stopped, running it again with
+    ``source`` names where the features come from, and ``feature_set`` is that of the boosted
+    model. If the job is stopped, readers still see the run before it, and running it again with
     the same source and settings carries on after the last finished stage.
     """
+    pending = PendingTables(store)
 
     def rows() -> DataFrame:
-        return filled_split_rows(store.read(FEATURES), split)
-
-    def compare() -> None:
-        sizes = store.read(COEFFICIENTS).select("prod_id", "n_train")
-        table = errors(read_results(store), "prod_id", "model").join(sizes, "prod_id")
+        return filled_split_rows(pending.read(FEATURES), split)
+
+    def compare_and_publish() -> None:
+        reports = stack(
+            pending.read(report).dropna(subset="n_test").withColumn("model", F.lit(model))
+            for model, report in ((LINEAR, LINEAR_REPORT), (BOOSTED, BOOSTED_REPORT))
+        )
+        table = reports.drop("n_train").join(pending.read(COEFFICIENTS), "prod_id")
         columns = ["prod_id", "model", "n_train", "n_test", "mae", "mse"]
-        store.replace(MODEL_ERRORS, table.select(columns))
+        pending.replace(MODEL_ERRORS, table.select(columns))
+        store.publish_pending()
 
     run_stages(
         store,
-        f"both models from {source}: {grid}, seed {seed}, {split}",
+        f"both models from {source}: {grid}, seed {seed}, {split}, {feature_set}",
         {
-            "features": lambda: store.replace(FEATURES, features),
-            "baseline": lambda: run_linear(store, store.read(FEATURES), split),
-            "tuning": lambda: _tune(store, rows(), grid, seed),
-            "refit": lambda: _refit(store, rows(), seed),
-            "boosted results": lambda: _score_boosted(store, rows(), split),
-            "errors": compare,
+            "features": lambda: pending.replace(FEATURES, features),
+            "baseline": lambda: run_linear(pending, pending.read(FEATURES), split),
+            "tuning": lambda: _tune(pending, feature_set.narrow(rows()), grid, seed),
+            "refit": lambda: _refit(pending, feature_set.narrow(rows()), seed),
+            "scoring": lambda: _score_boosted(pending, pending.read(FEATURES), rows(), split),
+            "errors": compare_and_publish,
         },
     )
     return store.read(MODEL_ERRORS)
@@ -185,18 +204,6 @@ def load_pooled_model(store: TableStore) -> PooledModel:
     return PooledModel.load(store.spark, store.location(POOLED_MODEL))
 
 
-def try_both_models(features: DataFrame, grid: Grid = Grid(), split: Split = Split()) -> DataFrame:
-    """Both models' test errors per product, for an experiment: nothing is stored."""
-    rows = materialize(filled_split_rows(features, split))
-    models = boosted.fit(rows, grid_scores=boosted.tune(rows, grid))
-    results = {
-        LINEAR: linear.results_of(linear.fit_baseline(rows)),
-        BOOSTED: boosted.held_out_results(rows, models),
-    }
-    named = stack(scored.withColumn("model", F.lit(name)) for name, scored in results.items())
-    return errors(named, "prod_id", "model", "n_train")
-
-
 def _tune(store: TableStore, rows: DataFrame, grid: Grid, seed: int) -> None:
     store.replace(GRID_SCORES, boosted.tune(rows, grid, seed))
 
@@ -205,14 +212,19 @@ def _refit(store: TableStore, rows: DataFrame, seed: int) -> None:
     store.replace(BOOSTED_MODELS, boosted.fit(rows, seed=seed, grid_scores=store.read(GRID_SCORES)))
 
 
-def _score_boosted(store: TableStore, rows: DataFrame, split: Split) -> DataFrame:
+def _score_boosted(
+    store: TableStore, features: DataFrame, rows: DataFrame, split: Split
+) -> DataFrame:
     models = store.read(BOOSTED_MODELS)
     scored = boosted.held_out_results(rows, models)
-    results, _ = run_concurrently(
+    store.set_note(COMPETITORS_NOTE, split.competitors)
+    results, *_ = run_concurrently(
         store.spark,
         [
             lambda: write_results(store, BOOSTED, scored, split.offer_columns),
             lambda: store.replace(IMPORTANCES, boosted.importances(models)),
+            lambda: store_code_book(store, features),
+            lambda: store.replace(KNOWN_DAYS, features.select(DAY_KEY)),
         ],
     )
     store.replace(BOOSTED_REPORT, _with_errors(models.select("prod_id", *MODEL_SIZE), results))

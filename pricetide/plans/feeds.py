@@ -1,54 +1,64 @@
 """Keeping stored tables current from batches of new, late, repeated and corrected messages.
 
-A batch is applied in one commit and writes only the rows it touches. What a message does
-depends on its id and version alone, so batches may come in any order and any number of times.
-After a stop, it is safe to apply again every batch that may not have been applied.
+What a message does depends on its id and version alone, so batches may come in any order and any
+number of times. After a stop, it is safe to apply again every batch that may not have been applied.
+
+A batch costs what the batch holds, however long the history is. Daily sales and lowest prices are
+stored as changes that add up, so a batch appends its own, in one commit, without reading those
+tables. The ids seen so far are stored in order, and only the batch's range of them is scanned.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.daily import daily_sales
+from pricetide.functions.cleaning import all_present
+from pricetide.operators.daily import daily_sales, daily_sums
 from pricetide.operators.features import prepare_features
 from pricetide.operators.joins import broadcast_if_small
-from pricetide.operators.offers import attach_offers, lowest_prices
+from pricetide.operators.offers import attach_offers, immediate, lowest_prices
 from pricetide.operators.records import date_sales, date_scrapes
 from pricetide.operators.reshape import stack
 from pricetide.plans.demand import FEATURES
-from pricetide.plans.warehouse import DAILY
 from pricetide.runtime import run_concurrently
-from pricetide.schemas import DAY_KEY, OFFER_KEY
+from pricetide.schemas import COMPETITORS, DAY_KEY, OFFER_KEY
 from pricetide.sources.store import TableStore
 
 MESSAGES = "sales_messages"
+DAILY_SUMS = "daily_sales_sums"
 LATEST_SCRAPES = "latest_scrapes"
-LOWEST_PRICES = "min_competitor_price"
+PRICE_COUNTS = "competitor_price_counts"
+PRICE_KEY = [*OFFER_KEY, "competitor_price"]
 
 
-def start_daily_sales(store: TableStore, sales: DataFrame) -> DataFrame:
+def start_daily_sales(store: TableStore, sales: DataFrame) -> None:
     """Store the daily sales of the order history, with no message counted yet."""
+    history = daily_sums(sales, F.lit("kept").alias("change_type"))
     with store.transaction():
         store.drop(MESSAGES)
-        return store.replace(DAILY, daily_sales(sales).withColumn("change_type", F.lit("kept")))
+        store.replace(DAILY_SUMS, history.sortWithinPartitions(DAY_KEY))
 
 
 def merge_sales_batch(store: TableStore, messages: DataFrame) -> DataFrame:
-    """Add the order lines whose ``msg_id`` is new to the daily sales; return the days changed.
-
-    ``change_type`` is 'kept' for a day known from the history alone, 'inserted' for one known
-    from messages alone, and 'updated' for one known from both.
-    """
+    """Add the order lines whose ``msg_id`` is new to the daily sales; return the sums added."""
     lines = date_sales(messages, "msg_id").dropDuplicates(["msg_id"])
-    one_origin = F.min("change_type") == F.max("change_type")
-    change_type = F.when(one_origin, F.min("change_type")).otherwise("updated")
     with store.transaction():
         if MESSAGES in store.names():
-            counted = _matching(store.read(MESSAGES), _keys_of(messages, ["msg_id"]))
+            counted = _lookup(messages, "msg_id")(store.read(MESSAGES))
             lines = lines.join(counted, "msg_id", "left_anti")
-        new_lines = store.append(MESSAGES, lines).withColumn("change_type", F.lit("inserted"))
-        before = _matching(store.read(DAILY), _keys_of(new_lines, DAY_KEY))
-        merged = daily_sales(stack([before, new_lines]), change_type.alias("change_type"))
-        return store.upsert(DAILY, merged, DAY_KEY)
+        new_lines = store.append(MESSAGES, lines.sortWithinPartitions("msg_id"))
+        added = daily_sums(new_lines, F.lit("inserted").alias("change_type"))
+        return store.append(DAILY_SUMS, added.sortWithinPartitions(DAY_KEY))
+
+
+def current_daily_sales(store: TableStore) -> DataFrame:
+    """The stored daily sales.
+
+    ``change_type`` is 'kept' for a day known from the history alone, 'inserted' for one known
+    from messages alone, and 'updated' for one known from both.
+    """
+    return daily_sales(store.read(DAILY_SUMS), _change_type())
 
 
 def upsert_scrape_batch(store: TableStore, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +71,7 @@ def upsert_scrape_batch(store: TableStore, messages: DataFrame) -> tuple[DataFra
     versions = versions.withColumn("first_sent_at", F.col("sent_at"))
     before = versions.limit(0)
     if LATEST_SCRAPES in store.names():
-        before = _matching(store.read(LATEST_SCRAPES), _keys_of(messages, ["scrape_id"]))
+        before = _lookup(messages, "scrape_id")(store.read(LATEST_SCRAPES))
     latest = (
         stack([versions, before])
         .groupBy("scrape_id")
@@ -70,6 +80,7 @@ def upsert_scrape_batch(store: TableStore, messages: DataFrame) -> tuple[DataFra
             F.min("first_sent_at").alias("first_sent_at"),
         )
         .select("scrape_id", "latest.*", "first_sent_at")
+        .sortWithinPartitions("scrape_id")
     )
     return before, store.upsert(LATEST_SCRAPES, latest, ["scrape_id"])
 
@@ -82,46 +93,41 @@ def current_scrapes(store: TableStore) -> DataFrame:
     )
 
 
-def start_lowest_prices(store: TableStore, scrapes: DataFrame) -> DataFrame:
-    """Store the lowest prices of the scrape history, with no message applied yet.
-
-    Each row remembers the history's own minimum, to fall back on when a correction takes a
-    lower price away again.
-    """
-    history = {"history_price": F.col("competitor_price"), "in_history": F.lit(True)}
+def start_lowest_prices(store: TableStore, scrapes: DataFrame) -> None:
+    """Store the lowest prices of the scrape history, with no message applied yet."""
+    history = lowest_prices(scrapes, F.lit(1).cast("long").alias("scrape_count"))
     with store.transaction():
         store.drop(LATEST_SCRAPES)
-        return store.replace(LOWEST_PRICES, lowest_prices(scrapes).withColumns(history))
+        store.replace(PRICE_COUNTS, history.sortWithinPartitions(DAY_KEY))
 
 
 def merge_price_batch(store: TableStore, messages: DataFrame) -> DataFrame:
-    """Apply new and corrected scrapes to the lowest prices; return the rows changed or removed.
+    """Apply new and corrected scrapes to the lowest prices; return the changes stored.
 
-    A correction can raise a minimum or move a scrape elsewhere, so every product, day and
-    competitor that a scrape leaves or enters is computed again from all that remains there.
+    A correction can raise a minimum or move a scrape elsewhere. So each price has a count of the
+    scrapes that state it: a new version adds one, and the version it replaces takes one away.
     """
     with store.transaction():
-        versions = stack(upsert_scrape_batch(store, messages))
-        touched = _keys_of(lowest_prices(versions), OFFER_KEY)
-        history = _matching(store.read(LOWEST_PRICES), touched).drop("competitor_price")
-        scrapes = _matching(store.read(LATEST_SCRAPES), touched)
-        recomputed = (
-            stack([history, lowest_prices(scrapes, F.lit(True).alias("in_feed"))])
-            .groupBy(OFFER_KEY)
-            .agg(
-                F.min(F.least("competitor_price", "history_price")).alias("competitor_price"),
-                F.min("history_price").alias("history_price"),
-                (F.count_if("in_history") > 0).alias("in_history"),
-                (F.count_if("in_feed") > 0).alias("in_feed"),
-            )
+        before, now = upsert_scrape_batch(store, messages)
+        signed = stack(
+            rows.withColumn("scrape_count", F.lit(sign)) for rows, sign in ((before, -1), (now, 1))
         )
-        emptied = ~F.col("in_history") & ~F.col("in_feed")
-        return store.upsert(LOWEST_PRICES, recomputed, OFFER_KEY, delete_when=emptied)
+        changes = _net_counts(immediate(signed).where(all_present(OFFER_KEY)))
+        return store.append(PRICE_COUNTS, changes.sortWithinPartitions(DAY_KEY))
 
 
 def current_lowest_prices(store: TableStore) -> DataFrame:
     """The stored lowest price per product, day and competitor."""
-    return store.read(LOWEST_PRICES).select(*OFFER_KEY, "competitor_price")
+    prices = _net_counts(store.read(PRICE_COUNTS).repartition(*OFFER_KEY))
+    return prices.groupBy(OFFER_KEY).agg(F.min("competitor_price").alias("competitor_price"))
+
+
+def fold_changes(store: TableStore) -> None:
+    """Sum up the changes of all batches so far, which makes reading quicker and alters nothing."""
+    folds = {DAILY_SUMS: lambda sums: daily_sums(sums, _change_type()), PRICE_COUNTS: _net_counts}
+    with store.transaction():
+        for name in folds.keys() & store.names():
+            store.replace(name, folds[name](store.read(name)).sortWithinPartitions(DAY_KEY))
 
 
 def start_master(store: TableStore, sales: DataFrame, scrapes: DataFrame) -> DataFrame:
@@ -146,12 +152,9 @@ def merge_both_feeds(
         return stack(run_concurrently(store.spark, merges)).select(DAY_KEY)
 
 
-def current_master(store: TableStore, products: DataFrame | None = None) -> DataFrame:
-    """The stored daily sales beside the stored offers, of all products or of the given ones."""
-    daily, prices = store.read(DAILY).drop("change_type"), store.read(LOWEST_PRICES)
-    if products is not None:
-        daily, prices = _matching(daily, products), _matching(prices, products)
-    return attach_offers(daily, prices)
+def current_master(store: TableStore, competitors: Sequence[str] = COMPETITORS) -> DataFrame:
+    """The stored daily sales beside the stored offers."""
+    return _master(store.read(DAILY_SUMS), store.read(PRICE_COUNTS), competitors)
 
 
 def start_features(store: TableStore, sales: DataFrame, scrapes: DataFrame) -> DataFrame:
@@ -169,16 +172,35 @@ def refresh_features(
     products touched are prepared again in full. Only rows that differ are written.
     """
     with store.transaction():
-        products = _keys_of(merge_both_feeds(store, sales_messages, price_messages), ["prod_id"])
-        fresh = prepare_features(current_master(store, products))
-        stored = _matching(store.read(FEATURES), products)
-        return store.upsert(FEATURES, fresh.subtract(stored), DAY_KEY)
+        of_touched = _lookup(merge_both_feeds(store, sales_messages, price_messages), "prod_id")
+        master = _master(of_touched(store.read(DAILY_SUMS)), of_touched(store.read(PRICE_COUNTS)))
+        changed = prepare_features(master).subtract(of_touched(store.read(FEATURES)))
+        return store.upsert(FEATURES, changed.sortWithinPartitions(DAY_KEY), DAY_KEY)
+
 
+def _master(
+    sums: DataFrame, price_counts: DataFrame, competitors: Sequence[str] = COMPETITORS
+) -> DataFrame:
+    prices = _net_counts(price_counts.repartition(*DAY_KEY))
+    return attach_offers(daily_sales(sums), prices, competitors)
+
+
+def _change_type() -> Column:
+    kept, inserted = (F.every(F.col("change_type") == origin) for origin in ("kept", "inserted"))
+    return F.when(kept, "kept").when(inserted, "inserted").otherwise("updated").alias("change_type")
 
-def _keys_of(batch: DataFrame, key: list[str]) -> DataFrame:
-    """A batch's distinct keys. While they are few, looking them up shuffles no stored table."""
-    return broadcast_if_small(batch.select(key).distinct())
 
+def _net_counts(price_counts: DataFrame) -> DataFrame:
+    counts = price_counts.groupBy(PRICE_KEY).agg(F.sum("scrape_count").alias("scrape_count"))
+    return counts.where(F.col("scrape_count") != 0)
 
-def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return stored.join(keys, keys.columns, "left_semi")
+
+def _lookup(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that picks the rows with one of the batch's keys from a stored table.
+
+    The range of the keys is pushed into the scan, which skips the row groups outside it. While
+    the keys are few, what remains is not shuffled.
+    """
+    keys = broadcast_if_small(batch.select(key).distinct())
+    in_range = F.col(key).between(*batch.select(F.min(key), F.max(key)).first())
+    return lambda stored: stored.where(in_range).join(keys, key, "left_semi")

@@ -1,56 +1,74 @@
-"""Storing boosted models once, and using them later on other prices and on new days."""
+"""Using stored boosted models later, on other prices and on new days."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.numeric import mean_present
 from pricetide.models import boosted
 from pricetide.models.boosted import SEED
 from pricetide.models.trees import Boosting
-from pricetide.operators.features import (
-    TARGET,
-    calendar_code_book,
-    fill_offers,
-    model_rows,
-    prepare_with_code_book,
-)
-from pricetide.plans.demand import BOOSTED_MODELS
-from pricetide.schemas import COMPETITOR_COLUMNS, DAY_KEY
+from pricetide.operators.features import TARGET, Split, prepare_with_code_book
+from pricetide.plans.demand import BOOSTED_MODELS, CODE_BOOK, COMPETITORS_NOTE, KNOWN_DAYS
+from pricetide.runtime import materialize
+from pricetide.schemas import COMPETITORS, DAY_KEY
 from pricetide.sources.store import TableStore
 
-CODE_BOOK = "calendar_codes"
+SCENARIO_MODELS = "scenario_models"
 PRICE_PERCENTAGES = (90, 95, 100, 105, 110)
 
 
-def store_boosted_models(
+def store_scenario_models(
     store: TableStore, rows: DataFrame, settings: Boosting = Boosting(), seed: int = SEED
 ) -> DataFrame:
-    """Fit every product's boosted model with fixed settings, and store it with its feature list."""
-    return store.replace(BOOSTED_MODELS, boosted.fit(rows, settings, seed))
-
-
-def store_code_book(store: TableStore, daily: DataFrame) -> DataFrame:
-    """Store each product's weekday and month codes, for scoring days that come later."""
-    return store.replace(CODE_BOOK, calendar_code_book(daily))
+    """Fit every product's boosted model with fixed settings; the tuned models stay as they are."""
+    return store.replace(SCENARIO_MODELS, boosted.fit(rows, settings, seed))
 
 
 def score_price_scenarios(
     store: TableStore, days: DataFrame, percentages: Sequence[int] = PRICE_PERCENTAGES
 ) -> DataFrame:
     """Predict quantity and revenue at other prices from the stored models, without refitting."""
-    return boosted.price_scenarios(days, store.read(BOOSTED_MODELS), percentages)
+    return boosted.price_scenarios(days, store.read(SCENARIO_MODELS), percentages)
 
 
-def score_new_days(
-    store: TableStore,
-    master: DataFrame,
-    known_days: DataFrame,
-    offer_columns: Sequence[str] = COMPETITOR_COLUMNS,
-) -> DataFrame:
-    """Predict the master table's days outside ``known_days`` from the stored models and codes."""
-    features = prepare_with_code_book(master, store.read(CODE_BOOK))
-    rows = model_rows(fill_offers(features, offer_columns).drop("filled_count"), offer_columns)
-    new_days = rows.join(known_days, DAY_KEY, "left_anti")
-    scored = boosted.predict(new_days, store.read(BOOSTED_MODELS))
-    return scored.select(*DAY_KEY, "price", F.col(TARGET).alias("y_test"), "y_pred")
+def fitted_competitors(store: TableStore) -> tuple[str, ...]:
+    """The competitors on whose offers the tuned models were fitted."""
+    return tuple(store.note(COMPETITORS_NOTE, COMPETITORS))
+
+
+def score_new_days(store: TableStore, master: DataFrame) -> DataFrame:
+    """One row for each day of ``master`` that the stored tuned models have not seen.
+
+    ``master`` should hold the earlier days too, for the previous quantity. A day that cannot be
+    scored has a null ``y_pred`` and the first ``reason`` that applies: 'no_model', 'no_price',
+    'no_previous_quantity' or 'no_offer'. ``unseen_day_week`` and ``unseen_month`` mark days that
+    were scored as the nearest weekday or month on which the product had sold before.
+    """
+    offer_columns = Split(competitors=fitted_competitors(store)).offer_columns
+    models = store.read(BOOSTED_MODELS)
+    reason = (
+        F.when(F.isnull("n_estimators"), "no_model")
+        .when(F.isnull("price"), "no_price")
+        .when(F.isnull("qty_lag_1"), "no_previous_quantity")
+        .when(F.coalesce(*offer_columns).isNull(), "no_offer")
+    )
+    filled = {name: F.coalesce(name, mean_present(offer_columns)) for name in offer_columns}
+    days = materialize(
+        prepare_with_code_book(master, store.read(CODE_BOOK))
+        .join(store.read(KNOWN_DAYS), DAY_KEY, "left_anti")
+        .join(models.select("prod_id", "n_estimators"), "prod_id", "left")
+        .withColumns(filled | {"reason": reason})
+    )
+    scorable = days.where(F.isnull("reason")).select(*master.columns, "qty_lag_1")
+    scored = boosted.predict(scorable, models).select(*DAY_KEY, "y_pred")
+    return days.join(scored, DAY_KEY, "left").select(
+        *DAY_KEY,
+        "price",
+        F.col(TARGET).alias("y_test"),
+        "y_pred",
+        "reason",
+        "unseen_day_week",
+        "unseen_month",
+    )

@@ -3,13 +3,35 @@
 import logging
 from collections.abc import Callable, Mapping
 
-from pricetide.sources.store import TableStore
+from pyspark.sql import DataFrame
+
+from pricetide.sources.store import PENDING, TableStore
 
 log = logging.getLogger(__name__)
 
 PROGRESS_NOTE = "unfinished_run"
 
 
+class PendingTables:
+    """Stands in for a store in stages whose tables readers must not see until the last is done."""
+
+    def __init__(self, store: TableStore):
+        self._store = store
+        self.spark, self.transaction = store.spark, store.transaction
+
+    def read(self, name: str) -> DataFrame:
+        return self._store.read(name + PENDING)
+
+    def location(self, name: str) -> str:
+        return self._store.location(name + PENDING)
+
+    def replace(self, name: str, rows: DataFrame, **options) -> DataFrame:
+        return self._store.replace(name + PENDING, rows, **options)
+
+    def set_note(self, name: str, value) -> None:
+        self._store.set_note(name + PENDING, value)
+
+
 def run_stages(store: TableStore, run: str, stages: Mapping[str, Callable[[], object]]) -> None:
     """Run the stages in order, committing each one's tables together with the progress made.
 
@@ -31,5 +53,5 @@ def run_stages(store: TableStore, run: str, stages: Mapping[str, Callable[[], ob
 
 
 def has_unfinished_run(store: TableStore) -> bool:
-    """Whether a run has replaced some of its tables in this store, but not yet all."""
+    """Whether a run has finished some of its stages in this store, but not yet all."""
     return store.note(PROGRESS_NOTE) is not None

@@ -1,5 +1,7 @@
 """Gradient-boosted demand models: tuning, predictions, explanations and price scenarios."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions.numeric import count_present
@@ -7,16 +9,17 @@ from pricetide.models import boosted
 from pricetide.models.boosted import SEED, Grid
 from pricetide.models.trees import Boosting
 from pricetide.operators.features import (
-    NOT_FEATURES,
+    FeatureSet,
     Split,
-    choose_features,
+    feature_columns,
     filled_split_rows,
     is_training,
     prepare_extended_features,
     prepare_features,
 )
-from pricetide.operators.offers import attach_offers, listed_competitors, listed_offers
-from pricetide.plans import demand, feeds, scoring
+from pricetide.operators.offers import attach_offers, listed_competitors, only_listed
+from pricetide.plans import demand, feeds, refits, scoring
+from pricetide.plans.feature_sets import FEATURE_SETS, compare_feature_sets
 from pricetide.queries.shop import Shop, open_store
 from pricetide.runtime import materialize
 from pricetide.schemas import COMPETITORS, DAY_KEY
@@ -64,7 +67,7 @@ def boosted_extended_features(spark: SparkSession, folder: str) -> DataFrame:
     """Test-day predictions of models that also see the lead products' prices and longer lags."""
     master = materialize(Shop(spark, folder).master())
     rows = materialize(filled_split_rows(prepare_extended_features(master)))
-    feature_count = count_present(choose_features(rows, drop=NOT_FEATURES)).alias("feature_count")
+    feature_count = count_present(feature_columns(rows)).alias("feature_count")
     results = boosted.held_out_results(rows, boosted.fit(rows))
     return results.select(*DAY_KEY, feature_count, "y_test", "y_pred")
 
@@ -74,29 +77,66 @@ def boosted_price_scenarios(
 ) -> DataFrame:
     """Quantity and revenue that stored models predict at prices around those of the test days."""
     rows, store = materialize(_rows(spark, folder)), open_store(spark, output)
-    scoring.store_boosted_models(store, rows, Boosting(sample_features=False))
+    scoring.store_scenario_models(store, rows, Boosting(sample_features=False))
     return scoring.score_price_scenarios(store, rows.where(~is_training()))
 
 
 def boosted_new_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Predictions for the selling days that the feeds add, by models fitted on the history."""
+    """Each selling day that the feeds add, with a prediction or the reason why it has none.
+
+    It uses the tuned models in ``output``. If there are none, they are fitted on the whole history.
+    """
+    shop, store = Shop(spark, folder), open_store(spark, output)
+    history = prepare_features(feeds.start_master(store, shop.sales(), shop.scrapes()))
+    if demand.BOOSTED_MODELS not in store.names():
+        demand.run_boosted(store, history, split=Split(fraction=1.0))
+    feeds.merge_both_feeds(store, shop.table("sales_feed"), shop.table("price_feed"))
+    master = feeds.current_master(store, scoring.fitted_competitors(store))
+    return scoring.score_new_days(store, master)
+
+
+def refit_chosen_products(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    products: Sequence[str] | None = None,
+    grid: Grid = Grid(),
+) -> DataFrame:
+    """Both models' stored results, after some products were fitted again with the feeds applied.
+
+    Unless ``products`` names them, they are those to which the sales feed adds a selling day.
+    """
     shop, store = Shop(spark, folder), open_store(spark, output)
     history = feeds.start_master(store, shop.sales(), shop.scrapes())
-    scoring.store_code_book(store, history)
-    all_days = filled_split_rows(prepare_features(history), Split(fraction=1.0))
-    scoring.store_boosted_models(store, all_days)
+    demand.run_both_models(store, prepare_features(history), folder, grid)
     feeds.merge_both_feeds(store, shop.table("sales_feed"), shop.table("price_feed"))
-    return scoring.score_new_days(store, feeds.current_master(store), known_days=history)
+    current = feeds.current_master(store)
+    if products is None:
+        chosen = current.join(history, DAY_KEY, "left_anti")
+    else:
+        chosen = spark.createDataFrame(products, "string").toDF("prod_id")
+    refits.refit_products(store, prepare_features(current), chosen, grid)
+    return refits.results_after_refit(store)
+
+
+def demand_feature_sets(
+    spark: SparkSession, folder: str, feature_sets: Mapping[str, FeatureSet] = FEATURE_SETS
+) -> DataFrame:
+    """Both models' errors per product for each named choice of features."""
+    return compare_feature_sets(Shop(spark, folder).features(), feature_sets)
 
 
-def listed_demand_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Both models' errors for the listed products, each using only its hand-picked competitors."""
-    shop = Shop(spark, folder)
+def listed_demand_models(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run both models for the listed products, each on its hand-picked competitors; give errors.
+
+    Predictions, models and importances are stored as by ``demand_models_run``.
+    """
+    shop, store = Shop(spark, folder), open_store(spark, output)
     product_list = shop.table("product_list")
-    competitors = tuple(listed_competitors(product_list)) or COMPETITORS
-    daily = shop.daily().join(product_list, "prod_id", "left_semi")
-    master = attach_offers(daily, listed_offers(shop.offers(), product_list), competitors)
-    return demand.try_both_models(prepare_features(master), split=Split(competitors=competitors))
+    split = Split(competitors=listed_competitors(product_list) or COMPETITORS)
+    daily, offers = only_listed(shop.daily(), shop.offers(), product_list)
+    features = prepare_features(attach_offers(daily, offers, split.competitors))
+    return demand.run_both_models(store, features, f"the product list of {folder}", split=split)
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:

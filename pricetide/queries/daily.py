@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import daily, offers, previews
-from pricetide.operators.records import with_extraction_date
+from pricetide.operators.records import date_sales, with_extraction_date
 from pricetide.plans.exploration import FOCUS_PRODUCT
 from pricetide.plans.warehouse import store_daily_sales
 from pricetide.queries.shop import Shop, open_store
@@ -47,7 +47,9 @@ def product_daily_series(
     spark: SparkSession, folder: str, product: str = FOCUS_PRODUCT
 ) -> DataFrame:
     """One product's daily quantity and price."""
-    return daily.product_series(Shop(spark, folder).daily(), product)
+    # Unlike a comparison of the trimmed code, this filter reaches the scan.
+    lines = Shop(spark, folder).table("raw_sales").where(F.col("prod_id").contains(product))
+    return daily.product_series(daily.daily_sales(date_sales(lines)), product)
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:

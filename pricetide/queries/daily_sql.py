@@ -16,7 +16,10 @@ SALES_AGG = f"""
     SELECT *, revenue / nullif(qty_order, 0) AS price, lower(dayname(date_order)) AS day_week,
            month(date_order)::INTEGER AS month
     FROM (
-        SELECT prod_id, date_order, sum(qty_order) AS qty_order, sum(revenue) AS revenue
+        SELECT prod_id, date_order,
+               if(abs(sum(qty_order)) < 1e-12 * sum(abs(qty_order)), 0, sum(qty_order))
+                   AS qty_order,
+               sum(revenue) AS revenue
         FROM ({SALES_DATED}) WHERE prod_id IS NOT NULL AND date_order IS NOT NULL GROUP BY ALL
     )"""
 

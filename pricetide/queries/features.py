@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import cross_product, features, offers
-from pricetide.plans import demand, feeds, scoring
+from pricetide.plans import demand, feeds
 from pricetide.queries.shop import Shop, open_store
 from pricetide.schemas import COMPETITOR_COLUMNS, DAY_KEY
 
@@ -33,13 +33,13 @@ def product_prices_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_product_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales with the lead products' prices; a gap takes that product's lowest price."""
-    daily = Shop(spark, folder).daily().select(*DAY_KEY, "qty_order", "price")
+    daily = Shop(spark, folder).computed_daily().select(*DAY_KEY, "qty_order", "price")
     return cross_product.add_lead_prices(daily)
 
 
 def calendar_codes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each product's code book for weekdays and months, as stored for later scoring."""
-    return scoring.store_code_book(open_store(spark, output), Shop(spark, folder).daily())
+    return demand.store_code_book(open_store(spark, output), Shop(spark, folder).daily())
 
 
 def qty_lags(spark: SparkSession, folder: str) -> DataFrame:

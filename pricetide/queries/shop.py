@@ -8,7 +8,7 @@ from pricetide.operators.daily import daily_sales
 from pricetide.operators.features import prepare_features
 from pricetide.operators.offers import attach_offers, daily_offers, immediate
 from pricetide.operators.records import date_sales, date_scrapes
-from pricetide.runtime import scratch_folder
+from pricetide.runtime import materialize, scratch_folder
 from pricetide.sources.csv_files import PRICE_FILES, SALES_FILES, Layout
 from pricetide.sources.store import TableStore
 from pricetide.sources.tables import read_table
@@ -16,7 +16,7 @@ from pricetide.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Shop:
-    """A folder of input tables. Every method returns a plan; nothing is computed or cached."""
+    """A folder of input tables. Methods return plans and compute nothing, unless they say so."""
 
     spark: SparkSession
     folder: str
@@ -43,6 +43,10 @@ class Shop:
         """Sales per product and day."""
         return daily_sales(self.sales())
 
+    def computed_daily(self) -> DataFrame:
+        """Sales per product and day, computed now: for jobs that use them more than once."""
+        return materialize(self.daily())
+
     def offers(self) -> DataFrame:
         """The lowest immediate price per product, day and competitor."""
         return daily_offers(self.scrapes())

@@ -1,15 +1,18 @@
 """Model results as CSV files with headers, filed by model and product."""
 
+import logging
 import zlib
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.reshape import stack
 from pricetide.schemas import COMPETITOR_COLUMNS, DAY_KEY
 from pricetide.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 TABLE_PREFIX = "results_"
 
 
@@ -37,7 +40,7 @@ def write_results(
     offer_columns: Sequence[str] = COMPETITOR_COLUMNS,
     buckets: int = 16,
 ) -> DataFrame:
-    """Replace a model's result files, and return their rows.
+    """Replace a model's result files, log the folder that now holds them, and return their rows.
 
     Products are filed in hash buckets, which Spark splits into several files when they are large.
     A folder per product would mean millions of tiny files, and not every code is a valid name.
@@ -51,7 +54,9 @@ def write_results(
     )
     with store.transaction():
         store.set_note(f"{table}.buckets", buckets)
-        return store.replace(table, filed, file_format="csv", partition_by="bucket").drop("bucket")
+        written = store.replace(table, filed, file_format="csv", partition_by="bucket")
+        log.info("the result files of %s are in %s", model, store.location(table))
+    return written.drop("bucket")
 
 
 def read_results(
@@ -59,15 +64,15 @@ def read_results(
 ) -> DataFrame:
     """Read the result files of one model or of all, with the model's name in ``model``.
 
-    Files are read with the schema that was declared when they were written. Asking for one
-    product opens only the files of its bucket.
+    Files are read with the schema that was declared when they were written; a competitor that
+    only another model has is null. Asking for one product opens only the files of its bucket.
     """
     tables = [name for name in store.names() if name.startswith(TABLE_PREFIX)]
     if model is not None:
         tables = [name for name in tables if name == TABLE_PREFIX + model]
     if not tables:
         raise FileNotFoundError(f"no results of {model or 'any model'} in {store.folder.path}")
-    return reduce(DataFrame.unionByName, [_read_table(store, name, product) for name in tables])
+    return stack(_read_table(store, name, product) for name in tables)
 
 
 def _read_table(store: TableStore, table: str, product: str | None) -> DataFrame:

@@ -22,6 +22,7 @@ from pricetide.sources.filesystem import Folder
 
 COMMITS = "_commits"
 ROUTED = "routed"
+PENDING = " (pending)"
 FOLDERS_BEFORE_COMPACTION = 128
 PATCHES_BEFORE_COMPACTION = 16
 PATCH_SHARE_BEFORE_REWRITE = 0.25
@@ -68,7 +69,7 @@ class TableStore:
         self._load()
 
     def names(self) -> list[str]:
-        return sorted(self._tables)
+        return sorted(name for name in self._tables if not name.endswith(PENDING))
 
     def read(self, name: str) -> DataFrame:
         """Return the table as it is now; later writes don't change the returned rows."""
@@ -110,6 +111,13 @@ class TableStore:
         with self.transaction():
             self._tables.pop(name, None)
 
+    def publish_pending(self) -> None:
+        """Give all tables and notes whose names end in ``PENDING`` their own names, at once."""
+        with self.transaction():
+            for entries in (self._tables, self._notes):
+                for name in [name for name in entries if name.endswith(PENDING)]:
+                    entries[name.removesuffix(PENDING)] = entries.pop(name)
+
     def replace(
         self,
         name: str,
@@ -215,7 +223,7 @@ class TableStore:
         file_format: str = "parquet",
         partition_by: str | None = None,
     ) -> str:
-        written = self.folder.reserve(name)
+        written = self.folder.reserve(name.removesuffix(PENDING))
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
         writer.save(self.folder.path_of(written), partitionBy=partition_by)
         return written

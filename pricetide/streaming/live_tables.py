@@ -2,7 +2,7 @@
 
 The streams run the same operators as the batch jobs, so both give the same rows. A row counts
 toward its own day however late it is, so there is no watermark: the state holds one small
-entry per row of the table. A session from ``build_session`` keeps it on disk, in RocksDB.
+entry per row of the table. It is kept on disk, in RocksDB, unless the session chose otherwise.
 """
 
 from collections.abc import Sequence

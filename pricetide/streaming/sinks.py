@@ -1,12 +1,23 @@
 """Writing streams to a table store, so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.sources.store import TableStore
 
+# The state of a stream grows with its table, so it belongs on disk and not in the heap.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 def start_stream(
     rows: DataFrame,
@@ -34,13 +45,14 @@ def start_stream(
             store.set_note(last_batch, batch_no)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(commit_batch)
         .option("checkpointLocation", store.folder.path_of(f"_checkpoints/{name}"))
         .trigger(**trigger)
-        .start()
     )
+    with _stream_defaults(rows.sparkSession):
+        return writer.start()
 
 
 def keep_table_current(
@@ -49,3 +61,17 @@ def keep_table_current(
     """After each batch, upsert the rows of a streaming aggregate that the batch changed."""
     store.create_missing({name: totals.schema})
     return start_stream(totals, store, name, lambda batch: store.upsert(name, batch, key), interval)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the caller has not set, just while a starting stream copies the settings."""
+    with _starting:
+        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STREAM_DEFAULTS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

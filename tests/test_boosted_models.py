@@ -6,22 +6,26 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.models import boosted
+from pricetide.models import boosted, linear
 from pricetide.models.boosted import Grid
 from pricetide.models.trees import Boosting, Sample, boost
 from pricetide.operators.features import (
     NOT_FEATURES,
+    FeatureSet,
     choose_features,
     filled_split_rows,
     is_training,
+    split_rows,
 )
-from pricetide.plans import demand
+from pricetide.operators.records import date_sales
+from pricetide.plans import demand, scoring
+from pricetide.plans.feature_sets import FEATURE_SETS, compare_feature_sets
 from pricetide.queries import boosted as queries
-from pricetide.queries.features import days_with_listed_competitor
+from pricetide.queries.features import days_with_listed_competitor, features_refresh_after_feed
 from pricetide.queries.shop import open_store
 from pricetide.runtime import materialize
 from pricetide.schemas import DAY_KEY
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.interruptions import reopen
 
 SMALL = Boosting(n_estimators=8)
@@ -159,10 +163,76 @@ def test_extended_models_leave_out_a_products_own_price_column(spark, sample_sho
     assert counts["P1"] == own + competitors + other_lead_products
 
 
-def test_new_days_are_scored_by_models_that_never_saw_them(spark, sample_shop):
+def test_every_new_day_has_a_prediction_or_a_reason(spark, sample_shop):
     scored = materialize(queries.boosted_new_days(spark, sample_shop.folder))
-    assert scored.join(sample_shop.daily(), DAY_KEY).isEmpty()
-    assert scored.corr("y_test", "y_pred") > 0.7
+    in_feed = date_sales(sample_shop.table("sales_feed")).select(DAY_KEY).dropna()
+    assert_same_rows(scored.select(DAY_KEY), in_feed.subtract(sample_shop.daily().select(DAY_KEY)))
+    assert scored.where(F.isnull("y_pred") == F.isnull("reason")).isEmpty()
+    assert scored.dropna(subset="y_pred").corr("y_test", "y_pred") > 0.7
+
+
+def test_an_unseen_month_is_scored_as_the_nearest_and_other_days_say_why_not(make_shop, store):
+    def shop_of(days: list[tuple], without_offer: str = ""):
+        return make_shop(
+            raw_sales=[(p, day, units, units and 10 * units) for p, day, units in days],
+            comp_prices=[(p, day, "C1", 9.0, 2) for p, day, _ in days if day != without_offer],
+        )
+
+    history = [("P1", f"2024-0{m}-{d:02}", 10.0 * m) for m in (1, 3) for d in range(1, 29)]
+    tuning = {"grid": Grid((100,), (2,)), "feature_set": FeatureSet(keep=("month",))}
+    demand.run_boosted(store, shop_of(history).features(), **tuning)
+    scoring.store_scenario_models(store, filled_split_rows(shop_of(history).features()), SMALL)
+
+    later = [("P1", f"2024-{day}", 1.0) for day in ("02-01", "04-01", "04-03", "04-04", "12-01")]
+    later += [("P1", "2024-04-02", None), ("P1", "2024-03-29", 1.0), ("P2", "2024-04-01", 1.0)]
+    scored = scoring.score_new_days(reopen(store), shop_of(history + later, "2024-04-04").master())
+    january, march = pytest.approx(10, abs=0.01), pytest.approx(30, abs=0.01)
+    assert [row[2:] for row in rows_of(scored, *DAY_KEY, "y_pred", "unseen_month", "reason")] == [
+        (january, True, None),
+        (march, False, None),
+        (march, True, None),
+        (None, True, "no_price"),
+        (None, True, "no_previous_quantity"),
+        (None, True, "no_offer"),
+        (january, True, None),
+        (None, None, "no_model"),
+    ]
+
+
+def test_feature_sets_agree_with_the_jobs_and_with_least_squares(awkward_shop, odd_rows, store):
+    grid, sets = Grid((4,), (2,)), FEATURE_SETS | {"absent": FeatureSet(keep=("c4", "qty_order"))}
+    report = materialize(compare_feature_sets(awkward_shop.features(), sets, grid))
+    jobs = demand.run_both_models(store, awkward_shop.features(), "shop", grid)
+    expected = jobs.where("n_train >= 10").dropna().select("prod_id", "model", "mae", "mse")
+    as_in_jobs = report.where("(feature_set, model) IN (('all', 'GBR'), ('price_only', 'MLR'))")
+    found = as_in_jobs.selectExpr("prod_id", "model", "test_mae AS mae", "test_mse AS mse")
+    assert_same_rows(found.join(expected, ["prod_id", "model"], "left_semi"), expected)
+
+    training = odd_rows.where(is_training()).where("prod_id = 'P1'").toPandas()
+    fits = {(row.feature_set, row.model): row for row in report.where("prod_id = 'P1'").collect()}
+    assert fits["no_competitors", "GBR"].features == ["day_week", "month", "price", "qty_lag_1"]
+    x, y = training[fits["all", "MLR"].features].to_numpy(), training["qty_order"].to_numpy()
+    assert x.shape[1] == 9
+    residuals = y - x @ np.linalg.pinv(x) @ y
+    assert fits["all", "MLR"].train_mse == pytest.approx((residuals**2).mean())
+    assert fits["absent", "GBR"].features == fits["absent", "MLR"].features == []
+    assert fits["absent", "GBR"].train_mse == pytest.approx(y.var())
+
+
+def test_products_with_new_days_are_refitted_on_the_refreshed_features(spark, awkward_shop):
+    folder, grid = awkward_shop.folder, Grid((4,), (2,))
+    results = materialize(queries.refit_chosen_products(spark, folder, grid=grid))
+    refreshed = features_refresh_after_feed(spark, folder)
+    chosen = refreshed.join(awkward_shop.daily(), DAY_KEY, "left_anti").select("prod_id")
+    mixed = refreshed.join(chosen, "prod_id", "left_semi").withColumn("refitted", F.lit(True))
+    others = awkward_shop.features().join(chosen, "prod_id", "left_anti")
+    rows = split_rows(mixed.unionByName(others.withColumn("refitted", F.lit(False))))
+    baseline = results.where("model = 'MLR'").drop("model")
+    expected = linear.results_of(linear.fit_baseline(rows))
+    assert_same_rows(baseline, expected.select(baseline.columns))
+    same_days = baseline.where("n_train >= 10").drop("y_pred")
+    assert_same_rows(results.where("model = 'GBR'").select(same_days.columns), same_days)
+    assert set(rows_of(results, "refitted")) == {(False,), (True,)}
 
 
 def test_listed_products_are_modelled_on_days_with_a_listed_competitor(spark, sample_shop):
@@ -177,10 +247,13 @@ def test_listed_products_are_modelled_on_days_with_a_listed_competitor(spark, sa
 
 
 def test_the_pooled_model_scores_all_test_days_and_survives_storage(
-    sample_shop, store, rows, training_means
+    spark, sample_shop, store, rows, training_means
 ):
-    settings = Boosting(n_estimators=10, sample_features=False)
-    predictions = demand.run_pooled(store, sample_shop.features(), settings)
+    predictions = queries.boosted_pooled_model(spark, sample_shop.folder, store.folder.path)
+    store, scored = reopen(store), predictions.toPandas()
+    overall_mean = rows.where(is_training()).agg(F.avg("qty_order")).first()[0]
+    own, plain = (((scored["y_test"] - y) ** 2).mean() for y in (scored["y_pred"], overall_mean))
+    assert own < plain
     assert_beats_the_mean(predictions, training_means)
     reloaded = demand.load_pooled_model(reopen(store)).predict(rows.where(~is_training()))
     columns = [*DAY_KEY, "y_pred"]

@@ -8,12 +8,12 @@ from pricetide.models import boosted
 from pricetide.models.boosted import Grid
 from pricetide.operators.features import Split
 from pricetide.operators.reshape import prediction_series
-from pricetide.plans import demand, warehouse
+from pricetide.plans import demand, refits, warehouse
 from pricetide.plans.stages import has_unfinished_run, run_stages
 from pricetide.queries.linear import linear_metrics
 from pricetide.queries.shop import open_store
 from pricetide.sources.product_files import export_product_file, read_product_files
-from pricetide.sources.results import read_results, result_schema
+from pricetide.sources.results import read_results, result_schema, write_results
 from tests.comparison import assert_same_rows, rows_of
 from tests.interruptions import Stopped, reopen, stop_at_commit
 from tests.made_up_shop import AWKWARD_CODES
@@ -61,16 +61,20 @@ def test_a_rerun_replaces_the_earlier_results_and_report(awkward_shop, store):
     assert rows_of(read_results(reopen(store)), "prod_id") == [("P1",)] * report.n_test
 
 
-def test_both_models_resume_after_a_stop_without_refitting(spark, awkward_shop, store, monkeypatch):
+def test_a_stopped_run_stays_unseen_and_resumes_without_refits(
+    spark, awkward_shop, store, monkeypatch
+):
     features = awkward_shop.features()
     unbroken = demand.run_both_models(open_store(spark), features, "shop", GRID)
 
+    demand.run_both_models(store, features, "shop", GRID, split=Split(0.5))
+    earlier = {name: store.location(name) for name in store.names()}
     stop_at_commit(monkeypatch, store, 5)
     with pytest.raises(Stopped):
         demand.run_both_models(store, features, "shop", GRID)
     restarted = reopen(store)
     assert has_unfinished_run(restarted)
-    assert {"results_GBR", demand.MODEL_ERRORS}.isdisjoint(restarted.names())
+    assert {name: restarted.location(name) for name in restarted.names()} == earlier
 
     for module, finished_step in ((demand, "run_linear"), (boosted, "tune"), (boosted, "fit")):
         monkeypatch.delattr(module, finished_step)
@@ -105,3 +109,26 @@ def test_only_the_same_unfinished_run_is_resumed(store, monkeypatch):
     run_stages(store, "new settings", stages)
     run_stages(store, "new settings", stages)
     assert calls == ["a", "b"] * 3
+
+
+def test_models_with_different_competitors_are_read_together(awkward_shop, store):
+    results = demand.run_linear(store, awkward_shop.features())
+    write_results(store, "other", results.withColumn("c9", F.lit(1.5)), ["c1", "c9"])
+    assert set(rows_of(read_results(store), "model", "c9")) == {("MLR", None), ("other", 1.5)}
+
+
+def test_a_refit_replaces_the_chosen_products_and_no_others(spark, awkward_shop, store):
+    before, after = awkward_shop.features().where("month > 0"), awkward_shop.features()
+    demand.run_both_models(store, before, "before", GRID)
+    kept = {name: store.read(name) for name in store.names()}
+    demand.run_both_models(afresh := open_store(spark), after, "after", GRID)
+
+    is_chosen = F.col("prod_id").isin("P1", "flat")
+    report = refits.refit_products(store, after, after.where(is_chosen), GRID)
+    assert_same_rows(report, afresh.read(demand.MODEL_ERRORS).where(is_chosen))
+    for name in ("results_MLR", "results_GBR", demand.IMPORTANCES, demand.CODE_BOOK):
+        expected = kept[name].where(~is_chosen).union(afresh.read(name).where(is_chosen))
+        assert_same_rows(store.read(name), expected)
+    assert refits.results_after_refit(store).where(F.col("refitted") != is_chosen).isEmpty()
+    with pytest.raises(ValueError, match="competitors"):
+        refits.refit_products(store, after, after, split=Split(competitors=("C1",)))

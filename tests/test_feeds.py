@@ -1,5 +1,6 @@
 """Merged tables equal the ones computed afresh, whatever happens to the batches."""
 
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -11,9 +12,9 @@ from pricetide.operators.offers import lowest_prices
 from pricetide.operators.records import date_sales, date_scrapes
 from pricetide.plans import feeds
 from pricetide.plans.demand import FEATURES
-from pricetide.plans.warehouse import DAILY
 from tests.comparison import assert_same_rows, rows_of
 from tests.interruptions import Stopped, reopen, stop_at_commit
+from tests.scans import recorded_scans
 
 
 def hour(number: int) -> datetime:
@@ -29,6 +30,7 @@ def apply_with_mishaps(merge, store, feed, monkeypatch):
         merge(store, first)
     restarted = reopen(store)
     for batch in (first, third, second):
+        feeds.fold_changes(restarted)
         merge(restarted, batch)
     return restarted
 
@@ -38,7 +40,7 @@ def test_merged_daily_sales_count_each_message_once(awkward_shop, store, monkeyp
     feeds.start_daily_sales(store, awkward_shop.sales())
     store = apply_with_mishaps(feeds.merge_sales_batch, store, feed, monkeypatch)
     afresh = daily_sales(awkward_shop.sales().union(date_sales(feed.distinct())))
-    assert_same_rows(store.read(DAILY).drop("change_type"), afresh)
+    assert_same_rows(feeds.current_daily_sales(store).drop("change_type"), afresh)
 
 
 def test_merged_prices_follow_the_latest_version_of_each_scrape(awkward_shop, store, monkeypatch):
@@ -63,7 +65,7 @@ def test_days_say_whether_history_or_feed_made_them(make_shop, store):
         feeds.start_daily_sales(store, shop.sales())
         for batch in ("msg_id < 2", "msg_id >= 2"):
             feeds.merge_sales_batch(store, shop.table("sales_feed").where(batch))
-        assert rows_of(store.read(DAILY), "date_order", "qty_order", "price", "change_type") == [
+        assert rows_of(feeds.current_daily_sales(store), "date_order", "qty_order", "price", "change_type") == [
             (date(2024, 1, 1), 1.0, 10.0, "kept"),
             (date(2024, 1, 2), 3.0, 6.0, "updated"),
             (date(2024, 1, 3), 2.0, 4.0, "inserted"),
@@ -101,3 +103,27 @@ def test_a_late_sale_rewrites_the_rows_it_shifts_and_a_second_refresh_none(make_
     ]
     assert feeds.refresh_features(store, *batches).isEmpty()
     assert store.read(FEATURES).count() == 7
+
+
+def test_a_batch_scans_only_its_range_of_ids_and_no_history(spark, make_shop, store):
+    sale, scrape = ("P1", "2024-01-01", 1.0, 5.0), ("P1", "2024-01-01", "C1", 4.0, 2)
+    shop = make_shop(
+        raw_sales=[sale],
+        comp_prices=[scrape],
+        sales_feed=[(number, hour(0), *sale) for number in range(30)],
+        price_feed=[(number, hour(0), *scrape) for number in range(30)],
+    )
+
+    def batches(low: int, high: int) -> list:
+        keys = {"sales_feed": "msg_id", "price_feed": "scrape_id"}
+        return [shop.table(t).where(F.col(k).between(low, high)) for t, k in keys.items()]
+
+    feeds.start_master(store, shop.sales(), shop.scrapes())
+    for low in (0, 10):
+        feeds.merge_both_feeds(store, *batches(low, low + 9))
+    earlier = {f.rsplit("/", 2)[1] for name in store.names() for f in store.read(name).inputFiles()}
+    with recorded_scans(spark) as scans:
+        feeds.merge_both_feeds(store, *batches(15, 29))
+    of_earlier = [scan for scan in scans if any(folder in scan for folder in earlier)]
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\((\w+),15\), LessThanOrEqual\(\1,29\)"
+    assert {re.search(pushed, scan)[1] for scan in of_earlier} == {"msg_id", "scrape_id"}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.cli import QUERIES
 from pricetide.operators.joins import broadcast_if_small
+from tests.scans import recorded_scans
 
 
 @pytest.fixture(scope="module")
@@ -56,11 +57,31 @@ def test_raw_tables_are_scanned_once_and_shuffles_are_few(
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cross_product_prices",
+        "cross_product_wide",
+        "cross_product_pairs",
+        "cross_price_smooth",
+        "price_pair_smooth",
+        "fill_product_prices",
+        "cross_price_correlation",
+    ],
+)
+def test_queries_across_products_read_the_order_lines_once(session, awkward_shop, name):
+    with recorded_scans(session) as scans:
+        QUERIES[name](session, awkward_shop.folder).collect()
+    assert sum("raw_sales.parquet" in scan for scan in scans) == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(session, sample_shop, explain):
     offers = explain(QUERIES["competitor_box_stats"](session, sample_shop.folder))
     assert re.search(r"PushedFilters: \[.*EqualTo\(pay_type,2\)", offers)
     monthly = explain(QUERIES["monthly_sales"](session, sample_shop.folder))
     assert "revenue" not in monthly
+    series = explain(QUERIES["product_daily_series"](session, sample_shop.folder))
+    assert re.search(r"PushedFilters: \[.*StringContains\(prod_id,P1\)", series)
 
 
 def test_only_measured_small_tables_are_broadcast(session, explain):

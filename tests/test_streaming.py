@@ -1,5 +1,6 @@
 """Streams end with the batch results, although they are stopped and restarted on the way."""
 
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,12 @@ from pricetide.models.linear import score_baseline
 from pricetide.operators.daily import daily_sales
 from pricetide.operators.offers import lowest_prices
 from pricetide.operators.records import date_sales
-from pricetide.plans import warehouse
+from pricetide.plans import feeds, warehouse
 from pricetide.plans.demand import store_coefficients
 from pricetide.queries.shop import open_store
 from pricetide.sources.tables import stream_table
 from pricetide.streaming import ingest, live_tables
+from pricetide.streaming.sinks import STREAM_DEFAULTS
 from tests.comparison import assert_same_rows, rows_of
 from tests.interruptions import Stopped, reopen, stop_at_commit
 
@@ -108,3 +110,29 @@ def test_ingested_files_equal_a_batch_load(spark, csv_folders, run_with_stops):
     totals = ingest.ingested_totals(store)
     assert rows_of(totals.where("prod_id = 'P3'"), "row_count", "amount_sum") == [(1, 2.5)]
     assert totals.groupBy().sum("row_count").first()[0] == 81
+
+
+def test_state_is_on_disk_in_a_plain_session_whose_settings_stay(spark, store, as_stream):
+    assert not any(spark.conf.get(name, None) for name in STREAM_DEFAULTS)
+    stream = live_tables.follow_daily_sales(store, as_stream("raw_sales"))
+    assert not any(spark.conf.get(name, None) for name in STREAM_DEFAULTS)
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+
+
+def test_quantities_that_cancel_out_give_no_price_in_batch_feed_and_stream(spark, make_shop, store):
+    orders = enumerate(permutations([0.1, 0.2, -0.1, -0.2]))
+    lines = [(f"P{n}", "2024-01-01", quantity, 1.0) for n, order in orders for quantity in order]
+    lines += [("tiny", "2024-01-01", quantity, 1e-9) for quantity in (1.0, -1.0, 1e-9)]
+    shop = make_shop(raw_sales=lines, sales_feed=[(n, None, *line) for n, line in enumerate(lines)])
+    expected = [(0.0, None)] * 24 + [(pytest.approx(1e-9), pytest.approx(3))]
+    assert rows_of(shop.daily(), "qty_order", "price") == expected
+
+    feeds.start_daily_sales(store, shop.sales().limit(0))
+    for batch in ("msg_id % 4 < 3", "msg_id % 4 = 3"):
+        feeds.merge_sales_batch(store, shop.table("sales_feed").where(batch))
+    assert rows_of(feeds.current_daily_sales(store), "qty_order", "price") == expected
+
+    stream = stream_table(spark, f"{shop.folder}/raw_sales*", "raw_sales")
+    live_tables.follow_daily_sales(store, stream).awaitTermination()
+    assert rows_of(store.read(live_tables.DAILY_SALES), "qty_order", "price") == expected

@@ -5,9 +5,12 @@ import pytest
 from pricetide.operators.joins import join_lookup
 from pricetide.operators.offers import attach_all_offers
 from pricetide.operators.reshape import column_names
+from pricetide.plans.demand import IMPORTANCES
+from pricetide.queries.boosted import listed_demand_models
 from pricetide.queries.daily import competitor_prices_wide_open
 from pricetide.schemas import DAY_KEY
 from tests.comparison import assert_same_rows, rows_of
+from tests.interruptions import reopen
 
 
 def competitors_of(wide) -> dict[str, str]:
@@ -20,17 +23,37 @@ def test_any_code_gets_a_safe_name_of_its_own():
     assert list(column_names(codes).values()) == names
 
 
-@pytest.mark.parametrize("max_columns", [100, 3])
-def test_the_open_wide_table_holds_every_offer_of_a_selling_day(awkward_shop, max_columns):
-    daily, offers = awkward_shop.daily(), awkward_shop.offers()
-    wide = attach_all_offers(daily, offers, max_columns)
+@pytest.fixture
+def crowded_shop(make_shop):
+    """P1 has 149 competitors, and P2 one more, of its own."""
+    days, codes = [f"2024-01-{day:02}" for day in range(1, 16)], [f"C{n}" for n in range(1, 151)]
+    listed = [("P1", codes[:-1]), ("P2", codes[-1:])]
+    return make_shop(
+        raw_sales=[(p, day, 1.0 + n % 4, 20.0) for p, _ in listed for n, day in enumerate(days)],
+        comp_prices=[(p, day, code, 9.0, 2) for p, own in listed for code in own for day in days],
+        product_list=listed,
+    )
+
+
+def test_listed_models_take_any_number_of_competitors(spark, crowded_shop, store):
+    report = listed_demand_models(spark, crowded_shop.folder, store.folder.path)
+    assert rows_of(report, "n_train", "n_test") == [(12, 3)] * 4
+    used = reopen(store).read(IMPORTANCES).where("feature RLIKE '^c[0-9]'").groupBy("prod_id")
+    assert rows_of(used.count()) == [("P1", 149), ("P2", 1)]
+
+
+@pytest.mark.parametrize("tables", ["awkward_shop", "crowded_shop"])
+def test_the_open_wide_table_holds_every_offer_of_a_selling_day(request, tables):
+    shop = request.getfixturevalue(tables)
+    daily, offers = shop.daily(), shop.offers()
+    wide = attach_all_offers(daily, offers)
     assert_same_rows(wide.select(daily.columns), daily)
 
     rows, found, filled_columns = wide.collect(), [], defaultdict(set)
+    codes = competitors_of(wide)
     for row in rows:
-        cells = {name: code for name, code in competitors_of(wide).items() if row[name] is not None}
+        cells = {name: code for name, code in codes.items() if row[name] is not None}
         prices = [(code, row[name]) for name, code in cells.items()]
-        prices += row.asDict().get("other_offers") or []
         found += [(row.prod_id, row.date_order, *price) for price in prices]
         filled_columns[row.prod_id] |= cells.keys()
         assert row.offer_count == len(prices)
