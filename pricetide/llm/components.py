@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.scratch import Scratch
+from pricetide.llm.skew import with_group_values
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """From (node, other) edges, return (node, root) for all nodes but each component's smallest.
 
     It runs until every component is a star, which takes a number of steps that is polylogarithmic
-    in the longest chain. Minima are combined before the shuffle and stored, which leaves adaptive
-    execution free to split the join of a node with very many neighbours.
+    in the longest chain. No task ever holds all neighbours of a node.
     """
+    lowest = F.min(F.least("node", "other")).alias("lowest")
     edges = scratch.save(_downward(edges))
     while not _is_stars(edges):
-        both_ways = edges.union(edges.select("other", "node"))
-        raised = _with_lowest(both_ways, scratch).where(F.col("other") > F.col("node"))
-        edges = scratch.save(_downward(raised.select("other", "lowest")))
-        ends = F.explode(F.array("node", "other"))
-        edges = scratch.save(_downward(_with_lowest(edges, scratch).select(ends, "lowest")))
+        large = with_group_values(edges.union(edges.select("other", "node")), "node", lowest)
+        edges = _downward(large.where(F.col("other") > F.col("node")).select("other", "lowest"))
+        small = with_group_values(edges, "node", lowest)
+        edges = scratch.save(_downward(small.select(F.explode(F.array("node", "other")), "lowest")))
     return edges.withColumnRenamed("other", "root")
 
 
@@ -30,11 +30,6 @@ def _downward(edges: DataFrame) -> DataFrame:
     return turned.where(F.col("node") != F.col("other")).distinct()
 
 
-def _with_lowest(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    lowest = edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("lowest"))
-    return edges.join(scratch.save(lowest), "node")
-
-
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge downward has no other edge."""
     ends = edges.select(F.posexplode(F.array("other", "node")).alias("is_upper", "node"))

@@ -12,6 +12,7 @@ comparisons within itself. Then all other texts that share a prefix key meet. No
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +21,13 @@ from pricetide.llm.components import connected_components
 from pricetide.llm.documents import MAX_BROADCAST_BYTES, id_and_text, keep_documents, whole_text
 from pricetide.llm.minhash import Similarity, link_tile, sign
 from pricetide.llm.scratch import Scratch, stored
-from pricetide.llm.skew import attach
+from pricetide.llm.skew import with_group_values
 from pricetide.operators.joins import broadcast_if_small
 from pricetide.runtime import spread
 
 BLOCK_BYTES = 2 * 2**20
 BYTES_PER_COORDINATE = 24
+SEAT = ["crowd", "node", "known_as", "bytes"]
 TILE = ["crowd", "host_block", "guest_block"]
 
 
@@ -52,10 +54,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component, that with the smallest doc_id, with all its columns unchanged.
 
-    Of rows that tie, one stays. Rows without words are linked with nothing and all stay.
+    Of rows alike in id and text, one stays. Rows without words have no links, and so stay.
     """
     rows = _components(docs, similarity, block_bytes)
-    verdicts = rows.withColumn("kept", F.col("keeper").eqNullSafe(_precedence()))
+    kept = F.col("keeper").eqNullSafe(_precedence()).alias("kept")
+    verdicts = stored(rows.select("doc_id", "digest", kept), "verdicts")
     return keep_documents(docs, verdicts, _digest(whole_text("text")))
 
 
@@ -72,89 +75,78 @@ def _components(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Da
     rows = id_and_text(docs).withColumn("digest", _digest(F.col("text")))
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.save(_sign_distinct_texts(rows, similarity))
-        members = scratch.save(_find_hubs(_post_prefixes(texts, similarity, scratch), scratch))
+        members = _find_hubs(scratch.save(_post_prefixes(texts, similarity)))
+        members = scratch.save(members.join(texts.drop("signature"), "node"))
         contents = scratch.save(_fetch_contents(rows, texts, members))
-        meet = partial(_meet, contents, similarity, block_bytes, scratch)
+        meet = partial(_meet, contents, similarity, block_bytes)
 
         satellites = members.where(F.col("node") != F.col("hub.node"))
-        hubs = satellites.select("hub.node").distinct()
-        spokes = meet(
-            hosts=satellites.select(F.col("hub.node").alias("crowd"), "node", "node"),
-            guests=hubs.select("node", "node", "node"),
-        )
+        hosts = satellites.select("hub.node", "node", "node", "bytes")
+        hubs = satellites.select("hub").distinct().select(*["hub.node"] * 3, "hub.bytes")
+        spokes = scratch.save(meet(hosts=hosts, guests=hubs))
         crowds = scratch.save(_form_crowds(members, spokes))
-        rest = meet(hosts=crowds.drop("keys"), guests=_visits(crowds, scratch))
+        rest = meet(hosts=crowds.select(SEAT), guests=_visits(crowds))
         roots = connected_components(spokes.drop("crowd").union(rest.drop("crowd")), scratch)
 
-        labelled = texts.drop("signature").join(roots, "node", "left")
-        labelled = scratch.save(labelled.withColumn("root", F.coalesce("root", "node")))
-        keepers = labelled.groupBy("root").agg(F.min(_precedence()).alias("keeper"))
-        answers = attach(labelled, keepers, ["root"], spread_by="node")
-        answers = stored(answers.select("digest", "n_shingles", "keeper"), "text-components")
-    numbered = rows.select("doc_id", "digest", F.monotonically_increasing_id().alias("row"))
-    answered = attach(stored(numbered, "text-digests"), answers, ["digest"], spread_by="row")
-    keeper = F.when(F.col("n_shingles") > 0, F.col("keeper")).otherwise(_precedence())
-    return answered.withColumn("keeper", keeper)
+        rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        keepers = with_group_values(rooted, "root", F.min(_precedence()).alias("keeper"))
+        answers = texts.join(keepers.select("node", "keeper"), "node", "left")
+        keeper = F.when(F.col("n_shingles") > 0, F.coalesce("keeper", _precedence()))
+        answers = stored(answers.select("digest", "n_shingles", keeper.alias("keeper")), "keepers")
+    answered = rows.join(answers, "digest")
+    return answered.withColumn("keeper", F.coalesce("keeper", _precedence()))
 
 
 def _sign_distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """One node per distinct text, with its digest, smallest doc_id, n_shingles and signature."""
+    """One node per distinct text: digest, smallest doc_id, n_shingles, signature and tile bytes."""
     signed = map_texts(partial(sign, similarity), "n_shingles long, signature array<long>", "text")
+    size = F.octet_length("text") + BYTES_PER_COORDINATE * similarity.coordinates
     return (
-        rows.withColumn("signed", signed)
+        rows.withColumn("signed", signed.withField("bytes", size))
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("signed").alias("signed"))
         .select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "signed.*")
     )
 
 
-def _post_prefixes(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Return node, weight and key for the prefix keys that a text shares with any other.
+def _post_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return node, weight, bytes and key for the prefix keys that a text shares with any other.
 
     Keys that no other text has come first in the order and use up the prefix, so most texts are
     left with none. ``weight``, the summed length of a text's lists, says how central it is.
     """
-    postings = texts.select("node", F.explode("signature").alias("key"))
-    shared = scratch.save(postings.groupBy("key").count().where(F.col("count") > 1))
+    postings = texts.select("node", "bytes", F.explode("signature").alias("key"))
     by_rarity = (
-        postings.join(shared, "key")
-        .groupBy("node")
+        with_group_values(postings, "key", F.count("*").alias("length"))
+        .where(F.col("length") > 1)
+        .groupBy("node", "bytes")
         .agg(
-            F.sum("count").alias("weight"),
-            F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("keys"),
+            F.sum("length").alias("weight"),
+            F.sort_array(F.collect_list(F.struct("length", "key")))["key"].alias("keys"),
         )
         .where(F.size("keys") >= similarity.min_matches)
     )
     prefix = F.slice("keys", 1, F.size("keys") - similarity.min_matches + 1)
-    return scratch.save(by_rarity.select("node", "weight", F.explode(prefix).alias("key")))
+    return by_rarity.select("node", "weight", "bytes", F.explode(prefix).alias("key"))
 
 
-def _find_hubs(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Return node, hub (weight and node) and keys for texts with company in a prefix list."""
-    lists = prefixes.groupBy("key").agg(
-        F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("length")
-    )
+def _find_hubs(prefixes: DataFrame) -> DataFrame:
+    """Return node, hub (weight, node and bytes) and keys of texts that share a prefix list."""
+    most_central = F.max(F.struct("weight", "node", "bytes")).alias("hub")
     return (
-        prefixes.join(scratch.save(lists.where(F.col("length") > 1)), "key")
+        with_group_values(prefixes, "key", most_central, F.count("*").alias("length"))
+        .where(F.col("length") > 1)
         .groupBy("node")
         .agg(F.max("hub").alias("hub"), F.collect_list("key").alias("keys"))
     )
 
 
 def _fetch_contents(rows: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Return node, signature, text and the bytes that these take up in a tile, for the members."""
-    wanted = texts.join(members, "node", "left_semi")
-    sources = wanted.select("node", F.struct("doc_id", "digest").alias("source"))
-    found = rows.withColumn("source", F.struct("doc_id", "digest")).join(
-        broadcast_if_small(sources, MAX_BROADCAST_BYTES), "source"
-    )
-    size = F.octet_length("text") + BYTES_PER_COORDINATE * F.size("signature")
-    return (
-        found.select("node", "text")
-        .distinct()
-        .join(wanted, "node")
-        .select("node", "signature", "text", size.alias("bytes"))
-    )
+    """Return node, text and signature of the members. If they are few, no other text moves."""
+    source = F.struct("doc_id", "digest").alias("source")
+    wanted = broadcast_if_small(members.select("node", source), MAX_BROADCAST_BYTES)
+    found = rows.select("text", source).join(wanted, "source").select("node", "text").distinct()
+    return found.join(texts.join(wanted, "node").select("node", "signature"), "node")
 
 
 def _form_crowds(members: DataFrame, spokes: DataFrame) -> DataFrame:
@@ -167,48 +159,42 @@ def _form_crowds(members: DataFrame, spokes: DataFrame) -> DataFrame:
         F.struct("hub.weight", "hub.node", joined).alias("crowd"),
         "node",
         known_as.alias("known_as"),
+        "bytes",
         "keys",
     )
 
 
-def _visits(crowds: DataFrame, scratch: Scratch) -> DataFrame:
+def _visits(crowds: DataFrame) -> DataFrame:
     """A text visits each more central crowd in its prefix lists, and its own if not joined."""
     postings = crowds.withColumn("key", F.explode("keys"))
-    present = scratch.save(postings.select("key", F.col("crowd").alias("host")).distinct())
+    present = postings.select("key", F.col("crowd").alias("host")).distinct()
     host, own = F.col("host"), F.col("crowd")
     due = (host > own) | ((host == own) & ~own["joined"])
-    return postings.join(present, "key").where(due).select("host", "node", "known_as").distinct()
+    return postings.join(present, "key").where(due).select("host", *SEAT[1:]).distinct()
 
 
 def _meet(
     contents: DataFrame,
     similarity: Similarity,
     block_bytes: int,
-    scratch: Scratch,
     hosts: DataFrame,
     guests: DataFrame,
 ) -> DataFrame:
     """Join each crowd's guests to its hosts; return node, other and crowd for the edges found.
 
-    Both sides list crowd, node and known_as. They are cut into blocks of about ``block_bytes``,
-    and a tile is one block of hosts with one block of guests.
+    Both sides have the columns of ``SEAT``. They are cut into blocks of about ``block_bytes``, and
+    a tile is one block of hosts with one block of guests.
     """
-    columns, is_guest = ("crowd", "node", "known_as"), F.col("is_guest")
-    seats = hosts.toDF(*columns).withColumn("is_guest", F.lit(False))
-    seats = seats.union(guests.toDF(*columns).withColumn("is_guest", F.lit(True)))
-    seats = scratch.save(seats.join(contents.select("node", "bytes"), "node"))
-
-    def blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.least("bytes", F.lit(block_bytes)))) / block_bytes)
-
-    sizes = seats.groupBy("crowd").agg(
-        blocks(~is_guest).alias("host_blocks"), blocks(is_guest).alias("guest_blocks")
-    )
+    seats = hosts.toDF(*SEAT).withColumn("is_guest", F.lit(False))
+    seats = seats.union(guests.toDF(*SEAT).withColumn("is_guest", F.lit(True)))
+    is_guest, share = F.col("is_guest"), F.least(F.col("bytes") / block_bytes, F.lit(1))
+    sides = {"host_blocks": ~is_guest, "guest_blocks": is_guest}
+    blocks = [F.ceil(F.sum(F.when(side, share))).alias(name) for name, side in sides.items()]
     own_blocks = F.when(is_guest, F.col("guest_blocks")).otherwise(F.col("host_blocks"))
     other_blocks = F.col("host_blocks") + F.col("guest_blocks") - own_blocks
     own, other = F.pmod(F.xxhash64("node"), own_blocks), F.col("other_block")
     tiles = (
-        seats.join(scratch.save(sizes.dropna()), "crowd")
+        with_group_values(seats, "crowd", *blocks)
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
         .withColumn("host_block", F.when(is_guest, other).otherwise(own))
         .withColumn("guest_block", F.when(is_guest, own).otherwise(other))
@@ -216,9 +202,9 @@ def _meet(
         .select(*TILE, "known_as", "is_guest", "signature", "text")
     )
 
-    def link(tile):
+    def link(tile: pa.Table) -> pa.Table:
         edges = link_tile(similarity, tile)
         return edges.append_column("crowd", tile["crowd"][: len(edges)])
 
     schema = f"node long, other long, crowd {dict(tiles.dtypes)['crowd']}"
-    return scratch.save(spread(tiles, *TILE).groupBy(*TILE).applyInArrow(link, schema))
+    return spread(tiles, *TILE).groupBy(*TILE).applyInArrow(link, schema)

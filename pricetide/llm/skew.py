@@ -1,4 +1,4 @@
-"""Salting, for keys that may hold a large part of all rows."""
+"""Salting and splitting, for keys that may hold a large part of all rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,3 +23,13 @@ def attach(
     salted = rows.withColumn("salt", salt_of(rows.sparkSession, spread_by))
     repeated = salted.select(*on, "salt").distinct().join(lookup, on)
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
+
+
+def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates over the rows of each non-null key, as a window would, but safe for hot keys.
+
+    The aggregates are combined before the shuffle. Their key is selected as an aggregate too, which
+    makes Spark shuffle them anew: only then can adaptive execution split a hot key's join.
+    """
+    groups = rows.groupBy(F.col(key).alias("group")).agg(F.max(key).alias(key), *aggregates)
+    return rows.join(groups.drop("group"), key)
