@@ -18,8 +18,9 @@ LOWERING_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 # Below the combining marks nothing composes, and all Unicode versions agree on every character.
+# Only the dotted capital I leaves that range, when it is put in lower case.
 LATIN = "".join(map(chr, range(0x300)))
-BEYOND_LATIN = r"[^\x{0}-\x{2FF}]"
+BEYOND_LATIN = r"[^\x{0}-\x{2FF}]|\x{130}"
 # The bytes with which white space beyond ASCII begins in UTF-8.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
