@@ -27,7 +27,7 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     Texts are equal if they are identical once each run of white space is one space; null equals
     empty. Exactly one row of a group is kept: that with the smallest doc_id, a null id counting as
     the largest. Repeated rows all count in ``group_size``, and at most one of them is kept.
-    ``text_sha256`` is the digest of the normalised text, for reference only.
+    ``text_sha256`` is the digest of the normalised text; the groups do not rest on it.
     """
     with Scratch(docs.sparkSession) as scratch:
         named = stored(_name_texts(docs, block_bytes, scratch), "text-names")
