@@ -55,15 +55,17 @@ def test_gaps_take_the_mean_but_a_competitor_that_never_offers_stays_null(spark)
 def test_the_code_book_reproduces_the_codes_of_its_own_days(awkward_shop):
     book = features.calendar_code_book(awkward_shop.daily())
     coded = features.prepare_with_code_book(awkward_shop.master(), book)
-    assert_same_rows(coded, awkward_shop.features())
+    assert_same_rows(coded.drop("unseen_day_week", "unseen_month"), awkward_shop.features())
+    assert coded.where("unseen_day_week OR unseen_month").isEmpty()
 
 
 def test_the_code_book_keeps_codes_from_shifting_when_new_days_come(make_shop):
     old = [("P1", "2023-05-01", 1.0, 1.0), ("P1", "2023-11-01", 1.0, 1.0)]
     book = features.calendar_code_book(make_shop(raw_sales=old).daily())
     later = make_shop(raw_sales=[*old, ("P1", "2024-01-03", 1.0, 1.0)]).master()
-    coded = rows_of(features.prepare_with_code_book(later, book), "date_order", "day_week", "month")
-    assert [row[1:] for row in coded] == [(0, 0), (1, 1), (1, None)]
+    coded = features.prepare_with_code_book(later, book)
+    may, november, january = rows_of(coded, "date_order", "day_week", "month", "unseen_month")
+    assert [may[1:], november[1:], january[1:]] == [(0, 0, False), (1, 1, False), (1, 1, True)]
 
 
 def test_the_split_has_exact_sizes_and_ignores_partitioning_and_other_products(awkward_shop):

@@ -65,7 +65,8 @@ def test_days_say_whether_history_or_feed_made_them(make_shop, store):
         feeds.start_daily_sales(store, shop.sales())
         for batch in ("msg_id < 2", "msg_id >= 2"):
             feeds.merge_sales_batch(store, shop.table("sales_feed").where(batch))
-        assert rows_of(feeds.current_daily_sales(store), "date_order", "qty_order", "price", "change_type") == [
+        daily = feeds.current_daily_sales(store)
+        assert rows_of(daily, "date_order", "qty_order", "price", "change_type") == [
             (date(2024, 1, 1), 1.0, 10.0, "kept"),
             (date(2024, 1, 2), 3.0, 6.0, "updated"),
             (date(2024, 1, 3), 2.0, 4.0, "inserted"),
