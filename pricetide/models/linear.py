@@ -76,31 +76,33 @@ def fit_multiple(
 
     These values are null for a product whose features are collinear.
     """
-    product = Window.partitionBy("prod_id")
-    x = [F.col("features")[place] for place in range(len(features))]
+    places = range(len(features))
+    x = [F.col("features")[place] for place in places]
 
     def training_sum(term: Column) -> Column:
-        return F.sum(F.when(is_training(), term)).over(product)
+        return F.sum(F.when(is_training(), term))
+
+    def add_squared_error(so_far: Column, row: Column) -> Column:
+        return so_far + (row[TARGET] - fitted_value([row["features"][n] for n in places])) ** 2
 
     gram = F.array(*[F.array(*[training_sum(left * right) for right in x]) for left in x])
     moments = F.array(*[training_sum(value * F.col(TARGET)) for value in x])
+    test_rows = F.collect_list(F.when(~is_training(), F.struct("features", TARGET)))
     summed = (
         rows.where(F.col("n_train") >= min_training_rows)
         .withColumn("features", F.array(*features.values()))
-        .withColumns({"gram": gram, "moments": moments})
+        .groupBy("prod_id", "n_train")
+        .agg(gram.alias("gram"), moments.alias("moments"), test_rows.alias("test_rows"))
     )
-    diagonal = prod(F.col("gram")[place][place] for place in range(len(x)))
+    diagonal = prod(F.col("gram")[place][place] for place in places)
     independent = F.col("determinant") > COLLINEARITY_LIMIT * diagonal
-    error = F.col(TARGET) - fitted_value(x)
-    coefficients = [
-        F.first(F.col("solution")[place]).alias(f"coef_{name}")
-        for place, name in enumerate(features)
-    ]
+    coefficients = [F.col("solution")[n].alias(f"coef_{name}") for n, name in enumerate(features)]
+    squared_errors = F.aggregate("test_rows", F.lit(0.0), add_squared_error)
+    test_mse = F.try_divide(squared_errors, F.size("test_rows"))
     return (
         solve_normal_equations(summed, size=len(x))
         .withColumn("solution", F.when(independent, F.col("solution")))
-        .groupBy("prod_id", "n_train")
-        .agg(*coefficients, F.avg(F.when(~is_training(), error * error)).alias("test_mse"))
+        .select("prod_id", "n_train", *coefficients, test_mse.alias("test_mse"))
     )
 
 
