@@ -18,9 +18,8 @@ LOWERING_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 # Below the combining marks nothing composes, and all Unicode versions agree on every character.
-# Only the dotted capital I leaves that range, when it is put in lower case.
 LATIN = "".join(map(chr, range(0x300)))
-BEYOND_LATIN = r"[^\x{0}-\x{2FF}]|\x{130}"
+BEYOND_LATIN = r"[^\x{0}-\x{2FF}]"
 # The bytes with which white space beyond ASCII begins in UTF-8.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -107,10 +106,14 @@ def _split_pattern(settings: dict) -> str:
 
 
 def _compile_for_latin(pattern: str) -> re.Pattern:
-    """Spell out each character class, so that the quicker standard engine can run the pattern."""
+    """Spell out each character class, so that the quicker standard engine can run the pattern.
+
+    A few Latin capitals have their lower case in other blocks, so those are listed too.
+    """
 
     def listed(character_class: re.Match) -> str:
-        return "[" + re.escape("".join(regex.findall(character_class[0], LATIN))) + "]"
+        members = regex.findall(character_class[0], LATIN + LATIN.lower())
+        return "[" + re.escape("".join(members)) + "]"
 
     return re.compile(re.sub(r"\[[^]]*]|\\p\{\w+}|\\[sS]", listed, pattern))
 
