@@ -19,6 +19,7 @@ from pricetide.llm.batches import bytes_of, cut_bytes, slices
 from pricetide.llm.bpe import ID_TYPE, Vocabulary, pack_ids
 from pricetide.llm.documents import id_and_text
 from pricetide.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
+from pricetide.llm.scratch import Scratch
 from pricetide.llm.splitting import WordSplitter
 from pricetide.runtime import shared_folder
 from pricetide.sources.filesystem import Folder
@@ -35,17 +36,16 @@ def build_lexicon(
     lexicon without words, which still encodes every text.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_path)
-    frequent = (
+    counts = (
         id_and_text(docs)
         .select("text")
         .mapInArrow(partial(_count_words, vocabulary.splitter), "word string, uses long")
         .where(F.octet_length("word") <= MAX_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "word")
-        .limit(max_words)
     )
-    words = frequent.toArrow()["word"].combine_chunks()
+    with Scratch(spark) as scratch:
+        words = _most_used(scratch.save(counts), max_words)
     entries = zip(words.cast(pa.binary()).to_pylist(), vocabulary.encode_words(words).to_pylist())
     target, name = Folder(spark, folder or shared_folder(spark)), f"{uuid.uuid4().hex}.lexicon"
     target.publish_bytes(name, compile_lexicon(dict(entries)))
@@ -117,6 +117,15 @@ def _count_words(
             yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
 
 
+def _most_used(counts: DataFrame, max_words: int) -> pa.Array:
+    """Find the lowest count that qualifies first, or every partition would send its own best."""
+    levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(max_words).toArrow()
+    last_needed = int(np.searchsorted(np.cumsum(levels["count"].to_numpy()), max_words))
+    lowest = levels["uses"][last_needed].as_py() if last_needed < len(levels) else 0
+    frequent = counts.where(F.col("uses") >= lowest).orderBy(F.desc("uses"), "word")
+    return frequent.limit(max_words).toArrow()["word"].combine_chunks()
+
+
 def _map_slices(
     rows: DataFrame, convert: Callable[[pa.Array], list[pa.Array]], columns: str
 ) -> DataFrame:
