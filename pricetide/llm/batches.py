@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.documents import whole_text
 
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from pricetide.llm.batches import bounds_of, bytes_of, cut_bytes, ranges
 from pricetide.llm.splitting import BYTE_OF_LETTER, WordSplitter, bytes_of_token
@@ -39,13 +38,12 @@ class Vocabulary:
     """Read where the job is submitted and sent along with its tasks: executors need no file."""
 
     def __init__(self, path: str):
-        content = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(content)
+        settings = json.loads(Path(path).read_bytes())
         model = settings["model"]
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
         if model["type"] != "BPE" or any(model.get(option) for option in options):
             raise ValueError(f"{path} does not hold a plain BPE model")
-        self.splitter = WordSplitter(settings, Tokenizer.from_str(content))
+        self.splitter = WordSplitter(settings)
 
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         self.marks_word_ends = bool(word_end)

@@ -1,5 +1,6 @@
 """Splitting texts into the words within which a byte-pair tokenizer merges."""
 
+import json
 import re
 
 import numpy as np
@@ -48,7 +49,9 @@ class WordSplitter:
     own normalizer and pre-tokenizer, so results never depend on Python's Unicode tables.
     """
 
-    def __init__(self, settings: dict, tokenizer: Tokenizer):
+    def __init__(self, settings: dict):
+        without_model = settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}
+        tokenizer = Tokenizer.from_str(json.dumps(without_model))
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._pattern = _compile_for_latin(_split_pattern(settings))
         self._specials = _special_strings(settings)
