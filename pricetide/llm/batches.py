@@ -4,6 +4,9 @@ Texts repeat their words, so a batch is dictionary-encoded first and slow steps
 word once. Batches are cut by bytes, which bounds a worker's memory by its longest text.
 """
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -63,10 +66,24 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings or binaries into runs of at most ``max_bytes``; a longer value is a run alone."""
     bounds = bounds_of(pc.binary_length(values).fill_null(0).to_numpy())
     start = 0
+    release_memory()
     while start < len(values):
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
         yield slice(start, end)
         start = end
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers outlive their tasks, and Python, Arrow and the C library would each keep the most that
+    any task ever needed, on top of the executor's heap.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
