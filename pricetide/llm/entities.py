@@ -33,8 +33,14 @@ class Detector(NamedTuple):
     canonical: Callable[[str], str | None]
 
     def find(self, text: str) -> Iterator[Mention]:
-        for found in re.finditer(self.pattern, text):
-            if value := self.canonical(found[1]):
+        """A match that fails its check may have taken in a neighbour, so its parts are tried."""
+        pattern, start = re.compile(self.pattern), 0
+        while found := pattern.search(text, start):
+            start = found.start() + 1
+            while found and not (value := self.canonical(found[1])):
+                found = pattern.match(text, found.start(), text.rfind(" ", *found.span(1)))
+            if found:
+                start = found.end()
                 yield Mention(*found.span(1), self.kind, value)
 
 
@@ -77,6 +83,8 @@ def _secret(mention: str) -> str | None:
 SECRET_LABELS = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)"
 SECRET_PREFIXES = r"(?:AKIA|ASIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abp]-)"
 NORTH_AMERICAN_NUMBER = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+CARD_NUMBER = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
+YEAR = r"(?:1[89]|20)\d\d"
 
 DETECTORS = (
     Detector(
@@ -101,7 +109,7 @@ DETECTORS = (
     Detector(
         "card",
         r"\d{4}[ -]?\d{4}",
-        r"(?a)(?<!\d[.,])\b([2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))\b",
+        rf"(?a)(?<!\d[.,])\b(?!{YEAR}\b)({CARD_NUMBER})\b",
         _card,
     ),
     Detector(

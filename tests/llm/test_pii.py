@@ -56,6 +56,26 @@ def test_every_kind_is_replaced_by_a_valid_value_of_its_format(spark):
         assert kind == "ipv6" or re.sub(r"\w", "x", surrogate) == re.sub(r"\w", "x", value)
 
 
+@pytest.mark.parametrize(
+    ("frame", "value"),
+    [
+        ("IBAN {} BIC GKCCBEBB", "BE68 5390 0754 7034"),
+        ("{} 1500 EUR", "ES91 2100 0418 4502 0005 1332"),
+        ("ref AB12 {}", "DE89 3704 0044 0532 0130 00"),
+        ("in 2024 {} was charged", "4111 1111 1111 1111"),
+        ("room 3021 {} 1226", "4111 1111 1111 1111"),
+    ],
+)
+def test_neighbouring_groups_do_not_hide_a_number(frame, value):
+    text = frame.format(value)
+    (mentions,) = find_mentions(DETECTORS, pa.array([text]))
+    assert [text[mention.start : mention.end] for mention in mentions] == [value]
+
+
+def test_a_row_of_years_is_no_card():
+    assert kinds_in(" ".join(map(str, range(1990, 2060)))) == []
+
+
 def test_harmless_and_odd_rows_are_unchanged_with_all_their_columns(spark):
     docs = documents(spark, [*odd_rows(), *enumerate(HARMLESS)])
     result = pseudonymize(docs)
