@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pricetide.llm import streets
 from pricetide.llm.names import SURNAME_ENDINGS, TITLES
 
 
@@ -82,6 +83,7 @@ def _secret(mention: str) -> str | None:
 
 SECRET_LABELS = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)"
 SECRET_PREFIXES = r"(?:AKIA|ASIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abp]-)"
+PHONE_LABELS = r"(?i:phone|mobile?|fax|t[eé]l(?:[eé]phone|[eé]fono?)?)\.? ?:? ?"
 NORTH_AMERICAN_NUMBER = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 CARD_NUMBER = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
 YEAR = r"(?:1[89]|20)\d\d"
@@ -100,6 +102,7 @@ DETECTORS = (
         _secret,
     ),
     Detector("secret", SECRET_PREFIXES, rf"(?a)\b{SECRET_PREFIXES}([\w-]{{16,}})", str),
+    Detector("secret", "eyJ", r"(?a)(?<![\w-])eyJ([\w-]{8,}(?:\.[\w-]{8,}){2})", str),
     Detector(
         "iban",
         r"[A-Z]{2}\d\d",
@@ -138,6 +141,13 @@ DETECTORS = (
         r"(?a)(?<!\w)\+(?:7|[2-9]\d\d(?=[ .-])|[2-9]\d)[ .-]?(\(?\d(?:\)?[ .-]?\d){6,12})\b",
         _phone,
     ),
+    Detector(
+        "phone",
+        rf"{PHONE_LABELS}\(?\d",
+        rf"(?a)\b{PHONE_LABELS}(?!{YEAR}\b|1\b)(\(?\d(?:\)?[ ./-]?\d){{7,12}})\b",
+        _phone,
+    ),
+    Detector("street", rf"(?:{streets.TYPES})\b", rf"\b({streets.ADDRESS})\b", streets.own_parts),
 )
 
 

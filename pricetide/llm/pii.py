@@ -1,6 +1,6 @@
 """Replacing personal data by surrogates that keep a corpus readable and its references intact.
 
-It finds e-mail addresses, phone, card, bank account and social security numbers, IP addresses,
+It finds e-mail, street and IP addresses, phone, card, bank account and social security numbers,
 access keys and personal names. One entity gets one surrogate in all documents, however it is
 written. Spark checks the surrogates of the whole corpus against each other and against all real
 values, and entities that collide draw again, so different entities stay different.

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 
 from pricetide.llm.entities import iban_remainder, luhn_remainder
 from pricetide.llm.names import LETTER_CLASSES, SURNAME_ENDINGS
+from pricetide.llm.streets import with_parts
 
 # A short format has few values, and the corpus may use them up. From this attempt on, every
 # attempt makes the stand-in longer, so that a free one is always found.
@@ -53,6 +54,13 @@ class Surrogates:
                 domain, _, top_level = host.rpartition(".")
                 domain = _scramble(domain, random.Random(self.tag("domain", host)))
                 return f"{letters}{_scramble(mailbox, chance)}@{domain}.{top_level}"
+            case "street":
+                name = value.strip(string.digits + " ")
+                before, _, after = value.partition(name) if name else (value, "", "")
+                number = (before + after).strip()
+                number = chance.choice("123456789") + _scramble(number[1:], chance) + digits
+                name = _scramble(name, random.Random(self.tag("street_name", name)))
+                return f"{number} {name}".strip() if before else f"{name} {number}"
             case "card":
                 body = value[:2] + _scramble(value[2:-1], chance) + digits
                 return body + str(-luhn_remainder(body + "0") % 10)
@@ -82,6 +90,8 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
     """Give a canonical stand-in the separators, case and gendered ending of one mention."""
     if kind == "secret":
         return surrogate
+    if kind == "street":
+        return with_parts(mention, surrogate)
     if kind in FORMATTED_NUMBERS:
         signs = list(surrogate.upper())
         laid_over = [signs.pop() if signs and old.isalnum() else old for old in reversed(mention)]

@@ -26,12 +26,22 @@ EXAMPLES = [
     ("ipv4", "from {}.", "198.51.100.7"),
     ("secret", 'TOKEN = "{}"', "0123456789ABCDEF0123456789ABCDEF"),
     ("secret", "key AKIA{} here", "IOSFODNN7EXAMPLE"),
+    ("secret", "Bearer eyJ{}", "hbGciOiJub25lIn0.eyJzdWIiOiJtYWRlLXVwIn0.bWFkZS11cA"),
+    ("phone", "Tel.: {}", "020 7946 0959"),
+    ("phone", "téléphone : {}.", "01 99 00 12 34"),
+    ("street", "lives at {}, upstairs", "221B Baker Street"),
+    ("street", "{} is shut", "12 Lane Road"),
+    ("street", "wohnt {} in Ulm", "Lindenstraße 12a"),
+    ("street", "an die {}.", "Alte-Mühlen-Str. 7"),
+    ("street", "au {} à Lyon", "8, rue de l'Église"),
+    ("street", "en la {}.", "Calle de Alcalá, 42"),
     ("ipv6", "host {} is up", "2001:db8::8a2e:370:7334"),
 ]
 HARMLESS = [
     "Version 2.0.1 of 2024-01-15 cost 1,234.50 at 12:30:45, see section 1.2.3.4.5.",
     "Order 4111111111111112 and 999.1.1.1 pass no check, nor does DE00 3704 0044 0532 0130 00.",
     "The token is spent, the password: forgotten. Meet @ noon in New York. Paul went home.",
+    "In 2008 Wall Street fell. Sie ging zur Hauptstraße. 12 Leute kamen. Mobile 2019-2024.",
 ]
 
 
@@ -113,10 +123,26 @@ def test_an_entity_has_one_surrogate_however_it_is_written_and_the_key_decides_w
     assert not set(rewritten(spark, texts, key="another key")) & set(first)
 
 
+def test_addresses_keep_their_type_of_street_and_neighbours_their_street(spark):
+    texts = ["12 Baker Street", "12 Baker St", "14 Baker Street", "Lindenstraße 3", "Lindenstr. 3"]
+    full, short, neighbour, german, abbreviated = map(str.split, rewritten(spark, texts))
+    assert full[:2] == short[:2] and (full[2], short[2]) == ("Street", "St")
+    assert neighbour[1] == full[1] != "Baker" and neighbour[0] != full[0]
+    assert abbreviated == [german[0].replace("straße", "str."), german[1]] != texts[-1].split()
+
+
+def test_a_national_number_is_the_same_entity_as_its_international_form(spark):
+    texts = ["Tel 020 7946 0958", "+44 20 7946 0958", "Phone: 1-212-555-0142", "212-555-0142"]
+    national, international, long_distance, local = rewritten(spark, texts)
+    assert national == international.replace("+44 ", "Tel 0") != texts[0]
+    assert long_distance == f"Phone: 1-{local}"
+
+
 def test_entities_stay_distinct_even_when_their_format_runs_out(spark):
     surnames = [f"Mr {a}{b}" for a in "BCDFGHJKLMNP" for b in "aeiou"]
     addresses = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
-    originals = surnames + addresses
+    houses = [f"{n} {a}{b} Road" for n in range(1, 10) for a in "BCDFGHJKLM" for b in "aeiou"]
+    originals = surnames + addresses + houses
     replaced = rewritten(spark, originals * 2)
     assert replaced[: len(originals)] == replaced[len(originals) :]
     assert len(set(replaced) - set(originals)) == len(originals)
@@ -134,7 +160,9 @@ def test_an_empty_table_gives_no_rows(spark):
     assert replace_pii(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("filler", ["a", "a.", "1", "1.", "1 ", "token ", "+4", "Mr ", "a@"])
+@pytest.mark.parametrize(
+    "filler", ["a", "a.", "1", "1.", "1 ", "token ", "+4", "Mr ", "a@", "eyJ-", "Aa-St ", "AB12 "]
+)
 def test_long_runs_of_near_misses_are_searched_to_their_end(filler):
     assert kinds_in(filler * 20_000 + " | ann@example.org")[-1] == "email"
 
