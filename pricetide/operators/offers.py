@@ -5,7 +5,7 @@ An offer is a competitor's lowest immediate-payment price for a product on a day
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.cleaning import all_present
@@ -79,13 +79,20 @@ def attach_all_offers(daily: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def coverage(daily: DataFrame, offers: DataFrame) -> DataFrame:
-    """For each product and competitor, the share of selling days on which it has an offer."""
-    selling_days = daily.groupBy("prod_id").agg(F.count("*").alias("selling_days"))
+    """For each product and competitor, the share of selling days on which it has an offer.
+
+    Selling days are stacked with the offers as rows without a competitor. Both have one row per
+    day by now, so a single shuffle by product serves for matching and for counting.
+    """
+    is_sale, by_product = F.isnull("competitor"), Window.partitionBy("prod_id")
     return (
-        offers.join(daily, DAY_KEY, "left_semi")
+        offers.select(OFFER_KEY)
+        .unionByName(daily.select(DAY_KEY), allowMissingColumns=True)
+        .withColumn("selling_days", F.count_if(is_sale).over(by_product))
+        .withColumn("sold", F.max(is_sale).over(by_product.orderBy(DAY_KEY).rangeBetween(0, 0)))
+        .where(F.col("sold") & ~is_sale)
         .groupBy(PAIR_KEY)
-        .agg(F.count("*").alias("priced_days"))
-        .join(selling_days, "prod_id")
+        .agg(F.count("*").alias("priced_days"), F.max("selling_days").alias("selling_days"))
         .withColumn("coverage", F.col("priced_days") / F.col("selling_days"))
     )
 

@@ -45,7 +45,7 @@ def explain(capsys):
         ("linear_backtest", 2, 3),
         ("multiple_linear_fit", 2, 3),
         ("boosted_learning_curve", 2, 4),
-        ("competitor_coverage", 2, 6),
+        ("competitor_coverage", 2, 3),
     ],
 )
 def test_raw_tables_are_scanned_once_and_shuffles_are_few(
