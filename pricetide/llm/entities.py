@@ -147,7 +147,7 @@ DETECTORS = (
         rf"(?a)\b{PHONE_LABELS}(?!{YEAR}\b|1\b)(\(?\d(?:\)?[ ./-]?\d){{7,12}})\b",
         _phone,
     ),
-    Detector("street", rf"(?:{streets.TYPES})\b", rf"\b({streets.ADDRESS})\b", streets.own_parts),
+    Detector("street", streets.HINT, rf"\b({streets.ADDRESS})\b", streets.own_parts),
 )
 
 

@@ -30,6 +30,8 @@ ADDRESS = "|".join(
         f"(?:{SPANISH_TYPES}) {PARTICLE}{NAME},? {NUMBER}",
     ]
 )
+# Every address has its number within a few words of its type of street.
+HINT = rf"[0-9][A-Za-z]?,? (?:[^ ]+ ){{0,3}}(?:{TYPES})\b|(?:{TYPES})\.? (?:[^ ]+ ){{0,5}}[1-9]"
 OWN_PART = re.compile(rf"[0-9]+|(?!(?:{TYPES})\b){CAPITAL}{SMALL}+?(?=(?:{GERMAN_ENDINGS})?\b)")
 
 

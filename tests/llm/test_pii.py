@@ -82,6 +82,19 @@ def test_neighbouring_groups_do_not_hide_a_number(frame, value):
     assert [text[mention.start : mention.end] for mention in mentions] == [value]
 
 
+@pytest.mark.parametrize(
+    "address",
+    [
+        "10250b Old Mill Pond Rd",
+        "Neue Straße 9",
+        "3a, Allée des Trois Petits Ponts",
+        "Avenida de los Tres Reyes Magos, 120",
+    ],
+)
+def test_the_longest_form_of_address_in_each_language_is_found(address):
+    assert kinds_in(address) == ["street"]
+
+
 def test_a_row_of_years_is_no_card():
     assert kinds_in(" ".join(map(str, range(1990, 2060)))) == []
 
