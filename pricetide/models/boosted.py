@@ -20,7 +20,7 @@ from pricetide.schemas import DAY_KEY
 
 MIN_TRAINING_ROWS = 10
 SEED = 5
-FITS_GROWN_TOGETHER = 20
+FITS_GROWN_TOGETHER = 400
 
 # The last bits of a distributed sum vary from run to run, and must not move a split.
 FEATURE_TYPE = "float"
@@ -76,7 +76,7 @@ def tune(rows: DataFrame, grid: Grid = Grid(), seed: int = SEED) -> DataFrame:
         actual = fitted.y[~fitted.is_training]
         if np.ptp(actual) == 0:
             return row.prod_id, row.depths, np.zeros(len(tree_counts))
-        unexplained = fitted.staged_mse(~fitted.is_training)[tree_counts] / actual.var()
+        unexplained = fitted.staged_mse(~fitted.is_training, tree_counts) / actual.var()
         return row.prod_id, row.depths, 1 - unexplained
 
     features = feature_columns(rows)
@@ -238,8 +238,9 @@ class _Fit:
     def sample(self, seed: int) -> Sample:
         return Sample(self.x[self.is_training], self.y[self.is_training], seed)
 
-    def staged_mse(self, days: np.ndarray) -> np.ndarray:
-        return ((self.model.predict_in_stages(self.x[days]) - self.y[days]) ** 2).mean(axis=1)
+    def staged_mse(self, days: np.ndarray, stages: list[int] | slice = slice(None)) -> np.ndarray:
+        predictions = self.model.predict_in_stages(self.x[days])[stages]
+        return ((predictions - self.y[days]) ** 2).mean(axis=1)
 
 
 def _run_fits(
@@ -249,17 +250,18 @@ def _run_fits(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (n_estimators, max_depth), alike in batch.groupby(MODEL_SIZE):
-                sized = replace(settings, n_estimators=int(n_estimators), max_depth=int(max_depth))
+            for max_depth, alike in batch.groupby("max_depth"):
+                sized = replace(settings, max_depth=int(max_depth))
                 for start in range(0, len(alike), FITS_GROWN_TOGETHER):
                     rows = list(alike.iloc[start : start + FITS_GROWN_TOGETHER].itertuples())
                     unpacked = [_Fit.unpack(row, features) for row in rows]
-                    models = boost([u.sample(row.seed) for u, row in zip(unpacked, rows)], sized)
+                    samples = [u.sample(row.seed) for u, row in zip(unpacked, rows)]
+                    models = boost(samples, sized, [row.n_estimators for row in rows])
                     fitted = [replace(u, model=model) for u, model in zip(unpacked, models)]
                     yield pd.DataFrame(map(to_row, rows, fitted))
 
     # Fits of similar size are neighbours, so that little padding is needed to grow them together.
-    order = [*MODEL_SIZE, "n_train", "prod_id", "held_from"]
+    order = ["max_depth", "n_train", "prod_id", "held_from"]
     return fits.sortWithinPartitions(order).mapInPandas(run, schema)
 
 

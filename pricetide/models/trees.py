@@ -5,13 +5,24 @@ model per product. A product has one row per day, so its trees are grown inside
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
 MIN_GAIN = 1e-12
 
+# A batch is large enough to outweigh the cost of each numpy call, and small enough to stay cached.
+ROWS_PER_BATCH = 60_000
+MODELS_PER_BATCH = 300
+# Padding with this many feature values costs about as much as one more batch, or part of a level.
+PADDING_PER_BATCH = 35_000
+PADDING_PER_PART = 16_000
+# From this many columns on, adding row to row is quicker than numpy's cumsum.
+MANY_COLUMNS = 400
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -50,125 +61,279 @@ class Ensemble:
     def predict_in_stages(self, x: np.ndarray) -> np.ndarray:
         """Row t holds the predictions of the first t trees, from none to all."""
         trees, splits = self.feature.shape
-        tree, row = np.arange(trees)[:, None], np.arange(len(x))
-        node = np.zeros((trees, len(x)), dtype=np.intp)
-        for _ in range(splits.bit_length()):
-            split = tree * splits + node
-            value = x.take(row * x.shape[1] + self.feature.take(split))
-            node = 2 * node + 1 + (value > self.threshold.take(split))
-        steps = self.leaf.take(tree * (splits + 1) + node - splits)
-        return np.vstack([np.full(len(x), self.base), steps]).cumsum(axis=0)
-
-
-def boost(samples: Sequence[Sample], settings: Boosting) -> list[Ensemble]:
-    """Fit one model per sample.
-
-    The samples are padded to one size and their trees grow side by side, so that they share
-    every array operation. No model depends on the others in its company.
+        columns = np.ascontiguousarray(x.T, dtype=float)
+        node = np.zeros((trees, len(x)), dtype=np.min_scalar_type(2 * splits))
+        for level in range(splits.bit_length()):
+            right = np.zeros(node.shape, dtype=bool)
+            for split in range(2**level - 1, 2 ** (level + 1) - 1):
+                values = columns.take(self.feature[:, split], axis=0)
+                right |= (node == split) & (values > self.threshold[:, split, None])
+            node = 2 * node + 1 + right
+        steps = self.leaf.take(np.arange(trees)[:, None] * (splits + 1) - splits + node)
+        return _accumulate(np.vstack([np.full(len(x), self.base), steps]))
+
+
+def boost(
+    samples: Sequence[Sample], settings: Boosting, tree_counts: Sequence[int] | None = None
+) -> list[Ensemble]:
+    """Fit one model per sample; ``tree_counts`` may give each its own number of trees.
+
+    Samples of similar shape are padded to one size and their trees grow side by side, so that they
+    share every array operation. No model depends on the others in its company.
+    """
+    counts = np.full(len(samples), settings.n_estimators if tree_counts is None else tree_counts)
+    shapes = np.array([(len(s.y), _tried_count(s.x.shape[1], settings)) for s in samples])
+    residuals = [sample.y - sample.y.mean() for sample in samples]
+    grown = [[] for _ in samples]
+    for done, goal in pairwise([0, *np.unique(counts).tolist()]):
+        for batch in _batches(np.flatnonzero(counts >= goal), shapes):
+            unexplained = [replace(samples[place], y=residuals[place]) for place in batch]
+            added = _add_trees(unexplained, replace(settings, n_estimators=goal), done)
+            for place, (left, *parts) in zip(batch, added):
+                residuals[place] = left[: len(residuals[place])]
+                grown[place].append(parts)
+    return [
+        Ensemble(sample.y.mean(), *map(np.concatenate, zip(*parts)))
+        for sample, parts in zip(samples, grown)
+    ]
+
+
+def _batches(places: np.ndarray, shapes: np.ndarray) -> list[np.ndarray]:
+    """Divide samples, given the rows of each and the features it tries, until padding is cheap."""
+
+    def padded(parts: list[np.ndarray]) -> int:
+        return sum(len(part) * shapes[part].max(axis=0, initial=0).prod() for part in parts)
+
+    is_large = shapes[places] > shapes[places].mean(axis=0)
+    halves = min(([places[large], places[~large]] for large in is_large.T), key=padded)
+    if padded([places]) - padded(halves) > PADDING_PER_BATCH:
+        return [batch for half in halves for batch in _batches(half, shapes)]
+    rows = shapes[places, 0]
+    room = min(MODELS_PER_BATCH, math.ceil(ROWS_PER_BATCH / rows.max()))
+    return np.array_split(places[rows.argsort(kind="stable")], math.ceil(len(places) / room))
+
+
+def _add_trees(samples: Sequence[Sample], settings: Boosting, done: int) -> Iterator[tuple]:
+    """Grow the trees after the first ``done``, whose residuals are the samples' targets.
+
+    Yields each model's new residuals, padded, and the parts of the added trees.
     """
-    trees, models, splits = settings.n_estimators, len(samples), 2**settings.max_depth - 1
+    trees, models, splits = settings.n_estimators - done, len(samples), 2**settings.max_depth - 1
     rows, width = np.max([sample.x.shape for sample in samples], axis=0)
     x = np.full((models, width, rows), np.inf)
-    residuals = np.zeros((models, rows))
+    residuals = np.zeros((rows, models))
     bags = np.zeros((trees, models, rows), dtype=bool)
-    tried = np.zeros((trees, models, splits, _tried_count(width, settings)), dtype=np.intp)
+    tries = range(_tried_count(width, settings))
+    tried = np.zeros((trees, models, splits, len(tries)), dtype=np.min_scalar_type(width))
+    # The folds of a product have one seed, and so mostly the same draws.
+    draw_rows, draw_features = cache(_draw_rows), cache(_draw_features)
     for model, sample in enumerate(samples):
         size, own_width = sample.x.shape
         x[model, :own_width, :size] = sample.x.T
-        residuals[model, :size] = sample.y - sample.y.mean()
-        bags[:, model, :size], own_tried = _draw_rows_and_features(sample, settings)
-        tried[:, model] = own_tried.take(range(tried.shape[-1]), axis=-1, mode="wrap")
+        residuals[:size, model] = sample.y
+        bags[:, model, :size] = draw_rows(sample.seed, size, settings)[done:]
+        is_constant = tuple((sample.x == sample.x[0]).all(axis=0))
+        own_tried = draw_features(sample.seed, is_constant, settings)[done:]
+        tried[:, model] = own_tried.take(tries, axis=-1, mode="wrap")
 
-    grower, grown = _TreeGrower(x, settings), []
-    for bag, tried_by_node in zip(bags, tried):
-        tree, step = grower.grow(residuals, bag, tried_by_node)
-        grown.append(tree)
-        residuals -= step
-    parts = [np.stack(part, axis=1) for part in zip(*grown)]
-    return [Ensemble(sample.y.mean(), *own) for sample, *own in zip(samples, *parts)]
+    grower = _TreeGrower(x, residuals, settings)
+    grown = [grower.grow(bag.T.copy(), tried_by_node) for bag, tried_by_node in zip(bags, tried)]
+    return zip(residuals.T, *(np.stack(part, axis=1) for part in zip(*grown)))
 
 
 def _tried_count(width: int, settings: Boosting) -> int:
     return math.isqrt(width) if settings.sample_features else width
 
 
-def _draw_rows_and_features(sample: Sample, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
-    """For each tree, a mask of the rows it sees, and the features that each of its nodes tries.
+def _draw_rows(seed: int, size: int, settings: Boosting) -> np.ndarray:
+    """For each tree, a mask of the rows it sees."""
+    bag = np.arange(size) < max(int(settings.subsample * size), 1)
+    if bag.all():
+        return np.broadcast_to(bag, (settings.n_estimators, size))
+    (stream,) = np.random.default_rng(seed).spawn(1)
+    # Numpy shuffles whole machine words faster than single bytes.
+    bags = np.tile(bag.astype(np.intp), (settings.n_estimators, 1))
+    return stream.permuted(bags, axis=1, out=bags).astype(bool)
+
+
+def _draw_features(seed: int, is_constant: tuple[bool, ...], settings: Boosting) -> np.ndarray:
+    """For each tree, the features that each of its nodes tries.
 
     Each level has a random stream of its own, so a node's draw does not depend on how many
     trees or levels follow. Constant features are drawn last.
     """
-    trees, (size, width) = settings.n_estimators, sample.x.shape
-    row_stream, *level_streams = np.random.default_rng(sample.seed).spawn(1 + settings.max_depth)
-    bag = np.arange(size) < max(int(settings.subsample * size), 1)
-    bags = np.tile(bag, (trees, 1))
+    trees, width = settings.n_estimators, len(is_constant)
+    _, *level_streams = np.random.default_rng(seed).spawn(1 + settings.max_depth)
     lots = [stream.random((trees, 2**level, width)) for level, stream in enumerate(level_streams)]
-    is_constant = (sample.x == sample.x[0]).all(axis=0)
     shuffled = (np.hstack([np.empty((trees, 0, width)), *lots]) + is_constant).argsort()
-    tried = shuffled[..., : _tried_count(width, settings)]
-    return bags if bag.all() else row_stream.permuted(bags, axis=1), tried
+    return shuffled[..., : _tried_count(width, settings)].astype(np.min_scalar_type(width))
 
 
 class _TreeGrower:
-    """Grows the next tree of several models, given their features as (model, feature, row)."""
-
-    def __init__(self, x: np.ndarray, settings: Boosting):
-        models, width, rows = x.shape
-        self.x, self.settings = x, settings
-        self.order = x.argsort(kind="stable")
-        self.sorted_x = np.take_along_axis(x, self.order, axis=-1)
-        self.can_cut = self.sorted_x < np.roll(self.sorted_x, -1, axis=-1)
-        self.owner, row = np.indices((models, rows))
-        self.first_cell = self.owner * width * rows + row
+    """Grows tree after tree for several models, given their features as (model, feature, row).
 
-    def grow(self, residuals: np.ndarray, bag: np.ndarray, tried: np.ndarray):
-        """Return the trees' features, thresholds, gains and leaves, and each row's leaf value.
+    Residuals and other values of rows are kept as (row, model), so that sums over rows advance
+    all models at once. A column is one feature of one model. Each is sorted once, and ``order``
+    lists its rows as flat places in the residuals.
+    """
 
-        Nodes are numbered through all models, so that one bincount serves them all.
+    def __init__(self, x: np.ndarray, residuals: np.ndarray, settings: Boosting):
+        models, self.width, rows = x.shape
+        self.x, self.residuals, self.settings = x.reshape(-1, rows), residuals, settings
+        order = self.x.argsort(kind="stable")
+        self.sorted_x = np.take_along_axis(self.x, order, axis=-1)
+        order = order * models + np.arange(models).repeat(self.width)[:, None]
+        self.order = order.astype(np.min_scalar_type(residuals.size))
+        self.count_type = np.min_scalar_type(rows)
+        is_higher = self.sorted_x > np.roll(self.sorted_x, 1, axis=-1)
+        self.rank = is_higher.cumsum(axis=-1, dtype=self.count_type)
+        self.leaves = 2**settings.max_depth
+        cell_type = np.min_scalar_type(models * self.leaves)
+        self.first_cell = (np.arange(models) * self.leaves).astype(cell_type)
+
+    def grow(self, bag: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return the next trees' features, thresholds, gains and leaves, and update the residuals.
+
+        Nodes are numbered within their level.
         """
-        (models, rows), splits = residuals.shape, tried.shape[1]
-        nodes = 2 * splits + 1
-        feature = np.zeros((models, nodes), dtype=np.intp)
-        threshold, gain = np.full((models, nodes), np.inf), np.zeros((models, nodes))
-        weights, bagged = bag.astype(float), residuals * bag
-        node = root = self.owner * nodes
-        for level in range(self.settings.max_depth + 1):
-            size = np.bincount(node.ravel(), weights.ravel(), models * nodes)
-            mean = np.bincount(node.ravel(), bagged.ravel(), models * nodes) / np.maximum(size, 1)
-            if level == self.settings.max_depth:
-                break
-            may_split = size.reshape(models, nodes) >= 2 * self.settings.min_leaf
-            may_split[:, 1:] &= gain[:, :splits].repeat(2, axis=1) > 0
-            at = model, _ = may_split.nonzero()
-            candidate = np.flatnonzero(may_split)[:, None]
-            members = (node[model] == candidate) * weights[model]
-            centred = (residuals[model] - mean[candidate]) * members
-            feature[at], threshold[at], gain[at] = self._split(model, tried[at], members, centred)
-            value = self.x.take(self.first_cell + feature.take(node) * rows)
-            node = 2 * node - root + 1 + (value > threshold.take(node))
-        leaf = self.settings.learning_rate * mean.reshape(models, nodes)
-        tree = feature[:, :splits], threshold[:, :splits], gain[:, :splits], leaf[:, splits:]
-        return tree, leaf.take(node)
-
-    def _split(self, model, tried, members, centred) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's best feature, threshold and drop in squared error, by running sums.
-
-        A node is given by its model, the features it tries, a 0/1 weight for each of the model's
-        rows, and its members' residuals less their mean.
+        rows, models = bag.shape
+        feature = np.zeros((models, self.leaves - 1), dtype=np.intp)
+        threshold, gain = np.full(feature.shape, np.inf), np.zeros(feature.shape)
+        bagged = self.residuals * bag
+        node = np.zeros(bag.shape, dtype=np.min_scalar_type(self.leaves))
+        size, is_new = self._count(bag)[:, None], True
+        for level in range(self.settings.max_depth):
+            nodes = 2**level
+            at = model, place = (is_new & (size >= 2 * self.settings.min_leaf)).nonzero()
+            child, child_size = node + node, np.zeros((models, nodes, 2), dtype=np.intp)
+            if len(model):
+                mean = self._means(bagged, self._cells(node) if level else None, size)
+                split, labels = (model, place + (nodes - 1)), (node + 1) * bag.view(np.uint8)
+                best = self._split(model, tried[split], labels, place + 1, size[at], mean[at])
+                feature[split], threshold[split], gain[split] = chosen, limit, _ = best
+                above = np.zeros((nodes, models, rows), dtype=bool)
+                above[place, model] = self.x.take(model * self.width + chosen, 0) > limit[:, None]
+                for parent in np.bincount(place).nonzero()[0].tolist():
+                    moves = above[parent].T.copy() & (node == parent)
+                    child += moves.view(np.uint8)
+                    child_size[:, parent, 1] = self._count(moves & bag)
+            child_size[..., 0] = size - child_size[..., 1]
+            node, size = child, child_size.reshape(models, -1)
+            is_new = (gain[:, nodes - 1 : 2 * nodes - 1] > 0).repeat(2, axis=1)
+        cells = self._cells(node) if self.settings.max_depth else None
+        leaf = self.settings.learning_rate * self._means(bagged, cells, size)
+        self.residuals -= leaf.T if cells is None else _pick(leaf, cells)
+        return feature, threshold, gain, leaf
+
+    def _split(self, model, tried, labels, label, size, mean) -> tuple[np.ndarray, ...]:
+        """Each node's best feature, threshold and drop in squared error.
+
+        A node is given by its model, the features it tries, the label that its members have among
+        the ``labels`` of all rows, their number and their mean residual.
         """
-        (count, rows), node = members.shape, np.arange(len(members))
-        cells = self.order[model[:, None], tried] + (node * rows)[:, None, None]
-        left_size = members.take(cells).cumsum(axis=-1)
-        left_sum = centred.take(cells).cumsum(axis=-1)
-
-        size, min_leaf = left_size[..., -1:], self.settings.min_leaf
-        balance = left_size * (size - left_size)
-        allowed = self.can_cut[model[:, None], tried] & (balance >= min_leaf * (size - min_leaf))
-        scores = left_sum * left_sum * allowed / np.maximum(balance, 1)
-        choice, cut = np.divmod(scores.reshape(count, tried.shape[1] * rows).argmax(axis=-1), rows)
-
-        feature, gain = tried[node, choice], scores[node, choice, cut] * size[:, 0, 0]
-        first_right = (left_size[node, choice] > left_size[node, choice, cut, None]).argmax(axis=-1)
-        midpoint = self.sorted_x[model, feature, [cut, first_right]].sum(axis=0) / 2
+        rows, count = len(labels), tried.shape[1]
+        column = model[:, None] * self.width + tried
+        order = self.order.take(column, axis=0)
+        members = np.flatnonzero(_pick(labels, order) == label.astype(labels.dtype)[:, None, None])
+        residuals = _pick(self.residuals, _pick(order, members), spare=rows)
+        ranks = _pick(self.rank.take(column, axis=0), members, spare=rows + 1)
+        can_cut = ranks[:-1] < ranks[1:]
+        sizes = size.repeat(count)
+        starts = (sizes.cumsum() - sizes).reshape(-1, count)
+
+        last_left, score = np.empty(len(model), dtype=np.intp), np.empty(len(model))
+        for part in _parts_by_size(size * count):
+            last_left[part], score[part] = _best_cuts(
+                residuals, can_cut, starts[part], size[part], mean[part], self.settings.min_leaf
+            )
+        choice, neighbours = np.divmod(_pick(members, last_left + [[0], [1]]), rows)
+        below, above = self.sorted_x[column.take(choice[0]), neighbours]
+        gain = score * size
         useful = gain > MIN_GAIN
-        return feature, np.where(useful, midpoint, np.inf), gain * useful
+        return tried.take(choice[0]), np.where(useful, (below + above) / 2, np.inf), gain * useful
+
+    def _cells(self, node: np.ndarray) -> np.ndarray:
+        """Each row's node, numbered through all models so that one bincount serves them all."""
+        return (self.first_cell + node).astype(np.intp)
+
+    def _means(self, bagged: np.ndarray, cells: np.ndarray | None, size: np.ndarray) -> np.ndarray:
+        """The mean residual of each node of a level; without ``cells``, that of the roots."""
+        models, nodes = size.shape
+        if cells is None:
+            sums = _sum_in_order(bagged)
+        else:
+            sums = np.bincount(cells.ravel(), bagged.ravel(), models * self.leaves)
+        return sums.reshape(models, -1)[:, :nodes] / np.maximum(size, 1)
+
+    def _count(self, masks: np.ndarray) -> np.ndarray:
+        return masks.view(np.uint8).sum(axis=0, dtype=self.count_type).astype(np.intp)
+
+
+def _parts_by_size(size: np.ndarray) -> list[np.ndarray | slice]:
+    """Large and small nodes apart, if padding all to one size would cost more than that."""
+    ordered = np.sort(size)
+    saved = (ordered[-1] - ordered) * np.arange(1, len(size) + 1)
+    border = saved.argmax()
+    if saved[border] <= PADDING_PER_PART:
+        return [slice(None)]
+    return [size <= ordered[border], size > ordered[border]]
+
+
+def _best_cuts(residuals, can_cut, starts, size, mean, min_leaf) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the place of the last member left of its best cut, and that cut's score.
+
+    From ``starts[node, n]`` on, ``residuals`` holds those of the node's members in the order of
+    the nth feature it tries, and ``can_cut`` whether the next member has a higher value. Only cuts
+    that can leave ``min_leaf`` members on both sides are scored.
+    """
+    first = max(min_leaf, 1)
+    last = max(size.max() - first, first)
+    runs = _runs(residuals, starts.ravel(), last)
+    centred = np.subtract(runs.T, mean.repeat(starts.shape[1]), order="C")
+    centred[first - 1] = _sum_in_order(centred[:first])
+    scores = np.square(_accumulate(centred[first - 1 :]).T, order="C").reshape(*starts.shape, -1)
+
+    left_size = np.arange(first, last + 1, dtype=float)
+    right_size = size.astype(float)[:, None, None] - left_size
+    # The run of a small node goes on into other nodes. Whatever comes of that must end as zero.
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scores /= left_size * right_size
+        scores *= _runs(can_cut, starts + (first - 1), len(left_size)) & (right_size >= first)
+    np.fmax(scores, 0, out=scores)
+    choice, cut = np.divmod(scores.reshape(len(size), -1).argmax(axis=-1), len(left_size))
+    node = np.arange(len(size))
+    return starts[node, choice] + (first - 1) + cut, scores[node, choice, cut]
+
+
+def _sum_in_order(values: np.ndarray) -> np.ndarray:
+    """Column sums from top to bottom. Numpy would sum a single column pairwise instead."""
+    return values.sum(axis=0) if values.shape[1] > 1 else values.cumsum(axis=0)[-1]
+
+
+def _accumulate(values: np.ndarray) -> np.ndarray:
+    """Turn each column into its running sums."""
+    if values.shape[1] >= MANY_COLUMNS:
+        for before, row in pairwise(values):
+            np.add(before, row, row)
+    else:
+        # As complex numbers, two columns are summed in the time of one.
+        odd = values.shape[1] % 2
+        for columns in values[:, :odd], values[:, odd:].view(complex):
+            columns.cumsum(axis=0, out=columns)
+    return values
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` consecutive values from each start."""
+    shape = len(values) - length + 1, length
+    return np.ndarray(shape, values.dtype, values, strides=values.strides * 2)[starts]
+
+
+def _pick(values: np.ndarray, places: np.ndarray, spare: int = 0) -> np.ndarray:
+    """The values at flat places, followed by ``spare`` zeros. Places wrap around at the end."""
+    if not spare:
+        return values.take(places, mode="wrap")
+    picked = np.empty(len(places) + spare, values.dtype)
+    values.take(places, mode="wrap", out=picked[:-spare])
+    picked[-spare:] = 0
+    return picked

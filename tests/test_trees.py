@@ -1,11 +1,13 @@
 """The vectorised trees against a plain recursive version."""
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
+from unittest.mock import Mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pricetide.models import trees
 from pricetide.models.trees import Boosting, Sample, boost
 
 
@@ -64,3 +66,39 @@ def test_no_tree_splits_when_the_sampled_rows_cannot_fill_two_leaves():
     x = np.arange(125.0)[:, None]
     too_few, enough = boost([Sample(x[:n], x[:n, 0], 0) for n in (124, 125)], chosen)
     assert not too_few.gain.any() and enough.gain[:, 0].all()
+
+
+def test_folds_of_one_size_and_seed_share_their_random_draws(monkeypatch):
+    whole, generators = random_sample(5, 100, 4), Mock(wraps=np.random.default_rng)
+    held_out = np.array_split(np.arange(100), 5)
+    folds = [Sample(np.delete(whole.x, rows, 0), np.delete(whole.y, rows), 5) for rows in held_out]
+    monkeypatch.setattr(np.random, "default_rng", generators)
+    boost(folds, Boosting(3, 2, subsample=0.8))
+    assert generators.call_count == 2
+
+
+def test_short_histories_are_not_padded_to_the_length_of_a_long_one(monkeypatch):
+    samples = [random_sample(seed, 12, 4) for seed in range(400)] + [random_sample(0, 3000, 4)]
+    growers = Mock(wraps=trees._TreeGrower)
+    monkeypatch.setattr(trees, "_TreeGrower", growers)
+    boost(samples, Boosting(1, 2))
+    padded = sum(call.args[0].size for call in growers.call_args_list)
+    assert padded < 3 * sum(sample.x.size for sample in samples)
+
+
+def test_a_model_is_the_same_among_hundreds_even_if_some_of_them_overflow():
+    samples = [random_sample(seed, 10 + seed % 290, 4 + seed % 6) for seed in range(500)]
+    huge = [Sample(sample.x, sample.y * 1e200, 0) for sample in samples[::3]]
+    chosen = Boosting(4, 3, subsample=0.8, min_leaf=2)
+    with np.errstate(over="ignore"):
+        models = boost(samples + huge, chosen)
+    for sample, together in list(zip(samples, models))[::5]:
+        np.testing.assert_equal(astuple(boost([sample], chosen)[0]), astuple(together))
+
+
+def test_models_with_different_tree_counts_grow_together_as_they_would_alone():
+    samples = [random_sample(seed, 30 + 9 * seed, 3 + seed) for seed in range(4)]
+    chosen, counts = Boosting(max_depth=2, subsample=0.8), [9, 2, 5, 9]
+    for sample, count, together in zip(samples, counts, boost(samples, chosen, counts)):
+        (alone,) = boost([sample], replace(chosen, n_estimators=count))
+        np.testing.assert_equal(astuple(alone), astuple(together))
