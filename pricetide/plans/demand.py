@@ -5,6 +5,7 @@ and reports in one commit, so readers never see parts of two runs side by side.
 """
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,8 +118,9 @@ def run_both_models(
     """
     pending = PendingTables(store)
 
+    @cache
     def rows() -> DataFrame:
-        return filled_split_rows(pending.read(FEATURES), split)
+        return materialize(filled_split_rows(pending.read(FEATURES), split))
 
     def compare_and_publish() -> None:
         reports = stack(

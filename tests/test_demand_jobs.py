@@ -1,5 +1,6 @@
 import csv
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,12 @@ def test_a_refit_replaces_the_chosen_products_and_no_others(spark, awkward_shop,
     assert refits.results_after_refit(store).where(F.col("refitted") != is_chosen).isEmpty()
     with pytest.raises(ValueError, match="competitors"):
         refits.refit_products(store, after, after, split=Split(competitors=("C1",)))
+
+
+def test_a_refit_fills_and_splits_its_rows_once_for_all_stages(awkward_shop, store, monkeypatch):
+    splits = Mock(wraps=demand.filled_split_rows)
+    monkeypatch.setattr(demand, "filled_split_rows", splits)
+    features = awkward_shop.features()
+    errors = refits.refit_products(store, features, features.where("prod_id = 'P1'"), GRID)
+    assert rows_of(errors, "prod_id", "model") == [("P1", "GBR"), ("P1", "MLR")]
+    assert splits.call_count == 1
