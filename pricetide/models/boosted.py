@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.models.trees import Boosting, Ensemble, Sample, boost
 from pricetide.operators.features import TARGET, feature_columns, is_training
-from pricetide.runtime import spread
+from pricetide.runtime import spread, spread_in_large_tasks
 from pricetide.schemas import DAY_KEY
 
 MIN_TRAINING_ROWS = 10
@@ -87,7 +87,7 @@ def tune(rows: DataFrame, grid: Grid = Grid(), seed: int = SEED) -> DataFrame:
         .withColumn("depths", F.filter(depths, lambda d: fitted_depth(d) == F.col("max_depth")))
     )
     fits = (
-        spread(by_depth, "prod_id", "max_depth")
+        _by_size(spread_in_large_tasks(by_depth, "prod_id", "max_depth"))
         .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(grid.folds - 1))))
         .withColumn("held_from", fold_start(F.col("fold")))
         .withColumn("held_to", fold_start(F.col("fold") + 1))
@@ -131,7 +131,8 @@ def fit(
         fits = _with_size(products, settings)
     else:
         fits = products.join(grid_scores.where("is_best").select("prod_id", *MODEL_SIZE), "prod_id")
-    return _run_fits(spread(fits, "prod_id"), features, settings, to_model_row, MODEL_SCHEMA)
+    fits = _by_size(spread(fits, "prod_id"))
+    return _run_fits(fits, features, settings, to_model_row, MODEL_SCHEMA)
 
 
 def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -210,7 +211,7 @@ def learning_curves(
     fits = _with_size(_pack(spread(rows, "prod_id"), features, seed), settings)
     per_stage = F.posexplode(F.arrays_zip("train_mse", "test_mse")).alias("round_no", "errors")
     return (
-        _run_fits(fits, features, settings, to_curves, CURVE_SCHEMA)
+        _run_fits(_by_size(fits), features, settings, to_curves, CURVE_SCHEMA)
         .select("prod_id", per_stage)
         .select("prod_id", "round_no", "errors.*")
     )
@@ -260,9 +261,12 @@ def _run_fits(
                     fitted = [replace(u, model=model) for u, model in zip(unpacked, models)]
                     yield pd.DataFrame(map(to_row, rows, fitted))
 
-    # Fits of similar size are neighbours, so that little padding is needed to grow them together.
-    order = ["max_depth", "n_train", "prod_id", "held_from"]
-    return fits.sortWithinPartitions(order).mapInPandas(run, schema)
+    return fits.mapInPandas(run, schema)
+
+
+def _by_size(fits: DataFrame) -> DataFrame:
+    """Make fits of similar size neighbours, so that growing them together needs little padding."""
+    return fits.sortWithinPartitions("max_depth", "n_train", "prod_id")
 
 
 def _pack(rows: DataFrame, features: list[str], seed: int) -> DataFrame:

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.cli import QUERIES
+from pricetide.models import boosted
+from pricetide.operators.features import filled_split_rows
 from pricetide.operators.joins import broadcast_if_small
+from pricetide.queries.shop import Shop
 from tests.scans import recorded_scans
 
 
@@ -89,3 +92,19 @@ def test_only_measured_small_tables_are_broadcast(session, explain):
     keys = session.range(10).withColumn("code", F.repeat(F.lit("x"), 500))
     assert "Broadcast" in explain(rows.join(broadcast_if_small(keys, max_bytes=6000), "id"))
     assert "Broadcast" not in explain(rows.join(broadcast_if_small(keys, max_bytes=5000), "id"))
+
+
+def plan_before_fits(step, spark, folder: str, partitions: int, explain) -> str:
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = filled_split_rows(Shop(session, folder).features())
+    return explain(step(rows)).split("MapInPandas")[1]
+
+
+@pytest.mark.parametrize(("partitions", "tasks"), [(200, 40), (2000, 400)])
+def test_tuning_runs_in_large_tasks_and_sorts_before_it_makes_folds(
+    spark, awkward_shop, explain, partitions, tasks
+):
+    plan = plan_before_fits(boosted.tune, spark, awkward_shop.folder, partitions, explain)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
+    assert plan.index("Generate") < plan.index("Sort")
