@@ -131,7 +131,7 @@ def fit(
         fits = _with_size(products, settings)
     else:
         fits = products.join(grid_scores.where("is_best").select("prod_id", *MODEL_SIZE), "prod_id")
-    fits = _by_size(spread(fits, "prod_id"))
+    fits = _by_size(spread_in_large_tasks(fits, "prod_id"))
     return _run_fits(fits, features, settings, to_model_row, MODEL_SCHEMA)
 
 

@@ -108,3 +108,8 @@ def test_tuning_runs_in_large_tasks_and_sorts_before_it_makes_folds(
     plan = plan_before_fits(boosted.tune, spark, awkward_shop.folder, partitions, explain)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
     assert plan.index("Generate") < plan.index("Sort")
+
+
+def test_final_models_are_fitted_in_large_tasks(spark, awkward_shop, explain):
+    plan = plan_before_fits(boosted.fit, spark, awkward_shop.folder, 200, explain)
+    assert ", 40), REPARTITION_BY_NUM" in plan
