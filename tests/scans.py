@@ -10,8 +10,11 @@ PLAN_SETTING = "spark.sql.ui.explainMode"
 
 
 @contextmanager
-def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
-    """Yield a list that, after the block, has a line for each file scan of each action in it."""
+def recorded_scans(spark: SparkSession, step: str = "FileScan") -> Iterator[list[str]]:
+    """Yield a list that, after the block, has a line for each file scan of each action in it.
+
+    ``step`` may name another kind of plan step to list instead.
+    """
     history, scans = spark._jsparkSession.sharedState().statusStore(), []
 
     def latest(count: int) -> list:
@@ -31,4 +34,4 @@ def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
     for action in latest(100):
         if action.executionId() > before:
             lines = action.physicalPlanDescription().splitlines()
-            scans += [line for line in lines if "FileScan" in line]
+            scans += [line for line in lines if step in line]

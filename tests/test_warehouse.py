@@ -1,6 +1,7 @@
 from pricetide.plans import validation, warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.interruptions import reopen
+from tests.scans import recorded_scans
 
 
 def test_loading_publishes_tables_and_loading_again_changes_nothing(spark, csv_folders):
@@ -37,6 +38,16 @@ def test_each_pay_type_can_be_read_alone(make_shop, store):
     assert rows_of(store.read("scrapes_immediate"), "competitor_price") == [(12.0,), (12.0,)]
 
 
+def test_pay_types_are_stored_in_one_pass_without_sorting(spark, make_shop, store):
+    shop = make_shop(comp_prices=[("P1", "2024-01-02", "C1", 9.0, kind) for kind in (2, 1, 2)])
+    settings = spark.conf.getAll
+    with recorded_scans(spark, step="") as steps:
+        stored = warehouse.store_by_pay_type(store, shop.scrapes())
+    assert [sum(kind in step for step in steps) for kind in ("FileScan", "Sort [")] == [1, 0]
+    assert rows_of(stored, "pay_kind") == [("deferred",), ("immediate",), ("immediate",)]
+    assert spark.conf.getAll == settings
+
+
 def test_rows_without_a_key_are_quarantined_unchanged_with_all_their_breaches(make_shop, store):
     shop = make_shop(
         raw_sales=[("  ", "2024-01-02", -1.0, None), ("P1", "2024-01-02", None, 2.0)],
